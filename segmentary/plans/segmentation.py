@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from segmentary.operators.density import dbscan_runs
 from segmentary.operators.features import FeatureTable
 from segmentary.operators.scaling import Projection, fit_projection
+from segmentary.operators.silhouette import silhouette
 from segmentary.runtime import cut_lineage
 
 PCS = ("PC1", "PC2", "PC3")
@@ -68,3 +69,158 @@ def fit_segments(spark: SparkSession, table: FeatureTable, eps: float = 0.5,
     projection, projected = project_table(spark, table, k)
     assigned = cut_lineage(cluster_projected(spark, projected, eps, min_samples))
     return FittedSegments(table.features, projection, assigned, float(eps), int(min_samples))
+
+
+# The parameter grid of the search: eps 0.1 to 1.0 in steps of 0.1, and
+# min_samples 6 to 10; candidate ids run over eps first, then min_samples.
+EPS_GRID = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
+MIN_SAMPLES_GRID = (6, 7, 8, 9, 10)
+N_FOLDS = 5
+# The count gate: a clustering scores only with this many segments (noise excluded).
+GATE = (4, 7)
+
+
+def candidates(spark: SparkSession, eps_grid=EPS_GRID, ms_grid=MIN_SAMPLES_GRID) -> DataFrame:
+    rows = [(i * len(ms_grid) + j, float(e), int(m))
+            for i, e in enumerate(eps_grid) for j, m in enumerate(ms_grid)]
+    return spark.createDataFrame(rows, "candidate_id int, eps double, min_samples int")
+
+
+def fold_of(position: F.Column, n: int, folds: int = N_FOLDS) -> F.Column:
+    """Fold of a 1-based position: consecutive runs, the first ``n % folds`` one longer."""
+    q, r = divmod(n, folds)
+    p0 = position - F.lit(1)
+    head = F.lit(r * (q + 1))
+    first = (p0 / F.lit(q + 1)).cast("long")
+    rest = F.lit(r) + ((p0 - head) / F.lit(max(q, 1))).cast("long")
+    return F.when(p0 < head, first).otherwise(rest).cast("int")
+
+
+def contiguous_folds(table: FeatureTable, folds: int = N_FOLDS) -> DataFrame:
+    """psid, position, fold for every customer."""
+    n = table.wide.count()
+    return table.wide.select("psid", "position", fold_of(F.col("position"), n, folds).alias("fold"))
+
+
+def space_vectors(projected: DataFrame, space: str, label: str = "label") -> F.Column:
+    """Coordinates a silhouette is measured in: ``components`` (PC1..PC3) or
+    ``augmented`` (every z-score, the components and the label value)."""
+    pcs = F.array(*[F.col(c) for c in PCS])
+    if space == "components":
+        return pcs
+    if space == "augmented":
+        return F.concat(F.col("z"), pcs, F.array(F.col(label).cast("double")))
+    raise ValueError("space must be 'components' or 'augmented'")
+
+
+def gated(n_clusters: F.Column, gate=GATE) -> F.Column:
+    return (n_clusters >= F.lit(gate[0])) & (n_clusters <= F.lit(gate[1]))
+
+
+@dataclass
+class SearchResult:
+    fold_scores: DataFrame  # fold, candidate_id, eps, min_samples, n_clusters, n_noise, score
+    scores: DataFrame  # candidate_id, eps, min_samples, mean_score, folds_passed
+
+    def best(self) -> DataFrame:
+        return best_candidate(self.scores)
+
+
+def best_candidate(scores: DataFrame) -> DataFrame:
+    """The highest mean score, the lowest candidate id among equal scores."""
+    return scores.orderBy(F.desc("mean_score"), F.asc("candidate_id")).limit(1).select(
+        "candidate_id", "eps", "min_samples", "mean_score"
+    )
+
+
+def fold_runs(spark: SparkSession, table: FeatureTable, eps_grid=EPS_GRID,
+              ms_grid=MIN_SAMPLES_GRID, folds: int = N_FOLDS, k: int = 3,
+              only: DataFrame | None = None):
+    """Cluster every fold's training customers for every candidate.
+
+    Returns (projected, runs) where ``projected`` holds per fold g the
+    training rows (g, psid, position, x, z, PC1..PC3) and ``runs`` holds
+    (g, candidate_id, eps, min_samples, position, label). ``only`` limits
+    the work to the (fold, candidate_id) pairs it lists.
+    """
+    n = table.wide.count()
+    order = table.matrix().withColumn("fold", fold_of(F.col("position"), n, folds))
+    train = order.select(
+        "psid", "position", "x",
+        F.explode(F.filter(F.array(*[F.lit(g) for g in range(folds)]),
+                           lambda g: g != F.col("fold"))).alias("g"),
+    )
+    projection, scaled = fit_projection(spark, train, len(table.features), k)
+    projected = cut_lineage(projection.project(scaled))
+    cand = candidates(spark, eps_grid, ms_grid)
+    spaces_rows = [(g * len(eps_grid) + i, float(e)) for g in range(folds) for i, e in enumerate(eps_grid)]
+    if only is not None:
+        wanted = {(r["fold"], r["candidate_id"]) for r in only.collect()}
+        needed_spaces = {g * len(eps_grid) + cid // len(ms_grid) for g, cid in wanted}
+        spaces_rows = [s for s in spaces_rows if s[0] in needed_spaces]
+    spaces = spark.createDataFrame(spaces_rows, "space int, eps double")
+    pts = projected.join(
+        F.broadcast(spaces.select("space", (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"))),
+        "g",
+    ).select("space", F.col("position").alias("id"), "position", *PCS)
+    labels = dbscan_runs(pts, spaces, list(ms_grid))
+    labels = labels.join(F.broadcast(spaces), "space").select(
+        (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"),
+        "eps", "min_samples", F.col("id").alias("position"), "label",
+    )
+    runs = labels.join(F.broadcast(cand), ["eps", "min_samples"])
+    if only is not None:
+        runs = runs.join(F.broadcast(only.select(F.col("fold").alias("g"), "candidate_id")),
+                         ["g", "candidate_id"], "left_semi")
+    return projected, cut_lineage(runs)
+
+
+def score_runs(spark: SparkSession, projected: DataFrame, runs: DataFrame,
+               space: str = "augmented", gate=GATE) -> DataFrame:
+    """Per (g, candidate): n_clusters, n_noise and the gated silhouette."""
+    summary = runs.groupBy("g", "candidate_id", "eps", "min_samples").agg(
+        F.count_distinct(F.when(F.col("label") >= 0, F.col("label"))).cast("int").alias("n_clusters"),
+        F.count(F.when(F.col("label") == -1, True)).alias("n_noise"),
+    )
+    passing = summary.filter(gated(F.col("n_clusters"), gate)).select("g", "candidate_id")
+    scored = runs.join(F.broadcast(passing), ["g", "candidate_id"], "left_semi").join(
+        projected.select("g", "position", "z", *PCS), ["g", "position"]
+    )
+    run_key = (F.col("g").cast("long") * F.lit(1000) + F.col("candidate_id")).alias("run")
+    points = scored.select(run_key, F.col("position").alias("id"), "label",
+                           space_vectors(scored, space).alias("v"))
+    sil = silhouette(points)
+    sil = sil.select(
+        (F.col("run") / F.lit(1000)).cast("int").alias("g"),
+        (F.col("run") % F.lit(1000)).cast("int").alias("candidate_id"),
+        "score",
+    )
+    return summary.join(sil, ["g", "candidate_id"], "left").select(
+        F.col("g").alias("fold"), "candidate_id", "eps", "min_samples", "n_clusters", "n_noise",
+        F.when(gated(F.col("n_clusters"), gate), F.coalesce(F.col("score"), F.lit(0.0)))
+        .otherwise(F.lit(0.0)).alias("score"),
+    )
+
+
+def summarize_folds(fold_scores: DataFrame, gate=GATE) -> DataFrame:
+    """Per candidate: mean gated score over folds and how many folds passed the gate."""
+    return fold_scores.groupBy("candidate_id", "eps", "min_samples").agg(
+        F.avg("score").alias("mean_score"),
+        F.sum(F.when(gated(F.col("n_clusters"), gate), 1).otherwise(0)).cast("int").alias("folds_passed"),
+    )
+
+
+def grid_search(spark: SparkSession, table: FeatureTable, space: str = "augmented",
+                eps_grid=EPS_GRID, ms_grid=MIN_SAMPLES_GRID, folds: int = N_FOLDS) -> SearchResult:
+    """Score every candidate on every fold's training customers."""
+    projected, runs = fold_runs(spark, table, eps_grid, ms_grid, folds)
+    fold_scores = cut_lineage(score_runs(spark, projected, runs, space))
+    return SearchResult(fold_scores, cut_lineage(summarize_folds(fold_scores)))
+
+
+def tuned_segments(spark: SparkSession, table: FeatureTable, space: str = "augmented"):
+    """Run the search, then refit the winner on all customers."""
+    search = grid_search(spark, table, space)
+    best = search.best().collect()[0]
+    model = fit_segments(spark, table, best["eps"], best["min_samples"])
+    return search, model
