@@ -52,7 +52,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = cut_lineage(current)
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        diff = current.withColumn("_a", F.lit(True)).join(
+            nxt.withColumn("_b", F.lit(True)), ["run", "u", "v"], "full_outer"
+        )
+        changed = diff.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             break

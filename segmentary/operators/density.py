@@ -281,3 +281,79 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
         .cast("int")
         .alias("label"),
     )
+
+
+def radius_pairs(points: DataFrame, eps: float, dims=DIMS, left: DataFrame | None = None) -> DataFrame:
+    """Every ordered pair (id_a, id_b) within ``eps``, itself included, with the distance.
+
+    ``points``: (space, id, *dims). Cells of side ``eps`` put every neighbour
+    of a point in the 3^k cells around its own, so the join is an equi-join
+    on cell coordinates. ``left`` restricts the first member of the pairs.
+    """
+    k = len(dims)
+    side = float(eps)
+
+    def with_cells(df):
+        out = df
+        for i, d in enumerate(dims):
+            out = out.withColumn(f"c{i}", F.floor(F.col(d) / F.lit(side)).cast("long"))
+        return out
+
+    a = with_cells(points if left is None else left).select(
+        "space", F.col("id").alias("id_a"), *[F.col(d).alias(f"a_{d}") for d in dims],
+        F.explode(_stencil(k, 1)).alias("o"), *[f"c{i}" for i in range(k)],
+    ).select(
+        "space", "id_a", *[f"a_{d}" for d in dims],
+        *[(F.col(f"c{i}") + F.col(f"o.o{i}")).alias(f"c{i}") for i in range(k)],
+    )
+    b = with_cells(points).select(
+        "space", F.col("id").alias("id_b"), *[F.col(d).alias(f"b_{d}") for d in dims],
+        *[f"c{i}" for i in range(k)],
+    )
+    dist = euclidean([f"a_{d}" for d in dims], [f"b_{d}" for d in dims])
+    joined = a.join(b, ["space", *[f"c{i}" for i in range(k)]])
+    return joined.select("space", "id_a", "id_b", dist.alias("distance")).filter(
+        F.col("distance") <= F.lit(side)
+    )
+
+
+def k_distances(points: DataFrame, k: int, start: float = 0.05, dims=DIMS,
+                max_rounds: int = 60) -> DataFrame:
+    """(space, id, kdist): distance to the k-th nearest point, the point itself first.
+
+    Exact, by rounds of growing radius: a point whose ball of radius r holds
+    at least k points has its k nearest inside it; the others go on with 2r.
+    NULL when a space holds fewer than k points.
+    """
+    sizes = points.groupBy("space").agg(F.count(F.lit(1)).alias("_n"))
+    remaining = points.join(F.broadcast(sizes.filter(F.col("_n") >= k)), "space", "left_semi")
+    short = points.join(F.broadcast(sizes.filter(F.col("_n") < k)), "space", "left_semi").select(
+        "space", "id", F.lit(None).cast("double").alias("kdist")
+    )
+    done = []
+    radius = float(start)
+    for _ in range(max_rounds):
+        remaining = cut_lineage(remaining)
+        if remaining.limit(1).count() == 0:
+            break
+        pairs = radius_pairs(points, radius, dims, left=remaining)
+        order = Window.partitionBy("space", "id_a").orderBy("distance")
+        ranked = pairs.select(
+            "space", "id_a", "distance",
+            F.row_number().over(order).alias("_r"),
+            F.count(F.lit(1)).over(Window.partitionBy("space", "id_a")).alias("_c"),
+        )
+        found = cut_lineage(
+            ranked.filter((F.col("_c") >= k) & (F.col("_r") == k)).select(
+                "space", F.col("id_a").alias("id"), F.col("distance").alias("kdist")
+            )
+        )
+        done.append(found)
+        remaining = remaining.join(found, ["space", "id"], "left_anti")
+        radius *= 2.0
+    else:
+        raise RuntimeError("k-distance search did not finish")
+    out = short
+    for part in done:
+        out = out.unionByName(part)
+    return out

@@ -48,9 +48,29 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and return it."""
+    """Materialize ``df`` in the reliable checkpoint folder and return it.
+
+    The frame is persisted first so that writing the checkpoint does not
+    compute it a second time; the cache is dropped once the files exist.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a reused intermediate whose lineage is short.
+
+    Lost blocks are recomputed from lineage; iterative results use
+    ``cut_lineage`` instead.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
