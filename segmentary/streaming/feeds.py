@@ -81,7 +81,13 @@ def daily_totals_feed(stream: DataFrame, fx: DataFrame, out: str, late: str, che
     state is one row per day and category.
     """
     deadline = F.col("made_on").cast("timestamp_ntz") + F.expr(f"INTERVAL {on_time_days} DAYS")
-    once = stream.withWatermark("loaded_at", "1 hour").dropDuplicatesWithinWatermark(["transaction_id"])
+    # The watermark needs a zoned timestamp; only its ordering matters here.
+    once = (
+        stream.withColumn("_load_ts", F.col("loaded_at").cast("timestamp"))
+        .withWatermark("_load_ts", "1 hour")
+        .dropDuplicatesWithinWatermark(["transaction_id"])
+        .drop("_load_ts")
+    )
     on_time = once.filter(F.col("loaded_at") < deadline)
     usable = features.usable_transactions(on_time, fx, dated=True)
     totals = usable.groupBy(F.col("made_on").alias("day"), "feature").agg(
