@@ -18,17 +18,24 @@ from pyspark.sql import functions as F
 
 
 def scaling_stats(points: DataFrame, d: int) -> DataFrame:
-    """Per group: mean, std_pop and scale arrays (scale = std_pop, 0 -> 1)."""
-    aggs = []
-    for i in range(d):
-        aggs.append(F.avg(F.col("x")[i]).alias(f"m{i}"))
-        aggs.append(F.stddev_pop(F.col("x")[i]).alias(f"s{i}"))
-    stats = points.groupBy("g").agg(*aggs)
-    means = F.array(*[F.col(f"m{i}") for i in range(d)])
-    stds = F.array(*[F.col(f"s{i}") for i in range(d)])
-    return stats.select(
+    """Per group: mean, std_pop and scale arrays (scale = std_pop, 0 -> 1).
+
+    Two passes, as the definition reads: the means first, then the mean
+    squared deviation from them; this avoids the rounding drift of one-pass
+    variance updates. The per-group means joined back are one row per group.
+    """
+    means = points.groupBy("g").agg(
+        F.array(*[F.avg(F.col("x")[i]) for i in range(d)]).alias("mean")
+    )
+    dev = points.join(F.broadcast(means), "g").groupBy("g").agg(
+        F.first("mean").alias("mean"),
+        *[F.avg((F.col("x")[i] - F.col("mean")[i]) * (F.col("x")[i] - F.col("mean")[i])).alias(f"v{i}")
+          for i in range(d)],
+    )
+    stds = F.array(*[F.sqrt(F.col(f"v{i}")) for i in range(d)])
+    return dev.select(
         "g",
-        means.alias("mean"),
+        "mean",
         stds.alias("std_pop"),
         F.transform(stds, lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)).alias("scale"),
     )
