@@ -363,3 +363,12 @@ def segment_profile_sum_variant(spark: SparkSession, source_dir: str) -> DataFra
     """Profile of segments tuned on per-category sums instead of means."""
     model = tuned_model_of(spark, source_dir, agg="sum")
     return reports.segment_profile(model.assignments, model.features)
+
+
+def fixed_segment_interpretation(spark: SparkSession, source_dir: str, eps: float = 1.0,
+                                 min_samples: int = 6) -> DataFrame:
+    """Band words of the profile of a fixed-parameter fit (no search)."""
+    model = model_of(spark, source_dir, eps, min_samples)
+    table = features_of(spark, source_dir)
+    prof = reports.segment_profile(model.assignments, model.features)
+    return reports.segment_interpretation(prof, table.vocabulary)
