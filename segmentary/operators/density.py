@@ -20,7 +20,11 @@ Method (the grid method of Gan and Tao, SIGMOD 2015):
 3. From the same relation: neighbour counts; for every pair of cells the
    largest ``min(count_p, count_q)`` over their neighbouring pairs, which says
    for every ``min_samples`` at once whether the two cells are linked; and
-   the lowest core label within reach of each non-core point.
+   the lowest core label within reach of each non-core point. A point that
+   covers a whole cell pairs with that cell's largest count, so partly
+   covered cells are checked only where that bound leaves the link open.
+   When only labels are wanted, counts stop at the largest ``min_samples``
+   and points already that dense skip the point-by-point check.
 4. Connected components of the cell graph (``components``), numbered by
    the smallest position of a core point.
 
@@ -39,7 +43,7 @@ from pyspark.sql import functions as F
 
 from segmentary.functions.columns import euclidean
 from segmentary.operators.components import connected_components
-from segmentary.runtime import cut_lineage
+from segmentary.runtime import cut_lineage, keep
 
 DIMS = ("PC1", "PC2", "PC3")
 _OFFSET = 1 << 20  # cell coordinates are packed into 21 bits each
@@ -96,17 +100,17 @@ def _values(values: list[int], keep=None) -> F.Column:
     return F.explode(F.filter(arr, keep) if keep is not None else arr)
 
 
-def neighbour_relation(cells: DataFrame, dims=DIMS) -> tuple[DataFrame, DataFrame, DataFrame]:
+def neighbour_relation(cells: DataFrame, dims=DIMS) -> tuple[DataFrame, DataFrame]:
     """Relate every point to the cells within ``eps`` of it.
 
-    Returns (stats, relation, partial_pairs):
+    Returns (stats, relation):
 
     * stats: per (space, cell): n, bounding box;
-    * relation: (space, id, cell, ncell, full) for every point and non-empty
-      cell ``ncell`` holding at least one point possibly within eps, ``full``
-      when all of them are;
-    * partial_pairs: (space, id, cell, ncell, qid) for the points ``qid`` of
-      partly covered cells that are within eps.
+    * relation: (space, id, cell, ncell, nn, full, eps, *dims) for every
+      point and non-empty cell ``ncell`` holding at least one point possibly
+      within eps, ``full`` when all of them are. A point's own cell is always
+      full. The relation is persisted; its lineage is one join of two
+      checkpointed frames, so a lost block is cheap to recompute.
     """
     k = len(dims)
     reach = math.ceil(math.sqrt(k))
@@ -146,75 +150,106 @@ def neighbour_relation(cells: DataFrame, dims=DIMS) -> tuple[DataFrame, DataFram
         "space", "id", "cell", "ncell", "nn", "eps", *dims,
         (F.sqrt(maxd2) <= F.col("eps")).alias("full"),
     )
-    rel = cut_lineage(rel)
-    q = cells.select(
-        "space", F.col("cell").alias("ncell"), F.col("id").alias("qid"),
-        *[F.col(d).alias(f"q_{d}") for d in dims],
-    )
-    dist = euclidean(list(dims), [f"q_{d}" for d in dims])
-    partial = (
-        rel.filter(~F.col("full"))
-        .join(q, ["space", "ncell"])
-        .filter(dist <= F.col("eps"))
-        .select("space", "id", "cell", "ncell", "qid")
-    )
-    partial = cut_lineage(partial)
-    return stats, rel.select("space", "id", "cell", "ncell", "nn", "full"), partial
+    return stats, keep(rel)
+
 
+def points_within(rows: DataFrame, targets: DataFrame, dims=DIMS) -> DataFrame:
+    """Expand relation rows to the target points of ``ncell`` within eps.
 
-def neighbour_counts(relation: DataFrame, partial: DataFrame) -> DataFrame:
-    """(space, id, cnt): points within eps, the point itself included."""
-    full = relation.filter("full").groupBy("space", "id").agg(F.sum("nn").alias("a"))
-    part = partial.groupBy("space", "id").agg(F.count(F.lit(1)).alias("b"))
-    ids = relation.select("space", "id").distinct()
+    ``rows``: (space, id, cell, ncell, eps, *dims); ``targets``: (space,
+    ncell, qid, q_<dim>...). Returns (space, id, cell, ncell, qid).
+    """
+    dist = euclidean(list(dims), [f"q_{d}" for d in dims])
     return (
-        ids.join(full, ["space", "id"], "left")
-        .join(part, ["space", "id"], "left")
-        .select("space", "id", (F.coalesce("a", F.lit(0)) + F.coalesce("b", F.lit(0))).alias("cnt"))
+        rows.select("space", "id", "cell", "ncell", "eps", *dims)
+        .join(targets, ["space", "ncell"])
+        .filter(dist <= F.col("eps"))
+        .select("space", "id", "cell", "ncell", "qid")
     )
 
 
 def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
-                dims=DIMS) -> DataFrame:
+                dims=DIMS, cap_counts: bool = False) -> DataFrame:
     """Cluster every space for every ``min_samples``.
 
     ``points``: (space, id, position, *dims), ``id`` unique within a space and
     ``position`` its order key; ``spaces``: (space, eps). Returns
     (space, min_samples, id, cnt, is_core, label).
+
+    With ``cap_counts`` the reported ``cnt`` is ``min(count, max(min_samples))``;
+    labels and core flags are unchanged, and point-by-point distance checks
+    are then only made where they can change a label: for points whose fully
+    covered cells hold fewer than the largest ``min_samples`` points, and for
+    cell pairs whose link is not already settled by fully covered cells.
     """
     ms_values = sorted(set(int(m) for m in min_samples))
+    cap = ms_values[-1] if cap_counts else None
     cells = cut_lineage(assign_cells(points, spaces, dims))
-    stats, rel, partial = neighbour_relation(cells, dims)
-    counts = cut_lineage(neighbour_counts(rel, partial))
+    stats, rel = neighbour_relation(cells, dims)
+
+    # Counts: points of fully covered cells at once, the rest one by one.
+    full_sum = rel.filter("full").groupBy("space", "id").agg(F.sum("nn").alias("a"))
+    open_rows = rel.filter(~F.col("full"))
+    if cap is not None:
+        open_rows = open_rows.join(full_sum.filter(F.col("a") < F.lit(cap)), ["space", "id"], "left_semi")
+    targets = cells.select(
+        "space", F.col("cell").alias("ncell"), F.col("id").alias("qid"),
+        *[F.col(d).alias(f"q_{d}") for d in dims],
+    )
+    partial = cut_lineage(points_within(open_rows, targets, dims))
+    part_cnt = partial.groupBy("space", "id").agg(F.count(F.lit(1)).alias("b"))
+    total = F.col("a") + F.coalesce(F.col("b"), F.lit(0))
+    if cap is not None:
+        total = F.least(total, F.lit(cap))
+    counts = full_sum.join(part_cnt, ["space", "id"], "left").select("space", "id", total.alias("cnt"))
 
-    pt = cells.select("space", "id", "position", "cell").join(counts, ["space", "id"])
-    pt = cut_lineage(pt)
+    pt = cut_lineage(cells.select("space", "id", "position", "cell").join(counts, ["space", "id"]))
 
-    # Per cell: its largest count (core at ms iff >= ms) and, per ms, the
-    # smallest position of a core point.
+    # Per cell and min_samples: the smallest position of a core point.
     cell_info = pt.select(
         "space", "cell", "position", _values(ms_values, lambda m: m <= F.col("cnt")).alias("ms")
     ).groupBy("space", "ms", "cell").agg(F.min("position").alias("first_core"))
 
-    # Cell links: max over neighbouring pairs of min(count_p, count_q).
-    qcnt = pt.select("space", F.col("id").alias("qid"), F.col("cnt").alias("qcnt"))
+    # Cell links: over neighbouring pairs (p, q) of two cells, the largest
+    # min(cnt_p, cnt_q); the cells are linked for every min_samples up to it.
+    # A point covering a whole cell pairs with that cell's largest count.
     cellmax = pt.groupBy("space", "cell").agg(F.max("cnt").alias("maxcnt"))
-    full_links = (
+    pcnt = pt.select("space", "id", "cnt")
+    lo_cell = F.least("cell", "ncell").alias("cell")
+    hi_cell = F.greatest("cell", "ncell").alias("ncell")
+    full_thr = (
         rel.filter(F.col("full") & (F.col("cell") != F.col("ncell")))
-        .join(counts, ["space", "id"])
+        .select("space", "id", "cell", "ncell")
+        .join(pcnt, ["space", "id"])
         .join(cellmax.select("space", F.col("cell").alias("ncell"), "maxcnt"), ["space", "ncell"])
-        .select("space", "cell", "ncell", F.least("cnt", "maxcnt").alias("t"))
+        .select("space", lo_cell, hi_cell, F.least("cnt", "maxcnt").alias("t"))
+        .groupBy("space", "cell", "ncell").agg(F.max("t").alias("fthr"))
     )
-    part_links = (
-        partial.filter(F.col("cell") != F.col("ncell"))
-        .join(counts, ["space", "id"])
-        .join(qcnt, ["space", "qid"])
-        .select("space", "cell", "ncell", F.least("cnt", "qcnt").alias("t"))
+    full_thr = cut_lineage(full_thr)
+    # Partly covered pairs only matter where they could raise the link above
+    # what fully covered cells already give (bounded by both cells' largest counts).
+    ms0 = F.lit(ms_values[0])
+    settled = F.coalesce(F.col("fthr"), F.lit(0))
+    open_links = (
+        rel.filter(~F.col("full") & (F.col("cell") < F.col("ncell")))
+        .join(pcnt, ["space", "id"])
+        .filter(F.col("cnt") >= ms0)
+        .join(cellmax.select("space", F.col("cell").alias("ncell"), "maxcnt"), ["space", "ncell"])
+        .join(full_thr, ["space", "cell", "ncell"], "left")
+        .filter((F.col("maxcnt") >= ms0) & (settled < F.least("cnt", "maxcnt")))
     )
-    links = full_links.unionByName(part_links).groupBy("space", "cell", "ncell").agg(
-        F.max("t").alias("thr")
+    core_targets = targets.join(
+        pt.select("space", F.col("id").alias("qid"), F.col("cnt").alias("qcnt")), ["space", "qid"]
+    ).filter(F.col("qcnt") >= ms0)
+    part_thr = (
+        points_within(open_links, core_targets, dims)
+        .join(pcnt, ["space", "id"])
+        .join(pt.select("space", F.col("id").alias("qid"), F.col("cnt").alias("qcnt")), ["space", "qid"])
+        .select("space", "cell", "ncell", F.least("cnt", "qcnt").alias("t"))
     )
-    links = cut_lineage(links.filter(F.col("thr") >= F.lit(ms_values[0])))
+    links = full_thr.select("space", "cell", "ncell", F.col("fthr").alias("t")).unionByName(part_thr)
+    links = links.groupBy("space", "cell", "ncell").agg(F.max("t").alias("thr"))
+    links = cut_lineage(links.filter(F.col("thr") >= ms0))
 
     # One graph per (space, ms); runs are numbered densely for the component step.
     run_id = (F.col("space").cast("long") * F.lit(100_000) + F.col("ms")).alias("run")
@@ -239,12 +274,13 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
         .select("space", "ms", "cell", "label")
     )
 
-    # Border points: lowest label among core points within eps.
+    # Border points: lowest label among core points within eps. A point that
+    # is not core for some min_samples has fewer than the largest of them
+    # neighbours, so its partly covered cells were all checked above.
     border_ids = pt.filter(F.col("cnt") < F.lit(ms_values[-1])).select("space", "id", "cnt")
-    cand = rel.join(border_ids, ["space", "id"])
+    cand = rel.filter("full").select("space", "id", "ncell").join(border_ids, ["space", "id"])
     full_b = (
-        cand.filter("full")
-        .select("space", "id", "ncell", _values(ms_values, lambda m: m > F.col("cnt")).alias("ms"))
+        cand.select("space", "id", "ncell", _values(ms_values, lambda m: m > F.col("cnt")).alias("ms"))
         .join(cell_labels.select("space", "ms", F.col("cell").alias("ncell"), "label"),
               ["space", "ms", "ncell"])
         .select("space", "ms", "id", "label")
@@ -270,7 +306,7 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
         .join(border, ["space", "ms", "id"], "left")
     )
     is_core = F.col("cnt") >= F.col("ms")
-    return assigned.select(
+    out = cut_lineage(assigned.select(
         "space",
         F.col("ms").alias("min_samples"),
         "id",
@@ -280,7 +316,9 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
         .otherwise(F.coalesce(F.col("border_label"), F.lit(-1)))
         .cast("int")
         .alias("label"),
-    )
+    ))
+    rel.unpersist()
+    return out
 
 
 def radius_pairs(points: DataFrame, eps: float, dims=DIMS, left: DataFrame | None = None) -> DataFrame:

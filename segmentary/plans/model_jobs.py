@@ -276,7 +276,7 @@ def eps_noise_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
         F.explode(F.array(*[F.lit(i) for i, _ in spaces_rows])).alias("space"),
         F.col("position").alias("id"), "position", *PCS,
     )
-    labels = density.dbscan_runs(pts, spaces, list(seg.MIN_SAMPLES_GRID))
+    labels = density.dbscan_runs(pts, spaces, list(seg.MIN_SAMPLES_GRID), cap_counts=True)
     summary = labels.join(F.broadcast(spaces), "space").groupBy("eps", "min_samples").agg(
         F.count_distinct(F.when(F.col("label") >= 0, F.col("label"))).cast("int").alias("n_clusters"),
         F.count(F.when(F.col("label") == -1, True)).alias("n_noise"),

@@ -163,7 +163,7 @@ def fold_runs(spark: SparkSession, table: FeatureTable, eps_grid=EPS_GRID,
         F.broadcast(spaces.select("space", (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"))),
         "g",
     ).select("space", F.col("position").alias("id"), "position", *PCS)
-    labels = dbscan_runs(pts, spaces, list(ms_grid))
+    labels = dbscan_runs(pts, spaces, list(ms_grid), cap_counts=True)
     labels = labels.join(F.broadcast(spaces), "space").select(
         (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"),
         "eps", "min_samples", F.col("id").alias("position"), "label",

@@ -62,6 +62,28 @@ def test_random_against_brute_force(spark, seed):
             assert got["label"].tolist() == lab.tolist()
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_capped_counts_keep_labels(spark, seed):
+    rng = np.random.default_rng(seed)
+    dense = rng.normal(0, 0.25, (150, 3))
+    ring = rng.normal(0, 1.5, (80, 3))
+    copies = dense[:12]  # repeated points
+    pts = np.vstack([dense, ring, copies, [[25.0, 0.0, -25.0]]])
+    rows = [(0, i, i + 1, *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "space int, id long, position long, PC1 double, PC2 double, PC3 double")
+    spaces = spark.createDataFrame([(0, 0.35), (1, 0.8)], "space int, eps double")
+    two = df.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("space"), "id", "position",
+                    "PC1", "PC2", "PC3")
+    res = dbscan_runs(two, spaces, [5, 9], cap_counts=True).toPandas()
+    for space, eps in ((0, 0.35), (1, 0.8)):
+        for ms in (5, 9):
+            got = res[(res.space == space) & (res.min_samples == ms)].sort_values("id")
+            lab, cnt = brute_dbscan(pts, eps, ms)
+            assert got["cnt"].tolist() == np.minimum(cnt, 9).tolist()
+            assert got["is_core"].tolist() == (cnt >= ms).tolist()
+            assert got["label"].tolist() == lab.tolist()
+
+
 def test_noise_never_grows_with_eps(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(0, 1, (150, 3))
