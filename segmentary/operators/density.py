@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from segmentary.functions.columns import euclidean
 from segmentary.operators.components import connected_components
+from segmentary.operators.ordering import rank_in_order
 from segmentary.runtime import cut_lineage, keep
 
 DIMS = ("PC1", "PC2", "PC3")
@@ -267,8 +268,14 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
     first = comps.join(cell_info, ["space", "ms", "cell"]).groupBy("space", "ms", "component").agg(
         F.min("first_core").alias("first_core")
     )
-    order = Window.partitionBy("space", "ms").orderBy("first_core")
-    numbered = first.withColumn("label", (F.dense_rank().over(order) - 1).cast("int"))
+    # Labels number the components of each run by their first core point.
+    # A global range-partitioned ranking keeps a run with many clusters out
+    # of a single task; each run then subtracts its own smallest rank.
+    ranked = rank_in_order(first, ["space", "ms", "first_core"], "_rank")
+    base = ranked.groupBy("space", "ms").agg(F.min("_rank").alias("_base"))
+    numbered = ranked.join(F.broadcast(base), ["space", "ms"]).withColumn(
+        "label", (F.col("_rank") - F.col("_base")).cast("int")
+    )
     cell_labels = cut_lineage(
         comps.join(numbered.select("space", "ms", "component", "label"), ["space", "ms", "component"])
         .select("space", "ms", "cell", "label")
@@ -321,12 +328,14 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
     return out
 
 
-def radius_pairs(points: DataFrame, eps: float, dims=DIMS, left: DataFrame | None = None) -> DataFrame:
+def radius_pairs(points: DataFrame, eps: float, dims=DIMS, left: DataFrame | None = None,
+                 weight: str | None = None) -> DataFrame:
     """Every ordered pair (id_a, id_b) within ``eps``, itself included, with the distance.
 
     ``points``: (space, id, *dims). Cells of side ``eps`` put every neighbour
     of a point in the 3^k cells around its own, so the join is an equi-join
-    on cell coordinates. ``left`` restricts the first member of the pairs.
+    on cell coordinates. ``left`` restricts the first member of the pairs;
+    ``weight`` names a column of ``points`` carried along as ``w_b``.
     """
     k = len(dims)
     side = float(eps)
@@ -344,15 +353,15 @@ def radius_pairs(points: DataFrame, eps: float, dims=DIMS, left: DataFrame | Non
         "space", "id_a", *[f"a_{d}" for d in dims],
         *[(F.col(f"c{i}") + F.col(f"o.o{i}")).alias(f"c{i}") for i in range(k)],
     )
+    carried = [F.col(weight).alias("w_b")] if weight else []
     b = with_cells(points).select(
         "space", F.col("id").alias("id_b"), *[F.col(d).alias(f"b_{d}") for d in dims],
-        *[f"c{i}" for i in range(k)],
+        *[f"c{i}" for i in range(k)], *carried,
     )
     dist = euclidean([f"a_{d}" for d in dims], [f"b_{d}" for d in dims])
     joined = a.join(b, ["space", *[f"c{i}" for i in range(k)]])
-    return joined.select("space", "id_a", "id_b", dist.alias("distance")).filter(
-        F.col("distance") <= F.lit(side)
-    )
+    return joined.select("space", "id_a", "id_b", dist.alias("distance"),
+                         *(["w_b"] if weight else [])).filter(F.col("distance") <= F.lit(side))
 
 
 def k_distances(points: DataFrame, k: int, start: float = 0.05, dims=DIMS,
@@ -362,36 +371,48 @@ def k_distances(points: DataFrame, k: int, start: float = 0.05, dims=DIMS,
     Exact, by rounds of growing radius: a point whose ball of radius r holds
     at least k points has its k nearest inside it; the others go on with 2r.
     NULL when a space holds fewer than k points.
+
+    Points with identical coordinates first collapse into one site weighted
+    by their number, so repeated points (for instance customers with equal
+    profiles) never pair with each other: a site of weight at least k has
+    k-distance 0, and the balls of the rounds add site weights.
     """
     sizes = points.groupBy("space").agg(F.count(F.lit(1)).alias("_n"))
-    remaining = points.join(F.broadcast(sizes.filter(F.col("_n") >= k)), "space", "left_semi")
-    short = points.join(F.broadcast(sizes.filter(F.col("_n") < k)), "space", "left_semi").select(
-        "space", "id", F.lit(None).cast("double").alias("kdist")
-    )
-    done = []
+    sites = cut_lineage(points.groupBy("space", *dims).agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("w")
+    ))
+    members = points.select("space", "id", *dims).join(
+        sites.select("space", *dims, F.col("id").alias("site")), ["space", *dims]
+    ).select("space", "id", "site")
+    # One row per space, so the broadcast is bounded by the number of spaces.
+    ready = sites.join(F.broadcast(sizes.filter(F.col("_n") >= k)), "space", "left_semi")
+    done = [ready.filter(F.col("w") >= k).select("space", F.col("id").alias("site"),
+                                                 F.lit(0.0).alias("kdist"))]
+    remaining = ready.filter(F.col("w") < k)
     radius = float(start)
     for _ in range(max_rounds):
         remaining = cut_lineage(remaining)
         if remaining.limit(1).count() == 0:
             break
-        pairs = radius_pairs(points, radius, dims, left=remaining)
-        order = Window.partitionBy("space", "id_a").orderBy("distance")
+        pairs = radius_pairs(sites, radius, dims, left=remaining, weight="w")
+        within = Window.partitionBy("space", "id_a")
+        upto = within.orderBy("distance", "id_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = pairs.select(
             "space", "id_a", "distance",
-            F.row_number().over(order).alias("_r"),
-            F.count(F.lit(1)).over(Window.partitionBy("space", "id_a")).alias("_c"),
+            F.sum("w_b").over(upto).alias("_cum"),
+            F.sum("w_b").over(within).alias("_tot"),
         )
         found = cut_lineage(
-            ranked.filter((F.col("_c") >= k) & (F.col("_r") == k)).select(
-                "space", F.col("id_a").alias("id"), F.col("distance").alias("kdist")
-            )
+            ranked.filter((F.col("_tot") >= k) & (F.col("_cum") >= k))
+            .groupBy("space", "id_a").agg(F.min("distance").alias("kdist"))
+            .select("space", F.col("id_a").alias("site"), "kdist")
         )
         done.append(found)
-        remaining = remaining.join(found, ["space", "id"], "left_anti")
+        remaining = remaining.join(found.select("space", F.col("site").alias("id")), ["space", "id"], "left_anti")
         radius *= 2.0
     else:
         raise RuntimeError("k-distance search did not finish")
-    out = short
-    for part in done:
-        out = out.unionByName(part)
-    return out
+    per_site = done[0]
+    for part in done[1:]:
+        per_site = per_site.unionByName(part)
+    return members.join(per_site, ["space", "site"], "left").select("space", "id", "kdist")

@@ -116,6 +116,23 @@ def test_k_distances(spark):
         assert got[i] == pytest.approx(d[i, 4], abs=1e-12)
 
 
+def test_k_distances_with_repeated_points(spark):
+    # A pile of identical points larger than k, a small pile below k, and a
+    # second space with fewer than k points (its distances are NULL).
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(0, 1, (40, 3)), np.repeat([[0.3, -0.2, 0.1]], 12, axis=0),
+                     np.repeat([[2.0, 2.0, 2.0]], 3, axis=0)])
+    rows = [(0, i, *map(float, p)) for i, p in enumerate(pts)]
+    rows += [(1, 100 + i, float(i), 0.0, 0.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "space int, id long, PC1 double, PC2 double, PC3 double")
+    got = {(r["space"], r["id"]): r["kdist"] for r in k_distances(df, 5).collect()}
+    assert len(got) == len(rows)
+    d = np.sort(np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1)), axis=1)
+    for i in range(len(pts)):
+        assert got[(0, i)] == pytest.approx(d[i, 4], abs=1e-12)
+    assert all(got[(1, 100 + i)] is None for i in range(3))
+
+
 def test_connected_components(spark):
     rng = np.random.default_rng(7)
     n = 60
