@@ -11,9 +11,12 @@ Two policies are offered:
 * dated: the rates of the row's own day, with gaps between quotes filled by
   linear interpolation.
 
-The rate tables are small (currencies x calendar days), so the planner
-broadcasts them under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
-execution re-checks that size at run time; beyond it the join shuffles.
+The rate tables grow with the rate feed only (currencies, or currencies x
+calendar days), never with the converted rows. Each conversion counts its
+rate table and broadcasts it when it is within ``BROADCAST_MAX_ROWS``, so
+the large side is never shuffled by currency code, where one currency can
+hold most rows; beyond that bound the join shuffles and adaptive execution
+splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmentary.runtime import broadcast_if_small
+
 TARGET = "HKD"
 
 
@@ -56,7 +61,7 @@ def convert_latest(df: DataFrame, fx: DataFrame, value: str, currency: str, out:
         F.col("per_base").alias("_fx_rate"),
         F.col("target_per_base").alias("_fx_target"),
     )
-    joined = df.join(rates, F.col(currency) == F.col("_fx_code"), "left")
+    joined = df.join(broadcast_if_small(rates), F.col(currency) == F.col("_fx_code"), "left")
     return joined.withColumn(out, F.col(value) / F.col("_fx_rate") * F.col("_fx_target")).drop(
         "_fx_code", "_fx_rate", "_fx_target"
     )
@@ -122,7 +127,7 @@ def convert_dated(df: DataFrame, fx: DataFrame, value: str, currency: str, day:
         F.col("target_per_base").alias("_fx_target"),
     )
     cond = (F.col(currency) == F.col("_fx_code")) & (F.col(day) == F.col("_fx_day"))
-    joined = df.join(rates, cond, "left")
+    joined = df.join(broadcast_if_small(rates), cond, "left")
     return joined.withColumn(out, F.col(value) / F.col("_fx_rate") * F.col("_fx_target")).drop(
         "_fx_code", "_fx_day", "_fx_rate", "_fx_target"
     )
