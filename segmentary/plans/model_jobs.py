@@ -50,10 +50,11 @@ def features_of(spark: SparkSession, source_dir: str, agg: str = "mean") -> Feat
 
 
 def model_of(spark: SparkSession, source_dir: str, eps: float = EPS,
-             min_samples: int = MIN_SAMPLES) -> seg.FittedSegments:
-    key = _fingerprint(spark, source_dir, "fit", float(eps), int(min_samples))
+             min_samples: int = MIN_SAMPLES, exact_counts: bool = False) -> seg.FittedSegments:
+    key = _fingerprint(spark, source_dir, "fit", float(eps), int(min_samples), exact_counts)
     if key not in _cache:
-        _cache[key] = seg.fit_segments(spark, features_of(spark, source_dir), eps, min_samples)
+        _cache[key] = seg.fit_segments(spark, features_of(spark, source_dir), eps, min_samples,
+                                       exact_counts=exact_counts)
     return _cache[key]
 
 
@@ -136,14 +137,14 @@ def radius_neighbour_pairs(spark: SparkSession, source_dir: str, eps: float = EP
 
 def neighbour_counts(spark: SparkSession, source_dir: str, eps: float = EPS) -> DataFrame:
     """Customers within eps of each customer, itself included."""
-    model = model_of(spark, source_dir, eps, MIN_SAMPLES)
+    model = model_of(spark, source_dir, eps, MIN_SAMPLES, exact_counts=True)
     return model.assignments.select("psid", F.col("n_neighbours").cast("long").alias("n_neighbours"))
 
 
 def core_points(spark: SparkSession, source_dir: str, eps: float = EPS,
                 min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Whether each customer has at least min_samples neighbours."""
-    model = model_of(spark, source_dir, eps, min_samples)
+    model = model_of(spark, source_dir, eps, min_samples, exact_counts=True)
     return model.assignments.select(
         "psid", F.col("n_neighbours").cast("long").alias("n_neighbours"), "is_core"
     )
