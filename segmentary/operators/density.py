@@ -106,7 +106,7 @@ def neighbour_relation(cells: DataFrame, dims=DIMS) -> tuple[DataFrame, DataFram
 
     Returns (stats, relation):
 
-    * stats: per (space, cell): n, bounding box;
+    * stats: per (space, cell): eps, n, bounding box;
     * relation: (space, id, cell, ncell, nn, full, eps, *dims) for every
       point and non-empty cell ``ncell`` holding at least one point possibly
       within eps, ``full`` when all of them are. A point's own cell is always
@@ -118,24 +118,36 @@ def neighbour_relation(cells: DataFrame, dims=DIMS) -> tuple[DataFrame, DataFram
     box = []
     for i, d in enumerate(dims):
         box += [F.min(d).alias(f"lo{i}"), F.max(d).alias(f"hi{i}")]
-    stats = cells.groupBy("space", "cell", *[f"c{i}" for i in range(k)]).agg(
+    # eps is one value per space, so grouping by it too only carries it along.
+    stats = cells.groupBy("space", "eps", "cell", *[f"c{i}" for i in range(k)]).agg(
         F.count(F.lit(1)).alias("n"), *box
     )
     stats = cut_lineage(stats)
     # Cell pairs within reach: each non-empty cell against the non-empty cells of its stencil.
+    boxes = [f"lo{i}" for i in range(k)] + [f"hi{i}" for i in range(k)]
     near = stats.select(
-        "space", "cell", *[f"c{i}" for i in range(k)], F.explode(_stencil(k, reach)).alias("o")
+        "space", "eps", "cell", *[f"c{i}" for i in range(k)], *boxes,
+        F.explode(_stencil(k, reach)).alias("o"),
     )
     near = near.select(
-        "space", "cell", *[(F.col(f"c{i}") + F.col(f"o.o{i}")).alias(f"n{i}") for i in range(k)]
+        "space", F.col("eps").alias("_eps"), "cell", *boxes,
+        *[(F.col(f"c{i}") + F.col(f"o.o{i}")).alias(f"n{i}") for i in range(k)],
     )
     other = stats.select(
         "space", F.col("cell").alias("ncell"), *[F.col(f"c{i}").alias(f"n{i}") for i in range(k)],
         F.col("n").alias("nn"), *[F.col(f"lo{i}").alias(f"nlo{i}") for i in range(k)],
         *[F.col(f"hi{i}").alias(f"nhi{i}") for i in range(k)],
     )
-    cell_pairs = near.join(other, ["space", *[f"n{i}" for i in range(k)]]).drop(
-        *[f"n{i}" for i in range(k)]
+    # Cell pairs whose bounding boxes are farther apart than eps hold no
+    # neighbouring points; dropping them shrinks the point-level join.
+    box_gap2 = None
+    for i in range(k):
+        gap = F.greatest(F.col(f"nlo{i}") - F.col(f"hi{i}"), F.col(f"lo{i}") - F.col(f"nhi{i}"), F.lit(0.0))
+        box_gap2 = gap * gap if box_gap2 is None else box_gap2 + gap * gap
+    cell_pairs = (
+        near.join(other, ["space", *[f"n{i}" for i in range(k)]])
+        .filter(F.sqrt(box_gap2) <= F.col("_eps"))
+        .drop(*[f"n{i}" for i in range(k)], *boxes, "_eps")
     )
     pts = cells.select("space", "id", "cell", "eps", *dims)
     rel = pts.join(cell_pairs, ["space", "cell"])
