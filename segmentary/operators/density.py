@@ -376,55 +376,102 @@ def radius_pairs(points: DataFrame, eps: float, dims=DIMS, left: DataFrame | Non
                          *(["w_b"] if weight else [])).filter(F.col("distance") <= F.lit(side))
 
 
-def k_distances(points: DataFrame, k: int, start: float = 0.05, dims=DIMS,
-                max_rounds: int = 60) -> DataFrame:
+def k_distances(points: DataFrame, k: int, dims=DIMS, levels: int = 24) -> DataFrame:
     """(space, id, kdist): distance to the k-th nearest point, the point itself first.
 
-    Exact, by rounds of growing radius: a point whose ball of radius r holds
-    at least k points has its k nearest inside it; the others go on with 2r.
-    NULL when a space holds fewer than k points.
-
-    Points with identical coordinates first collapse into one site weighted
-    by their number, so repeated points (for instance customers with equal
-    profiles) never pair with each other: a site of weight at least k has
-    k-distance 0, and the balls of the rounds add site weights.
+    NULL when a space holds fewer than k points. Exact, in one pass:
+
+    * Points with identical coordinates collapse into one site weighted by
+      their number, so repeated points (for instance customers with equal
+      profiles) never pair with each other; a site of weight at least k has
+      k-distance 0.
+    * A pyramid of grids, each with cells half the side of the one before,
+      covers each space's bounding box. A site's radius is the diameter of
+      the finest cell around it holding at least k points: the ball of that
+      radius holds the whole cell, hence its k nearest points. Sites in dense
+      regions get small radii, sparse ones large radii.
+    * Each site is paired with the sites within its radius (cells of twice
+      that side, the 3^d around its own), and the k-th distance is read from
+      the running weight in distance order.
     """
-    sizes = points.groupBy("space").agg(F.count(F.lit(1)).alias("_n"))
+    d = len(dims)
+    sizes = points.groupBy("space").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.min(c).alias(f"_lo{i}") for i, c in enumerate(dims)],
+        F.greatest(*[F.max(c) - F.min(c) for c in dims]).alias("_ext"),
+    )
+    # One row per space, so the broadcast is bounded by the number of spaces.
+    bounds = F.broadcast(sizes.filter(F.col("_n") >= k).select(
+        "space", *[f"_lo{i}" for i in range(d)],
+        (F.greatest(F.col("_ext"), F.lit(1e-300)) * F.lit(2.0)).alias("_top"),
+    ))
     sites = cut_lineage(points.groupBy("space", *dims).agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("w")
     ))
     members = points.select("space", "id", *dims).join(
         sites.select("space", *dims, F.col("id").alias("site")), ["space", *dims]
     ).select("space", "id", "site")
-    # One row per space, so the broadcast is bounded by the number of spaces.
-    ready = sites.join(F.broadcast(sizes.filter(F.col("_n") >= k)), "space", "left_semi")
-    done = [ready.filter(F.col("w") >= k).select("space", F.col("id").alias("site"),
-                                                 F.lit(0.0).alias("kdist"))]
-    remaining = ready.filter(F.col("w") < k)
-    radius = float(start)
-    for _ in range(max_rounds):
-        remaining = cut_lineage(remaining)
-        if remaining.limit(1).count() == 0:
-            break
-        pairs = radius_pairs(sites, radius, dims, left=remaining, weight="w")
-        within = Window.partitionBy("space", "id_a")
-        upto = within.orderBy("distance", "id_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = pairs.select(
-            "space", "id_a", "distance",
-            F.sum("w_b").over(upto).alias("_cum"),
-            F.sum("w_b").over(within).alias("_tot"),
-        )
-        found = cut_lineage(
-            ranked.filter((F.col("_tot") >= k) & (F.col("_cum") >= k))
-            .groupBy("space", "id_a").agg(F.min("distance").alias("kdist"))
-            .select("space", F.col("id_a").alias("site"), "kdist")
-        )
-        done.append(found)
-        remaining = remaining.join(found.select("space", F.col("site").alias("id")), ["space", "id"], "left_anti")
-        radius *= 2.0
-    else:
-        raise RuntimeError("k-distance search did not finish")
-    per_site = done[0]
-    for part in done[1:]:
-        per_site = per_site.unionByName(part)
+    ready = cut_lineage(sites.join(bounds, "space"))
+    zero = ready.filter(F.col("w") >= k).select("space", F.col("id").alias("site"),
+                                                F.lit(0.0).alias("kdist"))
+    open_sites = ready.filter(F.col("w") < k)
+
+    def cell(level: F.Column, i: int, col: str) -> F.Column:
+        side = F.col("_top") / F.pow(F.lit(2.0), level.cast("double"))
+        return F.floor((F.col(col) - F.col(f"_lo{i}")) / side).cast("long")
+
+    lv = F.col("level")
+    all_levels = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
+    grid = ready.select("space", "id", "w", *dims, *[f"_lo{i}" for i in range(d)], "_top", all_levels)
+    grid = grid.select("space", "id", "w", "level", *[cell(lv, i, c).alias(f"g{i}") for i, c in enumerate(dims)])
+    counts = grid.groupBy("space", "level", *[f"g{i}" for i in range(d)]).agg(F.sum("w").alias("cw"))
+    # Level 0 holds the whole space (at least k points), so every site has a level.
+    finest = (
+        grid.join(open_sites.select("space", "id"), ["space", "id"], "left_semi")
+        .join(counts, ["space", "level", *[f"g{i}" for i in range(d)]])
+        .filter(F.col("cw") >= F.lit(k))
+        .groupBy("space", "id").agg(F.max("level").alias("level"))
+    )
+    # Pairing grid: one level coarser than the site's cell, so every point
+    # within the cell diameter lies in the 3^d pairing cells around the site.
+    left = cut_lineage(open_sites.join(finest, ["space", "id"]).select(
+        "space", F.col("id").alias("id_a"), *[F.col(c).alias(f"a_{c}") for c in dims],
+        (lv - F.lit(1)).alias("pl"),
+        # The cell diameter, a little enlarged so that rounding in the cell
+        # assignment never leaves a cell member outside; distances stay exact.
+        (F.col("_top") / F.pow(F.lit(2.0), lv.cast("double")) * F.lit(math.sqrt(d) * (1.0 + 1e-9)))
+        .alias("radius"),
+        *[cell(lv - F.lit(1), i, c).alias(f"p{i}") for i, c in enumerate(dims)],
+    ))
+    used = left.select("space", "pl").distinct()
+    # Sites are repeated only at the pairing levels in use (at most ``levels`` per space).
+    right = ready.join(F.broadcast(used), "space").select(
+        "space", "pl", F.col("id").alias("id_b"), F.col("w").alias("w_b"),
+        *[F.col(c).alias(f"b_{c}") for c in dims],
+        *[cell(F.col("pl"), i, c).alias(f"p{i}") for i, c in enumerate(dims)],
+    )
+    shifted = left.select(
+        "space", "id_a", "radius", "pl", *[f"a_{c}" for c in dims],
+        *[f"p{i}" for i in range(d)], F.explode(_stencil(d, 1)).alias("o"),
+    ).select(
+        "space", "id_a", "radius", "pl", *[f"a_{c}" for c in dims],
+        *[(F.col(f"p{i}") + F.col(f"o.o{i}")).alias(f"p{i}") for i in range(d)],
+    )
+    dist = euclidean([f"a_{c}" for c in dims], [f"b_{c}" for c in dims])
+    pairs = (
+        shifted.join(right, ["space", "pl", *[f"p{i}" for i in range(d)]])
+        .select("space", "id_a", "id_b", "w_b", "radius", dist.alias("distance"))
+        .filter(F.col("distance") <= F.col("radius"))
+    )
+    within = Window.partitionBy("space", "id_a")
+    upto = within.orderBy("distance", "id_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = pairs.select(
+        "space", "id_a", "distance", F.sum("w_b").over(upto).alias("_cum"),
+    )
+    found = (
+        ranked.filter(F.col("_cum") >= F.lit(k))
+        .groupBy("space", "id_a").agg(F.min("distance").alias("kdist"))
+        .select("space", F.col("id_a").alias("site"), "kdist")
+    )
+    per_site = cut_lineage(zero.unionByName(found))
     return members.join(per_site, ["space", "site"], "left").select("space", "id", "kdist")

@@ -195,7 +195,6 @@ def resume_search(spark: SparkSession, table: features.FeatureTable, store: upse
     stopped run would). Returns the candidate scores once all runs are
     recorded, else None. A run recorded twice counts once.
     """
-    cand = seg.candidates(spark)
     all_runs = {(f, c) for f in range(seg.N_FOLDS) for c in range(len(seg.EPS_GRID) * len(seg.MIN_SAMPLES_GRID))}
     recorded = store.read().dropDuplicates(["fold", "candidate_id"])
     have = {(r["fold"], r["candidate_id"]) for r in recorded.select("fold", "candidate_id").collect()}
@@ -213,7 +212,6 @@ def resume_search(spark: SparkSession, table: features.FeatureTable, store: upse
         store.commit(merged, store.applied() | {f"fold-{fold}"})
         have |= set(todo)
         done_folds += 1
-    del cand
     final = store.read().dropDuplicates(["fold", "candidate_id"])
     return seg.summarize_folds(final)
 
