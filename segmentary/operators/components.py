@@ -50,14 +50,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         nodes.select("run", F.col("node").alias("u"), F.col("node").alias("v"))
     ).distinct()
     current = cut_lineage(current)
+    size = current.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        diff = current.withColumn("_a", F.lit(True)).join(
-            nxt.withColumn("_b", F.lit(True)), ["run", "u", "v"], "full_outer"
-        )
-        changed = diff.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both edge sets are distinct, so a different size is a change; only
+        # equal sizes need the row-by-row comparison.
+        changed = nxt_size != size
+        if not changed:
+            diff = current.withColumn("_a", F.lit(True)).join(
+                nxt.withColumn("_b", F.lit(True)), ["run", "u", "v"], "full_outer"
+            )
+            changed = diff.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+        current, size = nxt, nxt_size
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
