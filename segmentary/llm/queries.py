@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.llm import mixing, quality, sharding, simhash
+from segmentary.llm import decontaminate, mixing, quality, sharding, simhash
 from segmentary.runtime import cut_lineage
 
 
@@ -49,3 +49,12 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(table(spark, source_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the items, the best similarity and its place."""
+    found = decontaminate.contaminated(
+        table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.groupBy("doc_id").agg(
+        F.array_join(F.array_sort(F.collect_set(F.col("item_id").cast("string"))), ",").alias("items"),
+        F.max("similarity").alias("similarity"), F.max_by("first_word", "similarity").alias("first_word"))
