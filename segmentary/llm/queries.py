@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.llm import decontaminate, mixing, quality, sharding, simhash
+from segmentary.llm import decontaminate, mixing, quality, sharding, simhash, url_rules
 from segmentary.runtime import cut_lineage
 
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -58,3 +66,15 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.groupBy("doc_id").agg(
         F.array_join(F.array_sort(F.collect_set(F.col("item_id").cast("string"))), ",").alias("items"),
         F.max("similarity").alias("similarity"), F.max_by("first_word", "similarity").alias("first_word"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page's URL by listed rules and by rules mined from the labels.
+
+    A label belongs to the page with the document's number.
+    """
+    labels = table(spark, source_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    pages = table(spark, source_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, labels, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "confidence")
