@@ -7,10 +7,11 @@ and digests in place of texts and files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.llm import decontaminate, mixing, quality, sharding, simhash, url_rules
+from segmentary.llm import (
+    decontaminate, language_id, mixing, personal_data, quality, secret_scan, sharding, simhash, url_rules)
 from segmentary.runtime import cut_lineage
 
 URL_RULES = (
@@ -78,3 +79,36 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = table(spark, source_dir, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, labels, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "confidence")
+
+
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document, in its text and in what the text encodes."""
+    found = secret_scan.scan(table(spark, source_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["depth"] == 0)
+    return found.select(
+        "doc_id", *[_count_kind(plain, k).alias(f"n_{k}") for k in secret_scan.KINDS],
+        F.sha2(_joined(plain), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def _count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, by a network that never saw the held-out quarter."""
+    docs = table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return language_id.identify(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: strict matches and what the span classifier adds."""
+    found = personal_data.personal_data(table(spark, source_dir, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    return found.select(
+        "doc_id", *[_count_kind(strict, k).alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(_joined(strict), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
