@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentary.llm.text import SPACE, let, pack, removed, words
+from segmentary.llm.text import SPACE, ascii_count, let, pack, words
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -35,57 +35,53 @@ MAX_CLASS_DISTANCE = 0.175
 MAX_COMMON_DISTANCE = 0.3
 
 # Character classes beside white space and symbols; all other characters form the last class.
-SYMBOLS = "#*$%&|<>"
-CLASSES = (r"\p{Lu}", r"""[.,;:?!'"()-]""")
-
-# Five-word windows as 64-bit hashes, and those that occur more than once: sorting
-# by hash puts equal windows side by side. The sort runs only where two are equal.
-WINDOW_HASHES = """
-    CASE WHEN size(w) < 5 THEN CAST(array() AS array<bigint>)
-         ELSE transform(sequence(0, size(w) - 5),
-                        i -> xxhash64(w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4])) END"""
-SORTED_WINDOWS = """
-    CASE WHEN size(array_distinct(h)) < size(h)
-         THEN array_sort(transform(h, (x, i) -> struct(x AS h, i AS i))) END"""
-REPEATED_STARTS = """
-    array_sort(transform(
-        filter(sequence(0, size(s) - 1),
-               k -> (k > 0 AND s[greatest(k - 1, 0)].h = s[k].h)
-                    OR (k < size(s) - 1 AND s[least(k + 1, size(s) - 1)].h = s[k].h)),
-        k -> s[k].i))"""
-COVERED_WORDS = """
-    CASE WHEN p IS NULL THEN 0L
-         ELSE aggregate(p, struct(0 AS done, 0L AS n),
-                        (a, x) -> struct(x + 5 AS done, a.n + x + 5 - greatest(a.done, x) AS n),
-                        a -> a.n) END"""
-
-
-def with_counts(packed: DataFrame) -> DataFrame:
-    """Add word, symbol and repetition counts to rows with a text column ``t``."""
-    lines = F.filter(F.split("t", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return (
-        packed.withColumn("w", words(F.col("t")))
-        .withColumn("h", F.expr(WINDOW_HASHES))
-        .withColumn("l", F.transform(lines, lambda x: F.xxhash64(x)))
-        .withColumn("s", F.expr(SORTED_WINDOWS))
-        .withColumn("p", F.expr(REPEATED_STARTS))
-        .select(
-            *packed.columns, "w",
-            F.size("w").cast("bigint").alias("n_words"),
-            F.length(F.regexp_replace("t", SPACE + "+", "")).cast("bigint").alias("word_chars"),
-            _symbols(F.col("t")).cast("bigint").alias("n_symbols"),
-            (F.size("l") - F.size(F.array_distinct("l"))).cast("bigint").alias("n_dup_lines"),
-            F.expr(COVERED_WORDS).alias("n_repeat_words"),
-        )
-    )
+SYMBOLS = "[#*$%&|<>]"
+CLASSES = (r"[A-Z]", r"""[.,;:?!'"()-]""")
+
+WINDOW = 5
+
+
+def repeated_words(tokens: Column) -> Column:
+    """Words inside five-word windows that occur more than once, the first occurrence included.
+
+    Windows are compared by 64-bit hashes. Sorting by hash puts equal windows
+    side by side; only documents that have some are sorted.
+    """
+    def windows(x: Column) -> Column:
+        return F.when(F.size(x) < WINDOW, F.array().cast("array<bigint>")).otherwise(F.transform(
+            F.sequence(F.lit(0), F.size(x) - WINDOW), lambda i: F.xxhash64(*[x[i + k] for k in range(WINDOW)])))
 
+    def starts(s: Column) -> Column:
+        end = F.size(s) - 1
+        return F.array_sort(F.transform(
+            F.filter(F.sequence(F.lit(0), end), lambda k: (
+                ((k > 0) & (s[F.greatest(k - 1, F.lit(0))]["h"] == s[k]["h"]))
+                | ((k < end) & (s[F.least(k + 1, end)]["h"] == s[k]["h"])))),
+            lambda k: s[k]["at"]))
 
-def _symbols(text: Column) -> Column:
-    return sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in SYMBOLS), F.lit(0))
+    def covered(at: Column) -> Column:
+        return F.aggregate(
+            at, F.struct(F.lit(0).alias("done"), F.lit(0).alias("n")),
+            lambda a, x: F.struct((x + WINDOW).alias("done"),
+                                  (a["n"] + x + WINDOW - F.greatest(a["done"], x)).alias("n")),
+            lambda a: a["n"])
 
+    def count(h: Column) -> Column:
+        placed = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("at"))))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(
+            let(placed, lambda s: let(starts(s), covered)))
 
-def _class_counts(text: Column, n_symbols: Column, word_chars: Column) -> Column:
-    return F.array(F.length(text) - word_chars, n_symbols, *[removed(text, c) for c in CLASSES])
+    return let(let(F.transform(tokens, lambda w: F.xxhash64(w)), windows), count)
+
+
+def repeated_lines(text: Column) -> Column:
+    """Lines with a word that equal an earlier line."""
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    return let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: F.size(h) - F.size(F.array_distinct(h)))
+
+
+def _class_counts(text: Column, n_spaces: Column, n_symbols: Column) -> Column:
+    return F.array(n_spaces, n_symbols, *[ascii_count(text, c) for c in CLASSES])
 
 
 def _common_counts(tokens: Column, common: Column) -> Column:
@@ -136,9 +132,9 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         .select("ref_lang", F.col("top.item").alias("common"),
                 _shares(F.transform("top", lambda x: x["count"]), F.col("n")).alias("ref_commons"))
     )
-    word_chars = F.length(F.regexp_replace("t", SPACE + "+", ""))
-    shares = known.filter(F.length("t") >= MIN_CHARS_FOR_CLASSES).select(
-        "ref_lang", _shares(_class_counts(F.col("t"), _symbols(F.col("t")), word_chars), F.length("t")).alias("c"))
+    t = F.col("t")
+    shares = known.withColumn("chars", F.length("t")).filter(F.col("chars") >= MIN_CHARS_FOR_CLASSES).select(
+        "ref_lang", _shares(_class_counts(t, ascii_count(t, SPACE), F.regexp_count(t, F.lit(SYMBOLS))), F.col("chars")).alias("c"))
     classes = shares.groupBy("ref_lang").agg(
         F.array(*[F.percentile_approx(F.col("c")[k], 0.5, 1000) for k in range(len(CLASSES) + 3)])
         .alias("ref_classes"))
@@ -154,22 +150,36 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     or its language has no reference. Equal rows get equal verdicts.
     """
     references = language_references(docs, text, lang)
-    rows = pack(docs).withColumn("t", F.coalesce(F.col(f"row.`{text}`"), F.lit("")))
-    joined = with_counts(rows).join(
+    rows = pack(docs).withColumn("t", F.coalesce(F.col(f"row.`{text}`"), F.lit(""))).join(
         F.broadcast(references), F.col(f"row.`{lang}`") == F.col("ref_lang"), "left")
-    class_distance = F.when(
-        F.length("t") >= MIN_CHARS_FOR_CLASSES,
-        _distance(_shares(_class_counts(F.col("t"), F.col("n_symbols"), F.col("word_chars")), F.length("t")),
-                  F.col("ref_classes")))
-    common_distance = F.when(
-        F.col("n_words") >= MIN_WORDS_FOR_COMMON,
-        _distance(_shares(_common_counts(F.col("w"), F.col("common")), F.col("n_words")), F.col("ref_commons")))
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = joined.select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), class_distance.alias("class_distance"),
-        common_distance.alias("common_distance"))
+
+    def counts(t: Column, w: Column) -> Column:
+        return let(
+            F.struct((F.octet_length(t) - F.octet_length(F.array_join(w, ""))).alias("n_spaces"),
+                     F.regexp_count(t, F.lit(SYMBOLS)).alias("n_symbols")),
+            lambda c: F.struct(
+                F.size(w).alias("n_words"), c["n_spaces"].alias("n_spaces"), c["n_symbols"].alias("n_symbols"),
+                repeated_lines(t).alias("n_dup_lines"), repeated_words(w).alias("n_repeat_words"),
+                _class_counts(t, c["n_spaces"], c["n_symbols"]).alias("classes"),
+                F.when(F.size(w) >= MIN_WORDS_FOR_COMMON, _common_counts(w, F.col("common"))).alias("commons")))
+
+    # One expression per text: its long arrays of words and hashes never enter a row.
+    counted = rows.select(
+        "row", "ref_classes", "ref_commons", F.length("t").alias("chars"),
+        let(F.col("t"), lambda t: let(words(t), lambda w: counts(t, w))).alias("n"))
+    n_words = F.col("n.n_words")
+    failed = (n_words < MIN_WORDS) | (100 * F.col("n.n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
+    judged = counted.select(
+        "row",
+        n_words.cast("bigint").alias("n_words"),
+        (F.col("chars") - F.col("n.n_spaces")).cast("bigint").alias("word_chars"),
+        F.col("n.n_symbols").cast("bigint").alias("n_symbols"),
+        F.col("n.n_dup_lines").cast("bigint").alias("n_dup_lines"),
+        F.col("n.n_repeat_words").cast("bigint").alias("n_repeat_words"),
+        failed.alias("base_failed"),
+        F.when(F.col("chars") >= MIN_CHARS_FOR_CLASSES,
+               _distance(_shares(F.col("n.classes"), F.col("chars")), F.col("ref_classes"))).alias("class_distance"),
+        _distance(_shares(F.col("n.commons"), n_words), F.col("ref_commons")).alias("common_distance"))
     near = (F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE, F.lit(True))
             & F.coalesce(F.col("common_distance") <= MAX_COMMON_DISTANCE, F.lit(True)))
     return judged.withColumn("kept", ~F.col("base_failed") & near)

@@ -16,9 +16,9 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
 
 
-def removed(text: Column, characters: str) -> Column:
-    """How many code points of ``text`` match the character class ``characters``."""
-    return F.length(text) - F.length(F.regexp_replace(text, characters + "+", ""))
+def ascii_count(text: Column, characters: str) -> Column:
+    """How many characters of ``text`` match a class of ASCII characters; needs no decoding."""
+    return F.octet_length(text) - F.octet_length(F.regexp_replace(text, characters + "+", ""))
 
 
 def pack(df: DataFrame, name: str = "row") -> DataFrame:
@@ -27,5 +27,9 @@ def pack(df: DataFrame, name: str = "row") -> DataFrame:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is evaluated once, even if ``body`` uses it in a lambda function."""
+    """``body`` of a value that is evaluated once, even if ``body`` uses it in a lambda function.
+
+    Spark calls the functions in ``body`` instead of generating their loops into
+    one large method, which the JVM would not compile.
+    """
     return F.element_at(F.transform(F.array(value), body), 1)
