@@ -54,22 +54,22 @@ def _origin(layer: Layer, start: int, end: int) -> tuple[int, int]:
 
 
 def _escaped(layer: Layer, run: re.Pattern, mark: str, decode) -> Iterator[Layer]:
-    """Words of the layer with their escapes replaced."""
+    """Lines of the layer with their escapes replaced."""
     if mark not in layer[0]:
         return
-    for word in re.finditer(r"\S+", layer[0]):
-        if mark not in word[0] or not run.search(word[0]):
+    for line in re.finditer(r"[^\n]+", layer[0]):
+        if mark not in line[0] or not run.search(line[0]):
             continue
         out, places, at = [], [], 0
-        for m in run.finditer(word[0]):
-            plain = word[0][at:m.start()]
+        for m in run.finditer(line[0]):
+            plain = line[0][at:m.start()]
             new = decode(m[0])
             out += [plain, new]
-            places += [_origin(layer, word.start() + k, word.start() + k + 1) for k in range(at, m.start())]
-            places += [_origin(layer, word.start() + m.start(), word.start() + m.end())] * len(new)
+            places += [_origin(layer, line.start() + k, line.start() + k + 1) for k in range(at, m.start())]
+            places += [_origin(layer, line.start() + m.start(), line.start() + m.end())] * len(new)
             at = m.end()
-        out.append(word[0][at:])
-        places += [_origin(layer, word.start() + k, word.start() + k + 1) for k in range(at, len(word[0]))]
+        out.append(line[0][at:])
+        places += [_origin(layer, line.start() + k, line.start() + k + 1) for k in range(at, len(line[0]))]
         yield "".join(out), places
 
 
