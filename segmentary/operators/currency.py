@@ -46,7 +46,7 @@ def latest_rates(fx: DataFrame, target: str = TARGET) -> DataFrame:
         "latest_date",
         "per_base",
         "target_per_base",
-        (F.col("target_per_base") / F.col("per_base")).alias("hkd_per_unit"),
+        F.try_divide(F.col("target_per_base"), F.col("per_base")).alias("hkd_per_unit"),
     )
 
 
@@ -62,7 +62,7 @@ def convert_latest(df: DataFrame, fx: DataFrame, value: str, currency: str, out:
         F.col("target_per_base").alias("_fx_target"),
     )
     joined = df.join(broadcast_if_small(rates), F.col(currency) == F.col("_fx_code"), "left")
-    return joined.withColumn(out, F.col(value) / F.col("_fx_rate") * F.col("_fx_target")).drop(
+    return joined.withColumn(out, F.try_divide(F.col(value), F.col("_fx_rate")) * F.col("_fx_target")).drop(
         "_fx_code", "_fx_rate", "_fx_target"
     )
 
@@ -128,7 +128,7 @@ def convert_dated(df: DataFrame, fx: DataFrame, value: str, currency: str, day:
     )
     cond = (F.col(currency) == F.col("_fx_code")) & (F.col(day) == F.col("_fx_day"))
     joined = df.join(broadcast_if_small(rates), cond, "left")
-    return joined.withColumn(out, F.col(value) / F.col("_fx_rate") * F.col("_fx_target")).drop(
+    return joined.withColumn(out, F.try_divide(F.col(value), F.col("_fx_rate")) * F.col("_fx_target")).drop(
         "_fx_code", "_fx_day", "_fx_rate", "_fx_target"
     )
 

@@ -1,11 +1,11 @@
 """Keyed merges into stored tables, with atomic switch-over and a ledger.
 
-A stored table is a folder of immutable parquet versions plus a small
-``CURRENT`` file naming the live one. A merge writes a complete new
-version and only then replaces ``CURRENT`` (write to a temporary name,
-then an atomic rename), so a reader sees either the old or the new table,
-never a half-merged one. Applied batch ids go to a ledger inside the same
-version, which makes re-applying a batch a no-op.
+A stored table is a folder of immutable, numbered Parquet versions. A merge writes
+the data of a complete new version and then its ledger of applied batch ids.
+Spark marks a finished write, and the highest version whose ledger is marked is
+the live one, so a reader sees either the old or the new table, never a
+half-merged one. All files go through Hadoop's file systems, so a table may
+lie on any store that Spark reads.
 
 The merges themselves are joins and unions on the key; nothing is
 collected but the list of batch ids.
@@ -13,14 +13,11 @@ collected but the list of batch ids.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.runtime import local_path
-
 
 class VersionedTable:
     """A stored table at ``path`` with atomic version switches."""
@@ -29,17 +26,12 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        os.makedirs(local_path(self.path), exist_ok=True)
-
-    def _pointer(self) -> str:
-        return os.path.join(local_path(self.path), "CURRENT")
 
     def current_version(self) -> str | None:
-        try:
-            with open(self._pointer(), encoding="utf-8") as fh:
-                return fh.read().strip() or None
-        except FileNotFoundError:
-            return None
+        """Folder name of the live version, None before the first commit."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v-*/ledger/_SUCCESS")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return max((f.getPath().getParent().getParent().getName() for f in files or []), default=None)
 
     def read(self) -> DataFrame:
         version = self.current_version()
@@ -55,16 +47,14 @@ class VersionedTable:
         return {r["batch"] for r in rows}
 
     def commit(self, data: DataFrame, batches: set[str]) -> None:
-        """Write ``data`` and the ledger as a new version, then switch to it."""
-        version = f"v-{uuid.uuid4().hex}"
+        """Write ``data`` and, last, the ledger as the next version."""
+        last = self.current_version()
+        number = int(last.split("-")[1]) + 1 if last else 1
+        version = f"v-{number:08d}-{uuid.uuid4().hex}"
         data.write.mode("errorifexists").parquet(f"{self.path}/{version}/data")
         self.spark.createDataFrame(sorted((b,) for b in batches), "batch string").coalesce(1).write.mode(
             "errorifexists"
         ).parquet(f"{self.path}/{version}/ledger")
-        tmp = self._pointer() + f".{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(version)
-        os.replace(tmp, self._pointer())
 
 
 def merge_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,32 +25,24 @@ STATE_SCHEMA = "psid string, feature string, sum_hkd double, n bigint"
 
 # Transaction feed ---------------------------------------------------------------
 
-def upsert_transactions(store: upsert.VersionedTable, batches: DataFrame, batch_col: str) -> None:
-    """Merge every not yet applied batch of ``batches`` (rows tagged by ``batch_col``)."""
-    done = store.applied()
-    ids = [r[0] for r in batches.select(batch_col).distinct().collect()]
-    todo = sorted(str(i) for i in ids if str(i) not in done)
-    if not todo:
-        return
-    fresh = batches.filter(F.col(batch_col).cast("string").isin(todo)).drop(batch_col)
-    store.commit(upsert.insert_new(store.read(), fresh, ["transaction_id"]), done | set(todo))
+def upsert_transactions(store: upsert.VersionedTable, batch: DataFrame) -> None:
+    """Merge a batch of the feed by transaction_id.
 
+    Stored ids absorb their copies, so a batch may come again or in pieces: no
+    row is skipped for its day.
+    """
+    store.commit(upsert.insert_new(store.read(), batch, ["transaction_id"]), set())
 
-def transactions_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the feed by calendar day of ``loaded_at`` into a table keyed by transaction_id.
 
-    The days of each month are merged in one commit, in day order; applying
-    the same days again changes nothing because the ledger records them.
-    """
+def transactions_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the feed month by month of ``loaded_at`` into a table keyed by transaction_id."""
     store = upsert.VersionedTable(spark, store_dir or run_dir(spark, "transactions"), TX_SCHEMA)
-    feed = RawTables(spark, source_dir).transactions.withColumn(
-        "_day", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd")
-    )
-    months = sorted(r[0] for r in feed.select(F.substring("_day", 1, 7)).distinct().collect())
-    for month in months:
-        upsert_transactions(store, feed.filter(F.substring("_day", 1, 7) == month), "_day")
-    # A second pass over the whole feed is absorbed by the ledger.
-    upsert_transactions(store, feed, "_day")
+    feed = RawTables(spark, source_dir).transactions
+    month = F.date_format("loaded_at", "yyyy-MM")
+    for name in sorted(r[0] for r in feed.select(month).distinct().collect()):
+        upsert_transactions(store, feed.filter(month == name))
+    # The whole feed once more changes nothing.
+    upsert_transactions(store, feed)
     return store.read()
 
 
@@ -66,8 +60,8 @@ def upsert_rates(store: upsert.VersionedTable, batch: DataFrame, batch_id: str,
     bad = batch.filter(~valid_quotes(batch) | F.col("per_base").isNull())
     store.commit(upsert.merge_by_key(store.read(), good, ["currency", "rate_date"]),
                  store.applied() | {batch_id})
-    if batch_id not in rejects.applied():
-        rejects.commit(rejects.read().unionByName(bad), rejects.applied() | {batch_id})
+    # A rejected quote that comes again is the same quote.
+    rejects.commit(rejects.read().unionByName(bad).distinct(), rejects.applied() | {batch_id})
 
 
 def fx_rates_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -123,18 +117,22 @@ class FeatureState:
 
     def apply(self, rows: DataFrame, accounts: DataFrame, budgets: DataFrame, fx: DataFrame,
               batch_id: str) -> None:
-        """Add transaction ``rows`` (raw) unless ``batch_id`` was applied already."""
-        if batch_id in self.sums.applied():
+        """Add transaction ``rows`` (raw) unless ``batch_id`` was applied already.
+
+        Sums and features have a ledger each, so a batch that stopped between the
+        two commits only does what is missing.
+        """
+        if batch_id in self.table.applied():
             return
         usable = features.usable_transactions(rows, fx)
         delta = usable.groupBy("psid", "feature").agg(
             F.sum("amount_hkd").alias("sum_hkd"), F.count(F.lit(1)).alias("n")
         )
-        old = self.sums.read()
-        summed = old.unionByName(delta).groupBy("psid", "feature").agg(
-            F.sum("sum_hkd").alias("sum_hkd"), F.sum("n").alias("n")
-        )
-        self.sums.commit(summed, self.sums.applied() | {batch_id})
+        if batch_id not in self.sums.applied():
+            summed = self.sums.read().unionByName(delta).groupBy("psid", "feature").agg(
+                F.sum("sum_hkd").alias("sum_hkd"), F.sum("n").alias("n")
+            )
+            self.sums.commit(summed, self.sums.applied() | {batch_id})
         changed = delta.select("psid").distinct()
         state = self.sums.read()
         per_cat = state.join(changed, "psid", "left_semi").select(
@@ -166,21 +164,33 @@ class FeatureState:
         )
 
 
-def incremental_features(spark: SparkSession, source_dir: str, cutoff, state_dir: str) -> DataFrame:
-    """Bring the feature state up to date with rows loaded after ``cutoff``."""
+def _load_until_now(spark: SparkSession, source_dir: str, state: FeatureState, rows: DataFrame) -> None:
+    """Apply ``rows`` and record the latest load time among them as the processed cutoff."""
     raw = RawTables(spark, source_dir)
+    last = rows.agg(F.max("loaded_at")).first()[0]
+    if last is not None:
+        state.apply(rows.filter(F.col("loaded_at") <= F.lit(last)), raw.accounts, raw.budgets, raw.fx_rates,
+                    f"upto-{last.isoformat(timespec='microseconds')}")
+
+
+def incremental_features(spark: SparkSession, source_dir: str, cutoff, state_dir: str) -> DataFrame:
+    """Bring the feature state up to date with rows loaded after ``cutoff``.
+
+    Rows up to the cutoff that the state has recorded are in it already, so a
+    later call with the same ``cutoff`` adds just what has arrived since.
+    """
     state = FeatureState(spark, state_dir)
-    new_rows = raw.transactions.filter(F.col("loaded_at") > F.lit(cutoff))
-    state.apply(new_rows, raw.accounts, raw.budgets, raw.fx_rates, f"after-{cutoff}")
+    done = [datetime.fromisoformat(b.removeprefix("upto-")) for b in state.table.applied() if b.startswith("upto-")]
+    rows = RawTables(spark, source_dir).transactions.filter(F.col("loaded_at") > F.lit(max([cutoff, *done])))
+    _load_until_now(spark, source_dir, state, rows)
     return state.features()
 
 
 def initial_features(spark: SparkSession, source_dir: str, cutoff, state_dir: str) -> FeatureState:
     """Build the feature state from rows loaded at or before ``cutoff``."""
-    raw = RawTables(spark, source_dir)
     state = FeatureState(spark, state_dir)
-    rows = raw.transactions.filter(F.col("loaded_at") <= F.lit(cutoff))
-    state.apply(rows, raw.accounts, raw.budgets, raw.fx_rates, f"upto-{cutoff}")
+    rows = RawTables(spark, source_dir).transactions.filter(F.col("loaded_at") <= F.lit(cutoff))
+    _load_until_now(spark, source_dir, state, rows)
     return state
 
 

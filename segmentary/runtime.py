@@ -77,8 +77,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Hint a broadcast only after counting that ``df`` is within ``max_rows``."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    return path[len("file:"):] if path.startswith("file:") else path

@@ -30,6 +30,8 @@ def write_feature_table(table: FeatureTable, path: str) -> None:
         .select(*cols)
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -84,5 +86,7 @@ def write_profile(profile_long: DataFrame, features: list[str], path: str,
         .sortWithinPartitions("label")
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -18,14 +18,19 @@ from segmentary.runtime import run_dir
 from segmentary.sources.tables import BANK_TRANSACTIONS, RawTables, clean_doubles
 
 ON_TIME_DAYS = 3
+KEYS = "batch int, day date"
+TOTALS = "feature string, total_hkd double, n bigint, day date"
 
 
 def transaction_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """The transaction table read as a stream (new files in the folder are new rows)."""
-    reader = spark.readStream.schema(BANK_TRANSACTIONS).option("pathGlobFilter", "bank_transactions*.parquet")
+    """The transaction table read as a stream: new files are new rows.
+
+    The table may be one file, several files or folders of part files.
+    """
+    reader = spark.readStream.schema(BANK_TRANSACTIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return clean_doubles(reader.parquet(source_dir))
+    return clean_doubles(reader.parquet(f"{source_dir.rstrip('/')}/bank_transactions*.parquet"))
 
 
 def _run(query) -> None:
@@ -72,36 +77,39 @@ def streaming_quarantine(spark: SparkSession, source_dir: str, out_dir: str | No
     return spark.read.parquet(f"{base}/quarantine")
 
 
-def daily_totals_feed(stream: DataFrame, fx: DataFrame, out: str, late: str, checkpoint: str,
-                      on_time_days: int = ON_TIME_DAYS) -> None:
-    """Daily HKD totals per category of on-time rows; later rows go to ``late``.
+def daily_totals_feed(stream: DataFrame, fx: DataFrame, base: str, on_time_days: int = ON_TIME_DAYS) -> None:
+    """Keep daily HKD totals per category of on-time rows; later rows go to a side table.
 
-    Copies of a row arrive together and share ``loaded_at``, so duplicates
-    are dropped within a short watermark on the load time. The totals'
-    state is one row per day and category.
+    Each micro-batch writes its new rows into folders of its own, by day, and
+    then recomputes the totals of the days that it touches. No row is dropped for the
+    order in which files arrive, copies count once however far apart they
+    come, and a batch replayed after a stop replaces what it wrote before.
     """
+    spark = stream.sparkSession
     deadline = F.col("made_on").cast("timestamp_ntz") + F.expr(f"INTERVAL {on_time_days} DAYS")
-    # The watermark needs a zoned timestamp; only its ordering matters here.
-    once = (
-        stream.withColumn("_load_ts", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_load_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-        .drop("_load_ts")
-    )
-    on_time = once.filter(F.col("loaded_at") < deadline)
-    usable = features.usable_transactions(on_time, fx, dated=True)
-    totals = usable.groupBy(F.col("made_on").alias("day"), "feature").agg(
-        F.sum("amount_hkd").alias("total_hkd"), F.count(F.lit(1)).alias("n")
-    )
-
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(write_totals)
-         .option("checkpointLocation", f"{checkpoint}/totals").trigger(availableNow=True).start())
-    late_rows = once.filter(F.col("loaded_at") >= deadline)
-    _run(late_rows.writeStream.format("parquet").option("path", late)
-         .option("checkpointLocation", f"{checkpoint}/late").trigger(availableNow=True).start())
+
+    def new_rows(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+        """Write the rows whose transaction_id no earlier batch has; return all rows stored."""
+        once = rows.dropDuplicates(["transaction_id"]).withColumn("day", F.col("made_on"))
+        if batch_id:
+            earlier = spark.read.schema(f"transaction_id bigint, {KEYS}").parquet(folder).filter(F.col("batch") < batch_id)
+            once = once.join(earlier.select("transaction_id", "day"), ["transaction_id", "day"], "left_anti")
+        once.write.partitionBy("day").mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        return spark.read.schema(f"{rows.schema.toDDL()}, {KEYS}").parquet(folder)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new_rows(batch.filter(F.col("loaded_at") >= deadline), f"{base}/late", batch_id)
+        stored = new_rows(batch.filter(F.col("loaded_at") < deadline), f"{base}/on-time", batch_id)
+        days = stored.filter(F.col("batch") == batch_id).select("day").distinct()
+        touched = stored.join(F.broadcast(days), "day", "left_semi").drop("day", "batch")
+        totals = features.usable_transactions(touched, fx, dated=True).groupBy(
+            F.col("made_on").alias("day"), "feature"
+        ).agg(F.sum("amount_hkd").alias("total_hkd"), F.count(F.lit(1)).alias("n"))
+        totals.write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
+            f"{base}/totals")
+
+    _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{base}/checkpoint")
+         .trigger(availableNow=True).start())
 
 
 def daily_category_totals_late_cutoff(spark: SparkSession, source_dir: str,
@@ -109,9 +117,8 @@ def daily_category_totals_late_cutoff(spark: SparkSession, source_dir: str,
     """Daily totals of rows at most three days late; returns the totals table."""
     base = out_dir or run_dir(spark, "stream-daily")
     fx = RawTables(spark, source_dir).fx_rates
-    daily_totals_feed(transaction_stream(spark, source_dir), fx, f"{base}/totals", f"{base}/late",
-                      f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/totals")
+    daily_totals_feed(transaction_stream(spark, source_dir), fx, base)
+    return spark.read.schema(TOTALS).parquet(f"{base}/totals").select("day", "feature", "total_hkd", "n")
 
 
 def customer_features_feed(stream: DataFrame, raw: RawTables, state_dir: str, checkpoint: str) -> None:

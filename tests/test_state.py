@@ -85,3 +85,60 @@ def test_incremental_equals_full_build(spark, small_dir):
     again = state_jobs.incremental_features(spark, small_dir, cutoff, base)
     compare_with_sql(again, CUSTOMER_FEATURES_SQL, small_dir)
     assert duck(small_dir) is not None
+
+
+def _deliver(source: str, pieces, frames) -> str:
+    """A table folder whose transactions come as one file per frame."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    os.symlink(f"{source}/fx_rates.parquet", f"{folder}/fx_rates.parquet")
+    for name, frame in zip(pieces, frames):
+        frame.coalesce(1).write.parquet(f"{folder}/bank_transactions_{name}.parquet")
+    return folder
+
+
+def test_daily_totals_do_not_depend_on_the_order_of_files(spark, odd_dir):
+    tx = spark.read.parquet(f"{odd_dir}/bank_transactions.parquet")
+    late_half = F.pmod(F.xxhash64("transaction_id"), F.lit(2)) == 0
+    folder = _deliver(odd_dir, "abc", [tx.orderBy(F.desc("loaded_at")).filter(late_half), tx.filter(~late_half),
+                                       tx.filter(late_half).limit(50)])
+    base = tempfile.mkdtemp(prefix="daily-")
+    feeds.daily_totals_feed(feeds.transaction_stream(spark, folder, max_files=1), RawTables(spark, odd_dir).fx_rates, base)
+    got = spark.read.schema(feeds.TOTALS).parquet(f"{base}/totals").select("day", "feature", "total_hkd", "n")
+    compare_with_sql(got, quality.DAILY_CATEGORY_TOTALS_ON_TIME_SQL, odd_dir)
+
+
+def test_a_day_may_be_delivered_in_pieces(spark, small_dir):
+    store = upsert.VersionedTable(spark, tempfile.mkdtemp(prefix="tx-"), state_jobs.TX_SCHEMA)
+    day = RawTables(spark, small_dir).transactions.dropDuplicates(["transaction_id"]).limit(40).cache()
+    half = F.col("transaction_id") % 2 == 0
+    for piece in (day.filter(half), day.filter(~half), day.filter(half)):
+        state_jobs.upsert_transactions(store, piece)
+    assert store.read().count() == day.count() == store.read().select("transaction_id").distinct().count()
+
+
+def test_a_batch_stopped_between_its_commits_is_finished(spark, small_dir, monkeypatch):
+    raw, path = RawTables(spark, small_dir), tempfile.mkdtemp(prefix="stop-")
+    state, tables = state_jobs.FeatureState(spark, path), (raw.accounts, raw.budgets, raw.fx_rates)
+    rows = raw.transactions.limit(300).cache()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(state_jobs, "feature_table_upsert", stop)
+        with pytest.raises(RuntimeError):
+            state.apply(rows, *tables, "b")
+    state.apply(rows, *tables, "b")
+    fresh = state_jobs.FeatureState(spark, tempfile.mkdtemp(prefix="fresh-"))
+    fresh.apply(rows, *tables, "b")
+    key = lambda r: (r["psid"], r["feature"])
+    assert sorted(state.table.read().collect(), key=key) == sorted(fresh.table.read().collect(), key=key) != []
+
+
+def test_a_rejected_quote_is_stored_once(spark):
+    base = tempfile.mkdtemp(prefix="fx-")
+    store, rejects = (upsert.VersionedTable(spark, f"{base}/{n}", state_jobs.FX_SCHEMA) for n in ("ok", "bad"))
+    quotes = spark.createDataFrame([("HKD", None, 8.5), ("USD", None, 0.0)], "currency string, rate_date date, per_base double")
+    for batch in ("first", "again"):
+        state_jobs.upsert_rates(store, quotes, batch, rejects)
+    assert rejects.read().count() == 2 and store.read().count() == 0
