@@ -29,7 +29,7 @@ from segmentary.functions.columns import TOTAL_FEATURES, feature_category, not_f
 from segmentary.operators import currency
 from segmentary.operators.currency import _FILLED_CTE, _LATEST_CTE
 from segmentary.operators.ordering import natural_order
-from segmentary.runtime import cut_lineage
+from segmentary.runtime import cut_lineage, exact_names
 
 
 def quoted(name: str) -> str:
@@ -100,6 +100,31 @@ def savings_totals(budgets: DataFrame, fx: DataFrame) -> DataFrame:
     return distinct_total(conv, "saved_hkd", "saved_amount_sum")
 
 
+CUSTOMER_TOTALS_ALL_VALUES_SQL = """
+WITH q AS (SELECT currency, max(rate_date) AS d FROM fx_rates GROUP BY currency),
+r AS (SELECT f.currency, f.per_base, h.per_base AS hkd FROM q JOIN fx_rates f ON f.currency = q.currency AND f.rate_date = q.d
+      LEFT JOIN fx_rates h ON h.currency = 'HKD' AND h.rate_date = q.d),
+v AS (SELECT psid, CASE WHEN isnan(balance) THEN NULL ELSE balance END / per_base * hkd AS b, NULL AS s
+      FROM accounts LEFT JOIN r ON currency_code = r.currency
+      UNION ALL
+      SELECT psid, NULL, CASE WHEN isnan(saved_amount) THEN NULL ELSE saved_amount END / per_base * hkd
+      FROM budgets LEFT JOIN r ON budgets.currency = r.currency WHERE status IS DISTINCT FROM 'Failed')
+SELECT psid, sum(b) AS bal_sum, sum(s) AS saved_amount_sum FROM v GROUP BY psid"""
+
+
+def totals_of_all_values(accounts: DataFrame, budgets: DataFrame, fx: DataFrame) -> DataFrame:
+    """psid, bal_sum, saved_amount_sum: every converted amount counts, equal ones too.
+
+    Amounts without a value are skipped; a total of none is NULL.
+    """
+    balances = currency.converted_accounts(accounts, fx).select(
+        "psid", F.col("balance_hkd").alias("bal"), F.lit(None).cast("double").alias("saved"))
+    savings = currency.converted_budgets(budgets, fx).filter(not_failed("status")).select(
+        "psid", F.lit(None).cast("double").alias("bal"), F.col("saved_hkd").alias("saved"))
+    return balances.unionByName(savings).groupBy("psid").agg(
+        F.sum("bal").alias("bal_sum"), F.sum("saved").alias("saved_amount_sum"))
+
+
 def vocabulary_of(per_category: DataFrame) -> list[str]:
     """Sorted distinct feature categories (code-point order) of a reduced table."""
     values = [r["feature"] for r in per_category.select("feature").distinct().collect()]
@@ -134,6 +159,7 @@ class FeatureTable:
             return list(self.columns)
         return list(self.vocabulary) + [f for f in TOTAL_FEATURES if f not in self.vocabulary]
 
+    @exact_names
     def long(self) -> DataFrame:
         """psid, feature, value, position: one row per customer and feature."""
         cols = [F.col(quoted(f)) for f in self.features]
@@ -141,6 +167,7 @@ class FeatureTable:
             "psid", "feature", "value", "position"
         )
 
+    @exact_names
     def matrix(self) -> DataFrame:
         """psid, position and ``x``: the features as an array in ``features`` order."""
         return self.wide.select(
@@ -148,6 +175,7 @@ class FeatureTable:
         )
 
 
+@exact_names
 def assemble_features(per_category: DataFrame, value: str, balances: DataFrame,
                       savings: DataFrame) -> FeatureTable:
     """Pivot per-category values, attach the totals, fill zeros and order customers."""

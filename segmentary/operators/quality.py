@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from segmentary.operators.currency import _FILLED_CTE
 from segmentary.operators.features import _DATED_USABLE_CTE, quoted
 from segmentary.operators.ordering import rank_in_order
+from segmentary.runtime import exact_names
 
 # Per raw table: its id column, amount column, currency column and whether
 # the category check applies.
@@ -135,6 +136,7 @@ def late_transactions(tx: DataFrame, late_hours: float = 72.0) -> DataFrame:
     )
 
 
+@exact_names
 def validate_wide(wide: DataFrame, features: list[str]) -> DataFrame:
     """(check, psid, feature, value_text) for every problem of a wide feature table."""
     dup = wide.filter(F.col("psid").isNotNull()).groupBy("psid").agg(
@@ -231,6 +233,7 @@ def box_outliers(long: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+@exact_names
 def approx_quantiles(wide: DataFrame, features: list[str], accuracy: int = 20000) -> DataFrame:
     """feature, q1, median, q3 by a mergeable quantile sketch (rank error <= n / accuracy)."""
     aggs = [

@@ -48,6 +48,17 @@ def standardize(points: DataFrame, stats: DataFrame) -> DataFrame:
     return joined.withColumn("z", z).drop("mean", "scale")
 
 
+def restore(scores: DataFrame, stats: DataFrame) -> DataFrame:
+    """Undo the scaling: (psid, feature, value) from (psid, feature, z) and (feature, mean, scale).
+
+    Values are rounded to 6 decimals, which takes the rounding error of the way
+    there and back out of zeros.
+    """
+    value = F.round(F.col("z") * F.col("scale") + F.col("mean"), 6) + F.lit(0.0)
+    return scores.join(F.broadcast(stats.select("feature", "mean", "scale")), "feature").select(
+        "psid", "feature", value.alias("value"))
+
+
 def covariance_entries(scaled: DataFrame, d: int) -> dict:
     """Sample covariance (divisor n - 1) of ``z`` per group, as d x d arrays."""
     aggs = [F.count(F.lit(1)).alias("n")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segmentary.operators import currency, features
 from segmentary.operators.ordering import natural_order
-from segmentary.runtime import run_dir
+from segmentary.runtime import exact_names, run_dir
 from segmentary.sources import feature_io
 from segmentary.sources.tables import RawTables
 
@@ -137,6 +137,13 @@ def customer_features_dated(spark: SparkSession, source_dir: str,
     return table.long()
 
 
+def customer_totals_all_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers' HKD totals over every account and every counted budget."""
+    raw = RawTables(spark, source_dir)
+    return features.totals_of_all_values(raw.accounts, raw.budgets, raw.fx_rates)
+
+
+@exact_names
 def feature_table_wide(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The wide feature table, psid first, as written to file."""
     table = build_feature_table(spark, source_dir)

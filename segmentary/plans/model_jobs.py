@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.operators import density, reports
+from segmentary.operators import density, reports, scaling
 from segmentary.operators import silhouette as sil
 from segmentary.operators.features import FeatureTable
 from segmentary.plans import segmentation as seg
@@ -100,6 +100,11 @@ def standardized_features(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select("psid", F.col("e.feature").alias("feature"), F.col("e.z").alias("z"))
 
 
+def restored_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature values in original units, from the z-scores and the scaling alone."""
+    return scaling.restore(standardized_features(spark, source_dir), feature_scaling_stats(spark, source_dir))
+
+
 def pca_basis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loadings, eigenvalues and explained ratios of the three leading components."""
     table = features_of(spark, source_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.operators import currency, features, reports
+from segmentary.operators import currency, features, quality, reports
 from segmentary.plans import model_jobs
 from segmentary.plans import segmentation as seg
 from segmentary.plans.feature_jobs import write_feature_outputs
@@ -54,6 +54,13 @@ def segment_transform(spark: SparkSession, source_dir: str, out_dir: str | None
     return holders.join(stored, "psid", "left").select("psid", "label")
 
 
+def stop_on_problems(table: features.FeatureTable) -> None:
+    """Raise if the feature table has a repeated or missing key or a value that isn't finite."""
+    problems = quality.validate_wide(table.wide, table.features).limit(5).collect()
+    if problems:
+        raise ValueError(f"the feature table is not valid: {[tuple(p) for p in problems]}")
+
+
 def report(spark: SparkSession, table: features.FeatureTable, out: str, search: seg.SearchResult,
            space: str = "augmented") -> DataFrame:
     """From a feature table: write search scores, best parameters, assignments,
@@ -77,6 +84,7 @@ def end_to_end_segmentation(spark: SparkSession, source_dir: str, out_dir: str |
     """Raw files to worded profile, writing every intermediate result."""
     out = out_dir or run_dir(spark, "segmentation")
     table = model_jobs.features_of(spark, source_dir)
+    stop_on_problems(table)
     write_feature_outputs(spark, table, out)
     return report(spark, table, out, model_jobs.search_of(spark, source_dir))
 
@@ -86,4 +94,5 @@ def tune_fit_report(spark: SparkSession, source_dir: str, out_dir: str | None =
     out = out_dir or run_dir(spark, "tune-fit")
     write_feature_outputs(spark, model_jobs.features_of(spark, source_dir), out)
     table = read_written_features(spark, out)
+    stop_on_problems(table)
     return report(spark, table, out, seg.grid_search(spark, table))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentary.operators import features, quality
 from segmentary.plans.feature_jobs import build_feature_table, write_feature_outputs
-from segmentary.runtime import run_dir
+from segmentary.runtime import exact_names, run_dir
 from segmentary.sources import feature_io
 from segmentary.sources.tables import RawTables, read_table
 
@@ -69,6 +69,7 @@ def late_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_transactions(RawTables(spark, source_dir).transactions)
 
 
+@exact_names
 def feature_table_validation(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Problems of the written wide feature table; none when it is valid."""
     table = build_feature_table(spark, source_dir)

@@ -11,7 +11,7 @@ from segmentary.operators import features, upsert
 from segmentary.operators.ordering import natural_order
 from segmentary.plans import model_jobs
 from segmentary.plans import segmentation as seg
-from segmentary.runtime import run_dir
+from segmentary.runtime import exact_names, run_dir
 from segmentary.sources.tables import BANK_TRANSACTIONS, FX_RATES, RawTables
 
 TX_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BANK_TRANSACTIONS.fields)
@@ -115,6 +115,7 @@ class FeatureState:
         self.sums = upsert.VersionedTable(spark, f"{path}/sums", STATE_SCHEMA)
         self.table = upsert.VersionedTable(spark, f"{path}/features", FEATURES_SCHEMA)
 
+    @exact_names
     def apply(self, rows: DataFrame, accounts: DataFrame, budgets: DataFrame, fx: DataFrame,
               batch_id: str) -> None:
         """Add transaction ``rows`` (raw) unless ``batch_id`` was applied already.

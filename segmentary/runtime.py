@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,3 +79,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Hint a broadcast only after counting that ``df`` is within ``max_rows``."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def exact_names(job: Callable) -> Callable:
+    """Let ``job`` tell columns apart that differ only in case, as feature categories may.
+
+    The session is that of the first argument: a session, a DataFrame, or an
+    object that holds one of them as ``spark`` or ``wide``.
+    """
+    @wraps(job)
+    def run(first, *args, **kwargs):
+        frame = getattr(first, "wide", first)
+        spark = getattr(frame, "sparkSession", None) or getattr(frame, "spark", None) or frame
+        before = spark.conf.get("spark.sql.caseSensitive")
+        spark.conf.set("spark.sql.caseSensitive", "true")
+        try:
+            return job(first, *args, **kwargs)
+        finally:
+            spark.conf.set("spark.sql.caseSensitive", before)
+
+    return run

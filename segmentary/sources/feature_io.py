@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from segmentary.functions.columns import TOTAL_FEATURES
 from segmentary.operators.features import FeatureTable, quoted
-from segmentary.runtime import cut_lineage
+from segmentary.runtime import cut_lineage, exact_names
 
 
+@exact_names
 def write_feature_table(table: FeatureTable, path: str) -> None:
     """Write the wide table: psid first, one column per feature, in position order."""
     cols = ["psid", *[quoted(f) for f in table.features]]
@@ -52,6 +53,7 @@ def read_vocabulary(spark: SparkSession, path: str) -> list[str]:
     return [r["feature"] for r in rows]
 
 
+@exact_names
 def read_feature_table(spark: SparkSession, path: str, vocabulary: list[str] | None = None,
                        order_col: str = "position") -> FeatureTable:
     """Read a wide feature table: ``psid`` is the key, every other column a double.
@@ -76,6 +78,7 @@ def read_feature_table(spark: SparkSession, path: str, vocabulary: list[str] | N
     return FeatureTable(cut_lineage(wide), [c for c in vocabulary if c in names], names)
 
 
+@exact_names
 def write_profile(profile_long: DataFrame, features: list[str], path: str,
                   value: str = "value") -> None:
     """Write a per-label profile as CSV: label, then one column per feature."""
