@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from segmentary.functions.columns import (
     band_index,
     band_word,
-    euclidean,
     round_half_even,
     signed_for_banding,
 )
@@ -21,15 +20,20 @@ from segmentary.functions.columns import (
 PCS = ("PC1", "PC2", "PC3")
 
 
+def components(df: DataFrame) -> list[str]:
+    """The principal component columns that ``df`` has."""
+    return [c for c in PCS if c in df.columns]
+
+
 def segment_sizes(assignments: DataFrame) -> DataFrame:
     """label, n: customers per label, noise included."""
     return assignments.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
 def segment_centroids(assignments: DataFrame) -> DataFrame:
-    """label, PC1..PC3 means and n, noise included."""
+    """label, means of the components and n, noise included."""
     return assignments.groupBy("label").agg(
-        *[F.avg(c).alias(c) for c in PCS], F.count(F.lit(1)).alias("n")
+        *[F.avg(c).alias(c) for c in components(assignments)], F.count(F.lit(1)).alias("n")
     )
 
 
@@ -108,33 +112,25 @@ def segment_interpretation(profile: DataFrame, vocabulary: list[str]) -> DataFra
 
 def noise_customers(assignments: DataFrame) -> DataFrame:
     """Noise customers with their distance to the nearest segment centroid."""
-    # One centroid per segment reaches the driver: bounded by the segment count.
-    cents = segment_centroids(assignments).filter(F.col("label") >= 0).collect()
-    dists = [euclidean(list(PCS), [F.lit(float(c[p])) for p in PCS]) for c in cents]
-    nearest = F.least(*dists) if len(dists) > 1 else (dists[0] if dists else F.lit(None))
-    return assignments.filter(F.col("label") == -1).select(
-        "psid", *PCS, nearest.cast("double").alias("nearest_centroid_distance")
-    )
+    pcs = components(assignments)
+    noise = assignments.filter(F.col("label") == -1).select("psid", "label", *pcs)
+    centroids = segment_centroids(assignments).filter(F.col("label") >= 0).select(
+        *[F.col(c).alias(f"c_{c}") for c in pcs])
+    # All centroids in one row, for the noise label: as many as there are segments.
+    centroids = centroids.agg(F.collect_list(F.struct("*")).alias("centroids")).withColumn("label", F.lit(-1))
+    nearest = F.array_min(F.transform("centroids", lambda c: F.sqrt(sum(
+        ((F.col(p) - c[f"c_{p}"]) * (F.col(p) - c[f"c_{p}"]) for p in pcs), F.lit(0.0)))))
+    return noise.join(F.broadcast(centroids), "label").select("psid", *pcs, nearest.alias("nearest_centroid_distance"))
 
 
 def scatter_points(assignments: DataFrame) -> DataFrame:
     """Points (kind 'point') and segment centroids (kind 'centroid') for plotting."""
     points = assignments.select(
-        F.lit("point").alias("kind"), "psid", "label", *PCS,
+        F.lit("point").alias("kind"), "psid", "label", *components(assignments),
         (F.col("label") == -1).alias("is_noise"),
     )
     cents = segment_centroids(assignments).filter(F.col("label") >= 0).select(
-        F.lit("centroid").alias("kind"), F.lit(None).cast("string").alias("psid"), "label", *PCS,
+        F.lit("centroid").alias("kind"), F.lit(None).cast("string").alias("psid"), "label", *components(assignments),
         F.lit(False).alias("is_noise"),
     )
     return points.unionByName(cents)
-
-
-def ranked_desc(df: DataFrame, value: str, tie: str, name: str = "rank") -> DataFrame:
-    """Add a 1-based rank by decreasing ``value``, ties by ``tie``."""
-    from segmentary.operators.ordering import rank_in_order
-
-    keyed = df.withColumn("_neg", -F.col(value))
-    out = rank_in_order(keyed, ["_neg", tie], name)
-    return out.drop("_neg")
-

@@ -11,7 +11,8 @@ every pair of blocks of a run is one task: a vectorized distance block
 reduced at once to per-point, per-label sums. Only those sums (points x
 labels) are shuffled; no task holds more than two blocks. For very large
 runs, ``silhouette_estimate`` scores a uniform sample of points against all
-points instead.
+points instead. ``shared_silhouettes`` scores many clusterings of the same points
+and computes each distance once for all of them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentary.runtime import keep
+
 SUMS_SCHEMA = "run long, id long, other long, dist_sum double, n long"
 
 
@@ -144,6 +147,97 @@ def sample_size(error: float = 0.02, failure: float = 0.01) -> int:
     return math.ceil(2.0 * math.log(2.0 / failure) / (error * error))
 
 
+def _shared_block_sums(n_groups: int, with_label: bool):
+    """Distance sums of a block pair for many clusterings; base distances are computed once."""
+    def sums(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        names = ["g", "run", "id", "label", *[f"d{k}" for k in range(n_groups)]]
+        if left.empty or right.empty:
+            return pd.DataFrame({c: [] for c in names})
+        a, b = np.stack(left["v"].to_numpy()), np.stack(right["r_v"].to_numpy())
+        sq = np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (a @ b.T), 0.0)
+        # Exact differences where the expansion loses precision (near-equal points).
+        i, j = np.nonzero(sq < 1e-10 * (1.0 + (a * a).sum(1))[:, None])
+        for s in range(0, len(i), 1 << 18):
+            p, q = i[s:s + (1 << 18)], j[s:s + (1 << 18)]
+            sq[p, q] = ((a[p] - b[q]) ** 2).sum(1)
+        base = None if with_label else np.sqrt(sq)
+        own, other = np.stack(left["labels"].to_numpy()), np.stack(right["r_labels"].to_numpy())
+        parts = []
+        for c, run in enumerate(left["runs"].iloc[0]):
+            out = np.zeros((len(left), n_groups))
+            for k in np.unique(other[:, c]):
+                members = other[:, c] == k
+                if with_label:
+                    gap = (own[:, c] - k).astype(float) ** 2
+                    out[:, k + 1] = np.sqrt(sq[:, members] + gap[:, None]).sum(1)
+                else:
+                    out[:, k + 1] = base[:, members].sum(1)
+            part = pd.DataFrame(out, columns=names[4:])
+            part.insert(0, "label", own[:, c])
+            part.insert(0, "id", left["id"].to_numpy())
+            part.insert(0, "run", run)
+            parts.append(part)
+        found = pd.concat(parts)
+        found.insert(0, "g", left["g"].iloc[0])
+        return found
+
+    return sums
+
+
+def shared_silhouettes(points: DataFrame, labels: DataFrame, max_clusters: int, with_label: bool = False,
+                       sample: int | None = None, seed: int = 17, block_size: int = 2048) -> DataFrame:
+    """(g, run, score): mean silhouettes of many clusterings of the same point sets.
+
+    ``points``: (g, id, v); ``labels``: (g, run, id, label), every run with a label from
+    -1 to ``max_clusters - 1`` for each point of its set ``g``. Points travel once
+    with the labels of all runs, and their distances are computed once. ``with_label``
+    adds the label value as one more coordinate.
+
+    With ``sample``, sets of more points score a uniform random sample of about that
+    size, drawn anew for every set, against all of their points.
+    """
+    per_point = labels.groupBy("g", "id").agg(F.array_sort(F.collect_list(F.struct("run", "label"))).alias("l"))
+    rows = points.join(per_point, ["g", "id"]).select(
+        "g", "id", "v", F.col("l.run").alias("runs"), F.col("l.label").alias("labels"))
+    # One row per point set.
+    sizes = rows.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
+    rows = keep(rows.join(F.broadcast(sizes), "g"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
+    scored, left_blocks = rows, blocks
+    if sample is not None:
+        rate = F.lit(1.05 * sample) / F.col("_n")
+        u = F.pmod(F.xxhash64("id", "g", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        scored = rows.filter((F.col("_n") <= sample) | (u < rate))
+        left_blocks = F.least(blocks, F.lit(math.ceil(1.05 * sample / block_size)))
+
+    def block(n: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), n).cast("int")
+
+    left = scored.select("g", "id", "v", "runs", "labels", block(left_blocks).alias("bl"),
+                         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("br"))
+    right = rows.select(F.col("g").alias("r_g"), F.col("v").alias("r_v"), F.col("labels").alias("r_labels"),
+                        block(blocks).alias("r_br"), F.explode(F.sequence(F.lit(0), left_blocks - 1)).alias("r_bl"))
+    groups = range(max_clusters + 1)
+    schema = "g int, run int, id long, label int, " + ", ".join(f"d{k} double" for k in groups)
+    sums = (
+        left.groupBy("g", "bl", "br").cogroup(right.groupBy("r_g", "r_bl", "r_br"))
+        .applyInPandas(_shared_block_sums(max_clusters + 1, with_label), schema)
+        .groupBy("g", "run", "id", "label").agg(*[F.sum(f"d{k}").alias(f"d{k}") for k in groups])
+    )
+    # Group sizes: one row per clustering.
+    counts = labels.groupBy("g", "run").agg(
+        *[F.count(F.when(F.col("label") == k - 1, True)).alias(f"n{k}") for k in groups],
+        F.count_distinct("label").alias("n_groups"), F.count(F.lit(1)).alias("n_points"))
+    own = [F.col("label") == k - 1 for k in groups]
+    own_n = F.coalesce(*[F.when(own[k], F.col(f"n{k}")) for k in groups])
+    a = F.coalesce(*[F.when(own[k], F.col(f"d{k}")) for k in groups]) / F.greatest(own_n - 1, F.lit(1))
+    b = F.least(*[F.when(~own[k] & (F.col(f"n{k}") > 0), F.col(f"d{k}") / F.col(f"n{k}")) for k in groups])
+    s = F.when((own_n <= 1) | (F.greatest(a, b) == 0), 0.0).otherwise((b - a) / F.greatest(a, b))
+    valid = (F.col("n_groups") >= 2) & (F.col("n_groups") < F.col("n_points"))
+    return sums.join(F.broadcast(counts), ["g", "run"]).groupBy("g", "run").agg(
+        F.avg(F.when(valid, s)).alias("score"))
+
+
 def silhouette_estimate(points: DataFrame, error: float = 0.02, failure: float = 0.01,
                         seed: int = 17, block_size: int = 2048) -> DataFrame:
     """(run, estimate, n_sampled): mean s of a uniform sample scored against all points.

@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 
 from segmentary.operators.density import dbscan_runs
 from segmentary.operators.features import FeatureTable
+from segmentary.operators.reports import PCS, components
 from segmentary.operators.scaling import Projection, fit_projection
-from segmentary.operators.silhouette import silhouette
+from segmentary.operators.silhouette import sample_size, shared_silhouettes
 from segmentary.runtime import cut_lineage
 
-PCS = ("PC1", "PC2", "PC3")
-
 
 @dataclass
 class FittedSegments:
     """A fitted model: scaling statistics, basis and per-customer assignments.
 
-    ``assignments``: psid, position, x, z, PC1..PC3, n_neighbours, is_core, label;
+    ``assignments``: psid, position, x, z, PC1..PCk, n_neighbours, is_core, label;
     ``n_neighbours`` stops at ``min_samples`` unless the fit kept exact counts.
     DBSCAN cannot label unseen customers, so ``transform`` joins on the key.
     """
@@ -38,7 +37,7 @@ class FittedSegments:
     min_samples: int
 
     def labels(self) -> DataFrame:
-        return self.assignments.select("psid", *PCS, "label")
+        return self.assignments.select("psid", *components(self.assignments), "label")
 
     def transform(self, customers: DataFrame) -> DataFrame:
         """Attach labels to ``customers`` (a frame with psid); NULL if unseen."""
@@ -46,7 +45,9 @@ class FittedSegments:
 
 
 def project_table(spark: SparkSession, table: FeatureTable, k: int = 3):
-    """Fit scaling and PCA on all customers; return (projection, projected rows)."""
+    """Fit scaling and PCA with 1 to 3 components on all customers; return (projection, projected rows)."""
+    if not 1 <= k <= len(PCS):
+        raise ValueError("segments are found in one to three components")
     points = table.matrix().withColumn("g", F.lit(0))
     projection, scaled = fit_projection(spark, points, len(table.features), k)
     projected = cut_lineage(projection.project(scaled))
@@ -61,8 +62,8 @@ def cluster_projected(spark: SparkSession, projected: DataFrame, eps: float,
     and core flags are the same, and far fewer point pairs are checked.
     """
     spaces = spark.createDataFrame([(0, float(eps))], "space int, eps double")
-    pts = projected.select(F.col("g").alias("space"), F.col("position").alias("id"), "position", *PCS)
-    res = dbscan_runs(pts, spaces, [int(min_samples)], cap_counts=not exact_counts)
+    pts = projected.select(F.col("g").alias("space"), F.col("position").alias("id"), "position", *components(projected))
+    res = dbscan_runs(pts, spaces, [int(min_samples)], components(projected), cap_counts=not exact_counts)
     res = res.select(F.col("space").alias("g"), F.col("id").alias("position"),
                      F.col("cnt").alias("n_neighbours"), "is_core", "label")
     return projected.join(res, ["g", "position"])
@@ -114,7 +115,7 @@ def contiguous_folds(table: FeatureTable, folds: int = N_FOLDS) -> DataFrame:
 def space_vectors(projected: DataFrame, space: str, label: str = "label") -> F.Column:
     """Coordinates a silhouette is measured in: ``components`` (PC1..PC3) or
     ``augmented`` (every z-score, the components and the label value)."""
-    pcs = F.array(*[F.col(c) for c in PCS])
+    pcs = F.array(*components(projected))
     if space == "components":
         return pcs
     if space == "augmented":
@@ -171,8 +172,8 @@ def fold_runs(spark: SparkSession, table: FeatureTable, eps_grid=EPS_GRID,
     pts = projected.join(
         F.broadcast(spaces.select("space", (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"))),
         "g",
-    ).select("space", F.col("position").alias("id"), "position", *PCS)
-    labels = dbscan_runs(pts, spaces, list(ms_grid), cap_counts=True)
+    ).select("space", F.col("position").alias("id"), "position", *components(projected))
+    labels = dbscan_runs(pts, spaces, list(ms_grid), components(projected), cap_counts=True)
     labels = labels.join(F.broadcast(spaces), "space").select(
         (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"),
         "eps", "min_samples", F.col("id").alias("position"), "label",
@@ -185,25 +186,23 @@ def fold_runs(spark: SparkSession, table: FeatureTable, eps_grid=EPS_GRID,
 
 
 def score_runs(spark: SparkSession, projected: DataFrame, runs: DataFrame,
-               space: str = "augmented", gate=GATE) -> DataFrame:
-    """Per (g, candidate): n_clusters, n_noise and the gated silhouette."""
+               space: str = "augmented", gate=GATE, sample: int | None = None) -> DataFrame:
+    """Per (g, candidate): n_clusters, n_noise and the gated silhouette.
+
+    ``sample`` limits how many customers of a fold the silhouettes are measured for.
+    """
     summary = runs.groupBy("g", "candidate_id", "eps", "min_samples").agg(
         F.count_distinct(F.when(F.col("label") >= 0, F.col("label"))).cast("int").alias("n_clusters"),
         F.count(F.when(F.col("label") == -1, True)).alias("n_noise"),
     )
     passing = summary.filter(gated(F.col("n_clusters"), gate)).select("g", "candidate_id")
-    scored = runs.join(F.broadcast(passing), ["g", "candidate_id"], "left_semi").join(
-        projected.select("g", "position", "z", *PCS), ["g", "position"]
-    )
-    run_key = (F.col("g").cast("long") * F.lit(1000) + F.col("candidate_id")).alias("run")
-    points = scored.select(run_key, F.col("position").alias("id"), "label",
-                           space_vectors(scored, space).alias("v"))
-    sil = silhouette(points)
-    sil = sil.select(
-        (F.col("run") / F.lit(1000)).cast("int").alias("g"),
-        (F.col("run") % F.lit(1000)).cast("int").alias("candidate_id"),
-        "score",
-    )
+    labels = runs.join(F.broadcast(passing), ["g", "candidate_id"], "left_semi").select(
+        "g", F.col("candidate_id").alias("run"), F.col("position").alias("id"), "label")
+    pcs = F.array(*components(projected))
+    vectors = {"components": pcs, "augmented": F.concat(F.col("z"), pcs)}[space]
+    sil = shared_silhouettes(projected.select("g", F.col("position").alias("id"), vectors.alias("v")), labels,
+                             gate[1], with_label=space == "augmented", sample=sample)
+    sil = sil.withColumnRenamed("run", "candidate_id")
     return summary.join(sil, ["g", "candidate_id"], "left").select(
         F.col("g").alias("fold"), "candidate_id", "eps", "min_samples", "n_clusters", "n_noise",
         F.when(gated(F.col("n_clusters"), gate), F.coalesce(F.col("score"), F.lit(0.0)))
@@ -214,19 +213,34 @@ def score_runs(spark: SparkSession, projected: DataFrame, runs: DataFrame,
 def summarize_folds(fold_scores: DataFrame, gate=GATE) -> DataFrame:
     """Per candidate: mean gated score over folds and how many folds passed the gate."""
     return fold_scores.groupBy("candidate_id", "eps", "min_samples").agg(
-        F.avg("score").alias("mean_score"),
+        # Rounded, so that equal clusterings tie whatever order their scores were added in.
+        F.round(F.avg("score"), 12).alias("mean_score"),
         F.sum(F.when(gated(F.col("n_clusters"), gate), 1).otherwise(0)).cast("int").alias("folds_passed"),
     )
 
 
 def grid_search(spark: SparkSession, table: FeatureTable, space: str = "augmented",
-                eps_grid=EPS_GRID, ms_grid=MIN_SAMPLES_GRID, folds: int = N_FOLDS) -> SearchResult:
+                eps_grid=EPS_GRID, ms_grid=MIN_SAMPLES_GRID, folds: int = N_FOLDS,
+                sample: int | None = None) -> SearchResult:
     """Score every candidate on every fold's training customers."""
     projected, runs = fold_runs(spark, table, eps_grid, ms_grid, folds)
-    fold_scores = cut_lineage(score_runs(spark, projected, runs, space))
+    fold_scores = cut_lineage(score_runs(spark, projected, runs, space, sample=sample))
     return SearchResult(fold_scores, cut_lineage(summarize_folds(fold_scores)))
 
 
+def sampled_grid_search(spark: SparkSession, table: FeatureTable, space: str = "augmented",
+                        error: float = 0.02, failure: float = 0.01) -> SearchResult:
+    """``grid_search`` with estimated silhouettes: linear, not quadratic, in the customers.
+
+    With probability ``1 - failure`` every candidate's mean score is within ``error``
+    of the exact one: Hoeffding's bound for all candidates together, over the
+    independent samples of the folds. Folds no larger than a sample are scored exactly.
+    """
+    candidate_count = len(EPS_GRID) * len(MIN_SAMPLES_GRID)
+    sample = -(-sample_size(error, failure / candidate_count) // N_FOLDS)
+    return grid_search(spark, table, space, sample=sample)
+
+
 def tuned_segments(spark: SparkSession, table: FeatureTable, space: str = "augmented"):
     """Run the search, then refit the winner on all customers."""
     search = grid_search(spark, table, space)

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from segmentary.operators import reports
 from segmentary.operators.features import FeatureTable
+from segmentary.operators.silhouette import shared_silhouettes
 from segmentary.plans import segmentation as seg
 from test_density import brute_dbscan
 
@@ -86,4 +87,37 @@ def test_search_matches_brute_force(spark, blobs, space):
     means = {c: np.mean([want[(f, c)][2] for f in range(5)]) for c in range(50)}
     top = max(means.values())
     assert best["candidate_id"] == min(c for c, m in means.items() if abs(m - top) < 1e-12)
-    assert F is not None
+
+
+def test_sampled_silhouettes_are_near_the_exact_ones(spark):
+    rng = np.random.default_rng(3)
+    v = np.vstack([rng.normal(c, 1.0, (1000, 3)) for c in (0, 4, 9)])
+    labels = np.repeat([0, 1, -1], 1000)
+    points = spark.createDataFrame([(0, i, x.tolist()) for i, x in enumerate(v)], "g int, id long, v array<double>")
+    runs = spark.createDataFrame([(0, r, i, int(x)) for i, x in enumerate(labels) for r in (1, 2)],
+                                 "g int, run int, id long, label int")
+    exact = {r.run: r.score for r in shared_silhouettes(points, runs, 2, block_size=700).collect()}
+    near = {r.run: r.score for r in shared_silhouettes(points, runs, 2, sample=800, block_size=700).collect()}
+    want = brute_silhouette(v, labels)
+    assert exact == {1: pytest.approx(want, abs=1e-9), 2: pytest.approx(want, abs=1e-9)}
+    assert near[1] != exact[1] and near[1] == pytest.approx(want, abs=0.03)
+
+
+def test_two_components(spark, blobs):
+    table, x = blobs
+    model = seg.fit_segments(spark, table, 0.5, 6, k=2)
+    _, flat = brute_fit(x, 2)
+    want, _ = brute_dbscan(flat, 0.5, 6)
+    rows = model.assignments.orderBy("position").collect()
+    assert [r.label for r in rows] == want.tolist()
+    assert {r.kind for r in reports.scatter_points(model.assignments).collect()} == {"point", "centroid"}
+    with pytest.raises(ValueError):
+        seg.fit_segments(spark, table, k=4)
+
+
+def test_noise_customers_know_their_nearest_centroid(spark):
+    rows = [("a", 0.0, 0.0, 0), ("b", 2.0, 0.0, 0), ("c", 9.0, 0.0, 1), ("d", 1.0, 3.0, -1)]
+    frame = spark.createDataFrame(rows, "psid string, PC1 double, PC2 double, label int")
+    assert [tuple(r) for r in reports.noise_customers(frame).collect()] == [("d", 1.0, 3.0, 3.0)]
+    alone = reports.noise_customers(frame.filter("label = -1")).first()
+    assert alone.nearest_centroid_distance is None
