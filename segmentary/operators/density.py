@@ -340,6 +340,43 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
     return out
 
 
+def core_labels(points: DataFrame, keys: list[str], cores: DataFrame, eps: float, dims=DIMS) -> DataFrame:
+    """(*keys, label): the lowest label among the ``cores`` within ``eps`` of each point, -1 if none.
+
+    ``points``: (*keys, *dims), ``cores``: (*dims, label), the core points of one
+    clustering. All core points of a cell have the same label, so whole cells are
+    compared first, and core points only where a cell that is partly within
+    ``eps`` could still lower a label.
+    """
+    spaces = points.sparkSession.createDataFrame([(0, float(eps))], "space int, eps double")
+    at = [f"c{i}" for i in range(len(dims))]
+    mine = cut_lineage(assign_cells(points.select(F.lit(0).alias("space"), *keys, *dims), spaces, dims))
+    theirs = assign_cells(cores.select(F.lit(0).alias("space"), "label", *dims), spaces, dims)
+    cells = theirs.groupBy(F.col("cell").alias("ncell"), *[F.col(c).alias(f"n{c}") for c in at]).agg(
+        F.min("label").alias("label"), *[F.min(d).alias(f"lo_{d}") for d in dims], *[F.max(d).alias(f"hi_{d}") for d in dims])
+    near = mine.select("cell", *at).distinct().withColumn("o", F.explode(_stencil(len(dims), math.ceil(math.sqrt(len(dims))))))
+    near = near.select("cell", *[(F.col(c) + F.col(f"o.o{i}")).alias(f"n{c}") for i, c in enumerate(at)]).join(
+        cells, [f"n{c}" for c in at])
+    gap = [F.greatest(F.col(f"lo_{d}") - F.col(d), F.col(d) - F.col(f"hi_{d}"), F.lit(0.0)) for d in dims]
+    far = [F.greatest(F.col(d) - F.col(f"lo_{d}"), F.col(f"hi_{d}") - F.col(d)) for d in dims]
+    zeros = [F.lit(0.0)] * len(dims)
+    reach = mine.join(near, "cell").filter(euclidean(gap, zeros) <= F.lit(float(eps))).select(
+        *keys, *dims, "ncell", "label", (euclidean(far, zeros) <= F.lit(float(eps))).alias("full"))
+    reach = keep(reach)
+    sure = reach.filter("full").groupBy(*keys).agg(F.min("label").alias("sure"))
+    still_open = reach.filter(~F.col("full")).join(sure, keys, "left").filter(
+        F.col("sure").isNull() | (F.col("label") < F.col("sure")))
+    targets = theirs.select(F.col("cell").alias("ncell"), *[F.col(d).alias(f"q_{d}") for d in dims])
+    checked = still_open.join(targets, "ncell").filter(
+        euclidean(list(dims), [f"q_{d}" for d in dims]) <= F.lit(float(eps))).select(*keys, "label")
+    lowest = sure.select(*keys, F.col("sure").alias("label")).unionByName(checked).groupBy(*keys).agg(
+        F.min("label").alias("label"))
+    out = cut_lineage(mine.select(*keys).join(lowest, keys, "left").select(
+        *keys, F.coalesce("label", F.lit(-1)).cast("int").alias("label")))
+    reach.unpersist()
+    return out
+
+
 def radius_pairs(points: DataFrame, eps: float, dims=DIMS, left: DataFrame | None = None,
                  weight: str | None = None) -> DataFrame:
     """Every ordered pair (id_a, id_b) within ``eps``, itself included, with the distance.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from segmentary.operators import currency, features
 from segmentary.operators.ordering import natural_order
 from segmentary.runtime import exact_names, run_dir
-from segmentary.sources import feature_io
-from segmentary.sources.tables import RawTables
+from segmentary.sources import csv_ingest, feature_io
+from segmentary.sources.tables import ACCOUNTS, BANK_TRANSACTIONS, BUDGETS, RawTables
 
 
 def latest_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,12 +108,14 @@ def customer_natural_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return natural_order(usable.select("psid"))
 
 
-def build_feature_table(spark: SparkSession, source_dir: str, agg: str = "mean",
-                        dated: bool = False) -> features.FeatureTable:
+def build_feature_table(spark: SparkSession, source_dir: str, agg: str = "mean", dated: bool = False,
+                        loaded_before: str | None = None) -> features.FeatureTable:
+    """Feature table of the raw tables, or of the transactions loaded before a time."""
     raw = RawTables(spark, source_dir)
-    return features.customer_feature_table(
-        raw.transactions, raw.accounts, raw.budgets, raw.fx_rates, agg=agg, dated=dated
-    )
+    tx = raw.transactions
+    if loaded_before is not None:
+        tx = tx.filter(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+    return features.customer_feature_table(tx, raw.accounts, raw.budgets, raw.fx_rates, agg=agg, dated=dated)
 
 
 def write_feature_outputs(spark: SparkSession, table: features.FeatureTable, out_dir: str) -> None:
@@ -157,5 +159,23 @@ def monthly_customer_features(spark: SparkSession, source_dir: str) -> DataFrame
     return features.monthly_category_means(raw.transactions, raw.fx_rates)
 
 
-def customer_order_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("position", F.col("position").cast("long"))
+def features_from_csv(spark: SparkSession, transactions: str, accounts: str, budgets: str, fx: DataFrame,
+                      encodings: dict[str, str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """``customer_features`` from CSV exports of the three raw tables.
+
+    ``encodings`` names the text encoding of ``transactions``, ``accounts`` or
+    ``budgets`` where it isn't UTF-8. The typed accounts and budgets are written
+    beside the feature table and its vocabulary.
+    """
+    out = out_dir or run_dir(spark, "features-csv")
+    encodings = encodings or {}
+    typed = {}
+    for name, path, schema in (("transactions", transactions, BANK_TRANSACTIONS), ("accounts", accounts, ACCOUNTS),
+                               ("budgets", budgets, BUDGETS)):
+        typed[name] = csv_ingest.read_csv(spark, path, schema, encodings.get(name, "UTF-8"))
+    for name in ("accounts", "budgets"):
+        typed[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        typed[name] = spark.read.parquet(f"{out}/{name}")
+    table = features.customer_feature_table(typed["transactions"], typed["accounts"], typed["budgets"], fx)
+    write_feature_outputs(spark, table, out)
+    return table.long()

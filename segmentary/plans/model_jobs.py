@@ -9,8 +9,6 @@ unchanged (their sizes and modification times are part of the key).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from segmentary.plans import segmentation as seg
 from segmentary.plans.feature_jobs import build_feature_table
 from segmentary.runtime import cut_lineage, run_dir
 from segmentary.sources import feature_io
-from segmentary.sources.tables import SCHEMAS, table_path
+from segmentary.sources.tables import SCHEMAS, table_stamp
 
 EPS = 0.5
 MIN_SAMPLES = 10
@@ -31,21 +29,15 @@ _cache: dict = {}
 
 
 def _fingerprint(spark: SparkSession, source_dir: str, *extra) -> tuple:
-    stamp = []
-    for name in SCHEMAS:
-        path = table_path(source_dir, name)
-        try:
-            st = os.stat(path)
-            stamp.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            stamp.append((name, None, None))
-    return (spark.sparkContext.applicationId, source_dir, tuple(stamp), extra)
-
-
-def features_of(spark: SparkSession, source_dir: str, agg: str = "mean") -> FeatureTable:
-    key = _fingerprint(spark, source_dir, "features", agg)
+    stamps = tuple(table_stamp(spark, source_dir, name) for name in SCHEMAS)
+    return (spark.sparkContext.applicationId, source_dir, stamps, extra)
+
+
+def features_of(spark: SparkSession, source_dir: str, agg: str = "mean",
+                loaded_before: str | None = None) -> FeatureTable:
+    key = _fingerprint(spark, source_dir, "features", agg, loaded_before)
     if key not in _cache:
-        _cache[key] = build_feature_table(spark, source_dir, agg=agg)
+        _cache[key] = build_feature_table(spark, source_dir, agg=agg, loaded_before=loaded_before)
     return _cache[key]
 
 
@@ -58,20 +50,20 @@ def model_of(spark: SparkSession, source_dir: str, eps: float = EPS,
     return _cache[key]
 
 
-def search_of(spark: SparkSession, source_dir: str, space: str = "augmented",
-              agg: str = "mean") -> seg.SearchResult:
-    key = _fingerprint(spark, source_dir, "search", space, agg)
+def search_of(spark: SparkSession, source_dir: str, space: str = "augmented", agg: str = "mean",
+              loaded_before: str | None = None) -> seg.SearchResult:
+    key = _fingerprint(spark, source_dir, "search", space, agg, loaded_before)
     if key not in _cache:
-        _cache[key] = seg.grid_search(spark, features_of(spark, source_dir, agg), space)
+        _cache[key] = seg.grid_search(spark, features_of(spark, source_dir, agg, loaded_before), space)
     return _cache[key]
 
 
-def tuned_model_of(spark: SparkSession, source_dir: str, space: str = "augmented",
-                   agg: str = "mean") -> seg.FittedSegments:
-    key = _fingerprint(spark, source_dir, "tuned", space, agg)
+def tuned_model_of(spark: SparkSession, source_dir: str, space: str = "augmented", agg: str = "mean",
+                   loaded_before: str | None = None) -> seg.FittedSegments:
+    key = _fingerprint(spark, source_dir, "tuned", space, agg, loaded_before)
     if key not in _cache:
-        best = search_of(spark, source_dir, space, agg).best().collect()[0]
-        table = features_of(spark, source_dir, agg)
+        best = search_of(spark, source_dir, space, agg, loaded_before).best().collect()[0]
+        table = features_of(spark, source_dir, agg, loaded_before)
         _cache[key] = seg.fit_segments(spark, table, best["eps"], best["min_samples"])
     return _cache[key]
 
@@ -177,11 +169,18 @@ def fit_segments(spark: SparkSession, source_dir: str, eps: float = EPS,
 
 def write_model(spark: SparkSession, model: seg.FittedSegments, out: str) -> None:
     """Write assignments, scaling statistics and component basis into ``out``."""
-    model.assignments.select("psid", *PCS, "label").write.mode("overwrite").parquet(f"{out}/assignments")
+    model.labels().write.mode("overwrite").parquet(f"{out}/assignments")
     model.projection.stats.write.mode("overwrite").parquet(f"{out}/scaling")
     model.projection.basis.write.mode("overwrite").parquet(f"{out}/basis")
 
 
+def segments_in_two_components(spark: SparkSession, source_dir: str, eps: float = EPS,
+                               min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """Points and centroids of segments found in the two leading components."""
+    model = seg.fit_segments(spark, features_of(spark, source_dir), eps, min_samples, k=2)
+    return reports.scatter_points(model.assignments)
+
+
 def segment_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean component position of each segment and of the noise group."""
     return reports.segment_centroids(model_of(spark, source_dir).assignments)
@@ -315,6 +314,13 @@ def grid_search_components_space(spark: SparkSession, source_dir: str) -> DataFr
     return search_of(spark, source_dir, "components").scores
 
 
+def search_with_sampled_silhouette(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The search with estimated silhouettes; writes the winning parameters."""
+    result = seg.sampled_grid_search(spark, features_of(spark, source_dir))
+    result.best().write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, 'sampled-search')}/best")
+    return result.scores
+
+
 def best_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winning candidate of the search."""
     return search_of(spark, source_dir).best()

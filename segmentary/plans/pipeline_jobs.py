@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentary.operators import currency, features, quality, reports
@@ -12,7 +12,7 @@ from segmentary.plans.feature_jobs import write_feature_outputs
 from segmentary.plans.quality_jobs import read_written_features
 from segmentary.runtime import run_dir
 from segmentary.sources import feature_io
-from segmentary.sources.tables import RawTables
+from segmentary.sources.tables import RawTables, account_snapshots
 
 
 def segment_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,6 +45,51 @@ def segment_currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def savings_goals(budgets: DataFrame, fx: DataFrame, labels: DataFrame) -> DataFrame:
+    """Goals, owners and progress in HKD per label and budget status, as stored."""
+    rows = currency.convert_latest(budgets, fx, "target_amount", "currency", "target")
+    rows = currency.convert_latest(rows, fx, "saved_amount", "currency", "saved").join(labels, "psid")
+    known = F.col("target").isNotNull() & F.col("saved").isNotNull()
+    return rows.groupBy("label", "status").agg(
+        F.count(F.lit(1)).alias("n_goals"), F.count_distinct("psid").alias("n_customers"),
+        F.sum(F.when(known, F.col("target"))).alias("target_hkd"),
+        F.sum(F.when(known, F.col("saved"))).alias("saved_hkd"),
+    ).withColumn("progress", F.try_divide("saved_hkd", "target_hkd"))
+
+
+def segment_savings_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Savings goals of each tuned segment by status, and how far they are."""
+    raw = RawTables(spark, source_dir)
+    labels = model_jobs.tuned_model_of(spark, source_dir).assignments.select("psid", "label")
+    return savings_goals(raw.budgets, raw.fx_rates, labels)
+
+
+def balance_trend(snapshots: DataFrame, accounts: DataFrame, fx: DataFrame, labels: DataFrame) -> DataFrame:
+    """Month-end balances in HKD per label; an account keeps its last known balance.
+
+    Snapshots are reduced to one per account and month before they are joined.
+    """
+    last = snapshots.agg(F.trunc(F.max("snapshot_on"), "month")).first()[0]
+    monthly = snapshots.filter(F.col("balance").isNotNull()).groupBy(
+        "account_id", F.trunc("snapshot_on", "month").alias("month")).agg(
+        F.max_by("balance", "snapshot_on").alias("balance"))
+    until = F.add_months(F.lead("month").over(Window.partitionBy("account_id").orderBy("month")), -1)
+    owned = monthly.withColumn("until", until).join(
+        accounts.select("account_id", "psid", "currency_code"), "account_id").join(labels, "psid")
+    valued = currency.convert_latest(owned, fx, "balance", "currency_code", "hkd").filter(F.col("hkd").isNotNull())
+    months = F.sequence("month", F.coalesce("until", F.lit(last)), F.expr("interval 1 month"))
+    return valued.select(
+        "label", "hkd", F.explode(months).alias("month")).groupBy("label", "month").agg(
+        F.count(F.lit(1)).alias("n_accounts"), F.sum("hkd").alias("balance_hkd"))
+
+
+def segment_balance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end account balances of each tuned segment over time."""
+    raw = RawTables(spark, source_dir)
+    labels = model_jobs.tuned_model_of(spark, source_dir).assignments.select("psid", "label")
+    return balance_trend(account_snapshots(spark, source_dir), raw.accounts, raw.fx_rates, labels)
+
+
 def segment_transform(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels for the account holders, read back from the written assignments."""
     out = out_dir or run_dir(spark, "transform")

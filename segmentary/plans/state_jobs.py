@@ -228,8 +228,15 @@ def resume_search(spark: SparkSession, table: features.FeatureTable, store: upse
 
 
 def grid_search_resume(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Run the search with a stop after two folds, then resume it to the end."""
-    store = upsert.VersionedTable(spark, store_dir or run_dir(spark, "search-resume"), FOLD_SCORES_SCHEMA)
+    """Run the search with a stop after two folds, then resume it to the end.
+
+    The candidate scores are written once the scores of all runs are recorded.
+    """
+    base = store_dir or run_dir(spark, "search-resume")
+    store = upsert.VersionedTable(spark, f"{base}/fold_scores", FOLD_SCORES_SCHEMA)
     table = model_jobs.features_of(spark, source_dir)
-    resume_search(spark, table, store, budget_folds=2)
-    return resume_search(spark, table, store)
+    scores = resume_search(spark, table, store, budget_folds=2)
+    if scores is None:
+        scores = resume_search(spark, table, store)
+    scores.write.mode("overwrite").parquet(f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores")

@@ -1,4 +1,4 @@
-"""Typed reading of raw transaction exports delivered as CSV files.
+"""Typed reading of raw table exports delivered as CSV files.
 
 Columns bind by header name, in any order. An empty field and the tokens
 NA, N/A, null and NaN are missing values in every column. Dates are
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentary.sources.tables import BANK_TRANSACTIONS
 
@@ -37,13 +38,18 @@ def _parse(text: F.Column, name: str, kind: str) -> F.Column:
     return F.when(missing, F.lit(None).cast(kind)).otherwise(checked).alias(name)
 
 
-def read_transactions_csv(spark: SparkSession, path: str, schema=BANK_TRANSACTIONS) -> DataFrame:
-    """Read CSV exports with a header into the typed transaction schema."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8",
+             multi_line: bool = True) -> DataFrame:
+    """Read CSV exports with a header into ``schema``.
+
+    Texts may hold line breaks, so one task reads a whole file. Without
+    ``multi_line`` large files are split, but a line break always ends a row.
+    """
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
-        .option("encoding", "UTF-8")
+        .option("encoding", encoding)
         .option("inferSchema", False)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
@@ -57,3 +63,8 @@ def read_transactions_csv(spark: SparkSession, path: str, schema=BANK_TRANSACTIO
             raise ValueError(f"column {field.name} missing from the CSV header")
         cols.append(_parse(F.col(f"`{field.name}`"), field.name, kind))
     return raw.select(*cols)
+
+
+def read_transactions_csv(spark: SparkSession, path: str, schema: StructType = BANK_TRANSACTIONS) -> DataFrame:
+    """Read CSV exports of the transaction feed."""
+    return read_csv(spark, path, schema)

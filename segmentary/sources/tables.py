@@ -53,6 +53,14 @@ BUDGETS = T.StructType(
     ]
 )
 
+ACCOUNT_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("snapshot_on", T.DateType()),
+        T.StructField("balance", T.DoubleType()),
+    ]
+)
+
 FX_RATES = T.StructType(
     [
         T.StructField("currency", T.StringType()),
@@ -61,6 +69,7 @@ FX_RATES = T.StructType(
     ]
 )
 
+# The tables that features are made of.
 SCHEMAS = {
     "bank_transactions": BANK_TRANSACTIONS,
     "accounts": ACCOUNTS,
@@ -86,7 +95,7 @@ def clean_doubles(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema, NaN turned into NULL."""
-    schema = SCHEMAS[name]
+    schema = ACCOUNT_SNAPSHOTS if name == "account_snapshots" else SCHEMAS[name]
     return clean_doubles(spark.read.schema(schema).parquet(table_path(source_dir, name)))
 
 
@@ -106,6 +115,20 @@ def fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "fx_rates")
 
 
+def account_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "account_snapshots")
+
+
+def table_stamp(spark: SparkSession, source_dir: str, name: str) -> tuple | None:
+    """Size, files and time of the last change of a stored table; None if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    files = fs.listStatus(path)
+    return sum(f.getLen() for f in files), len(files), max((f.getModificationTime() for f in files), default=0)
+
+
 class RawTables:
     """The four raw inputs of the segmentation, read lazily from one folder."""
 
