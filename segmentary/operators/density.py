@@ -181,6 +181,40 @@ def points_within(rows: DataFrame, targets: DataFrame, dims=DIMS) -> DataFrame:
     )
 
 
+def count_neighbours(cells: DataFrame, rel: DataFrame, dims=DIMS,
+                     cap: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Count the points within eps of each point, from its relation to cells.
+
+    Returns the points as join targets (space, ncell, qid, q_<dim>...), the pairs that
+    were checked one by one, and (space, id, cnt). With ``cap``, counts stop there.
+    """
+    # Counts: points of fully covered cells at once, the rest one by one.
+    full_sum = rel.filter("full").groupBy("space", "id").agg(F.sum("nn").alias("a"))
+    open_rows = rel.filter(~F.col("full"))
+    if cap is not None:
+        open_rows = open_rows.join(full_sum.filter(F.col("a") < F.lit(cap)), ["space", "id"], "left_semi")
+    targets = cells.select(
+        "space", F.col("cell").alias("ncell"), F.col("id").alias("qid"),
+        *[F.col(d).alias(f"q_{d}") for d in dims],
+    )
+    partial = cut_lineage(points_within(open_rows, targets, dims))
+    part_cnt = partial.groupBy("space", "id").agg(F.count(F.lit(1)).alias("b"))
+    total = F.col("a") + F.coalesce(F.col("b"), F.lit(0))
+    if cap is not None:
+        total = F.least(total, F.lit(cap))
+    counts = full_sum.join(part_cnt, ["space", "id"], "left").select("space", "id", total.alias("cnt"))
+    return targets, partial, counts
+
+
+def neighbour_counts(points: DataFrame, spaces: DataFrame, dims=DIMS) -> DataFrame:
+    """(space, id, cnt): points within the space's eps of each point, itself included."""
+    cells = cut_lineage(assign_cells(points, spaces, dims))
+    _, rel = neighbour_relation(cells, dims)
+    out = cut_lineage(count_neighbours(cells, rel, dims)[2])
+    rel.unpersist()
+    return out
+
+
 def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
                 dims=DIMS, cap_counts: bool = False) -> DataFrame:
     """Cluster every space for every ``min_samples``.
@@ -200,21 +234,7 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
     cells = cut_lineage(assign_cells(points, spaces, dims))
     stats, rel = neighbour_relation(cells, dims)
 
-    # Counts: points of fully covered cells at once, the rest one by one.
-    full_sum = rel.filter("full").groupBy("space", "id").agg(F.sum("nn").alias("a"))
-    open_rows = rel.filter(~F.col("full"))
-    if cap is not None:
-        open_rows = open_rows.join(full_sum.filter(F.col("a") < F.lit(cap)), ["space", "id"], "left_semi")
-    targets = cells.select(
-        "space", F.col("cell").alias("ncell"), F.col("id").alias("qid"),
-        *[F.col(d).alias(f"q_{d}") for d in dims],
-    )
-    partial = cut_lineage(points_within(open_rows, targets, dims))
-    part_cnt = partial.groupBy("space", "id").agg(F.count(F.lit(1)).alias("b"))
-    total = F.col("a") + F.coalesce(F.col("b"), F.lit(0))
-    if cap is not None:
-        total = F.least(total, F.lit(cap))
-    counts = full_sum.join(part_cnt, ["space", "id"], "left").select("space", "id", total.alias("cnt"))
+    targets, partial, counts = count_neighbours(cells, rel, dims, cap)
 
     pt = cut_lineage(cells.select("space", "id", "position", "cell").join(counts, ["space", "id"]))
 

@@ -42,11 +42,10 @@ def features_of(spark: SparkSession, source_dir: str, agg: str = "mean",
 
 
 def model_of(spark: SparkSession, source_dir: str, eps: float = EPS,
-             min_samples: int = MIN_SAMPLES, exact_counts: bool = False) -> seg.FittedSegments:
-    key = _fingerprint(spark, source_dir, "fit", float(eps), int(min_samples), exact_counts)
+             min_samples: int = MIN_SAMPLES) -> seg.FittedSegments:
+    key = _fingerprint(spark, source_dir, "fit", float(eps), int(min_samples))
     if key not in _cache:
-        _cache[key] = seg.fit_segments(spark, features_of(spark, source_dir), eps, min_samples,
-                                       exact_counts=exact_counts)
+        _cache[key] = seg.fit_segments(spark, features_of(spark, source_dir), eps, min_samples)
     return _cache[key]
 
 
@@ -134,17 +133,16 @@ def radius_neighbour_pairs(spark: SparkSession, source_dir: str, eps: float = EP
 
 def neighbour_counts(spark: SparkSession, source_dir: str, eps: float = EPS) -> DataFrame:
     """Customers within eps of each customer, itself included."""
-    model = model_of(spark, source_dir, eps, MIN_SAMPLES, exact_counts=True)
-    return model.assignments.select("psid", F.col("n_neighbours").cast("long").alias("n_neighbours"))
+    points = cut_lineage(_points(spark, source_dir))
+    spaces = spark.createDataFrame([(0, float(eps))], "space int, eps double")
+    counts = density.neighbour_counts(points, spaces)
+    return points.join(counts, "id").select("psid", F.col("cnt").cast("long").alias("n_neighbours"))
 
 
 def core_points(spark: SparkSession, source_dir: str, eps: float = EPS,
                 min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Whether each customer has at least min_samples neighbours."""
-    model = model_of(spark, source_dir, eps, min_samples, exact_counts=True)
-    return model.assignments.select(
-        "psid", F.col("n_neighbours").cast("long").alias("n_neighbours"), "is_core"
-    )
+    return neighbour_counts(spark, source_dir, eps).withColumn("is_core", F.col("n_neighbours") >= min_samples)
 
 
 def k_distance_curve(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

@@ -25,8 +25,7 @@ from segmentary.runtime import cut_lineage
 class FittedSegments:
     """A fitted model: scaling statistics, basis and per-customer assignments.
 
-    ``assignments``: psid, position, x, z, PC1..PCk, n_neighbours, is_core, label;
-    ``n_neighbours`` stops at ``min_samples`` unless the fit kept exact counts.
+    ``assignments``: psid, position, x, z, PC1..PCk, is_core, label.
     DBSCAN cannot label unseen customers, so ``transform`` joins on the key.
     """
 
@@ -54,30 +53,20 @@ def project_table(spark: SparkSession, table: FeatureTable, k: int = 3):
     return projection, projected
 
 
-def cluster_projected(spark: SparkSession, projected: DataFrame, eps: float,
-                      min_samples: int, exact_counts: bool = False) -> DataFrame:
-    """DBSCAN over projected rows (g = 0); returns rows with n_neighbours, is_core, label.
-
-    Unless ``exact_counts``, ``n_neighbours`` stops at ``min_samples``: labels
-    and core flags are the same, and far fewer point pairs are checked.
-    """
+def cluster_projected(spark: SparkSession, projected: DataFrame, eps: float, min_samples: int) -> DataFrame:
+    """DBSCAN over projected rows (g = 0); returns the rows with is_core and label."""
     spaces = spark.createDataFrame([(0, float(eps))], "space int, eps double")
     pts = projected.select(F.col("g").alias("space"), F.col("position").alias("id"), "position", *components(projected))
-    res = dbscan_runs(pts, spaces, [int(min_samples)], components(projected), cap_counts=not exact_counts)
-    res = res.select(F.col("space").alias("g"), F.col("id").alias("position"),
-                     F.col("cnt").alias("n_neighbours"), "is_core", "label")
+    res = dbscan_runs(pts, spaces, [int(min_samples)], components(projected), cap_counts=True)
+    res = res.select(F.col("space").alias("g"), F.col("id").alias("position"), "is_core", "label")
     return projected.join(res, ["g", "position"])
 
 
 def fit_segments(spark: SparkSession, table: FeatureTable, eps: float = 0.5,
-                 min_samples: int = 10, k: int = 3, exact_counts: bool = False) -> FittedSegments:
-    """Scale, project on ``k`` components and cluster with fixed parameters.
-
-    ``exact_counts`` keeps every customer's full neighbour count in the
-    assignments; by default counts stop at ``min_samples``.
-    """
+                 min_samples: int = 10, k: int = 3) -> FittedSegments:
+    """Scale, project on ``k`` components and cluster with fixed parameters."""
     projection, projected = project_table(spark, table, k)
-    assigned = cut_lineage(cluster_projected(spark, projected, eps, min_samples, exact_counts))
+    assigned = cut_lineage(cluster_projected(spark, projected, eps, min_samples))
     return FittedSegments(table.features, projection, assigned, float(eps), int(min_samples))
 
 
