@@ -142,19 +142,20 @@ def fold_runs(spark: SparkSession, table: FeatureTable, eps_grid=EPS_GRID,
     (g, candidate_id, eps, min_samples, position, label). ``only`` limits
     the work to the (fold, candidate_id) pairs it lists.
     """
+    wanted = None if only is None else {(r["fold"], r["candidate_id"]) for r in only.collect()}
+    needed = range(folds) if wanted is None else sorted({g for g, _ in wanted})
     n = table.wide.count()
     order = table.matrix().withColumn("fold", fold_of(F.col("position"), n, folds))
     train = order.select(
         "psid", "position", "x",
-        F.explode(F.filter(F.array(*[F.lit(g) for g in range(folds)]),
+        F.explode(F.filter(F.array(*[F.lit(g) for g in needed]),
                            lambda g: g != F.col("fold"))).alias("g"),
     )
     projection, scaled = fit_projection(spark, train, len(table.features), k)
     projected = cut_lineage(projection.project(scaled))
     cand = candidates(spark, eps_grid, ms_grid)
-    spaces_rows = [(g * len(eps_grid) + i, float(e)) for g in range(folds) for i, e in enumerate(eps_grid)]
-    if only is not None:
-        wanted = {(r["fold"], r["candidate_id"]) for r in only.collect()}
+    spaces_rows = [(g * len(eps_grid) + i, float(e)) for g in needed for i, e in enumerate(eps_grid)]
+    if wanted is not None:
         needed_spaces = {g * len(eps_grid) + cid // len(ms_grid) for g, cid in wanted}
         spaces_rows = [s for s in spaces_rows if s[0] in needed_spaces]
     spaces = spark.createDataFrame(spaces_rows, "space int, eps double")
