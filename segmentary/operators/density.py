@@ -284,16 +284,16 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
     links = links.groupBy("space", "cell", "ncell").agg(F.max("t").alias("thr"))
     links = cut_lineage(links.filter(F.col("thr") >= ms0))
 
-    # One graph per (space, ms); runs are numbered densely for the component step.
-    run_id = (F.col("space").cast("long") * F.lit(100_000) + F.col("ms")).alias("run")
+    # One graph per (space, ms): both numbers fill half of the run's 64 bits.
+    run_id = F.shiftleft(F.col("space").cast("long"), 32).bitwiseOR(F.col("ms").cast("long")).alias("run")
     nodes = cell_info.select(run_id, F.col("cell").alias("node"))
     edges = links.select(
         "space", "cell", "ncell", _values(ms_values, lambda m: m <= F.col("thr")).alias("ms")
     ).select(run_id, F.col("cell").alias("u"), F.col("ncell").alias("v"))
     comps = connected_components(nodes, edges)
     comps = comps.select(
-        (F.col("run") / F.lit(100_000)).cast("long").cast("int").alias("space"),
-        (F.col("run") % F.lit(100_000)).cast("int").alias("ms"),
+        F.shiftright("run", 32).cast("int").alias("space"),
+        F.col("run").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("ms"),
         F.col("node").alias("cell"),
         "component",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from segmentary.operators.currency import _FILLED_CTE
 from segmentary.operators.features import _DATED_USABLE_CTE, quoted
 from segmentary.operators.ordering import rank_in_order
-from segmentary.runtime import exact_names
+from segmentary.runtime import broadcast_if_small, exact_names
 
 # Per raw table: its id column, amount column, currency column and whether
 # the category check applies.
@@ -30,7 +30,8 @@ REASONS = ("null_key", "null_amount", "unknown_currency", "null_category")
 
 
 def known_currencies(fx: DataFrame) -> DataFrame:
-    return fx.select(F.col("currency").alias("_known")).distinct()
+    """Currencies with a rate, to be broadcast if few: one code may be that of most rows."""
+    return broadcast_if_small(fx.select(F.col("currency").alias("_known")).distinct())
 
 
 def quarantine(df: DataFrame, source: str, fx: DataFrame) -> DataFrame:
