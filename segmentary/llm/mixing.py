@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentary.llm.running import running_totals
-from segmentary.llm.text import SPACE, pack, words
+from segmentary.llm.text import pack, words
 from segmentary.runtime import cut_lineage
 
 MAX_REPEATS = 3
@@ -62,12 +62,14 @@ def mix_plan(docs: DataFrame, schedule: DataFrame | None = None, seed: int = 17)
     """What the mix takes of every document of ``docs`` (doc_id, text, source).
 
     Returns doc_id, source, size (words), source_size, target (of the source)
-    and copies, an array of (position, words) with an entry for each time the
-    document is used. Documents queue in a random order that the seed fixes; a
-    source's last pass ends inside one document, which gives only its first
-    words. NULL and empty texts have size 0 and no copies. Equal rows share the
-    queue as separate documents. ``schedule`` (source, start, end) defaults to
-    ``cyclic_schedule``.
+    and copies, an array of (position, words, taken) with an entry for each time
+    the document's turn comes. Documents queue in a random order that the seed
+    fixes. ``words`` is the part of the source's target that falls on the
+    document, ``taken`` what the mix takes: texts stay whole, so the document
+    inside which the target is reached counts in full, or not at all if less than
+    half of it is wanted. NULL and empty texts have size 0 and no copies. Equal
+    rows share the queue as separate documents. ``schedule`` (source, start, end)
+    defaults to ``cyclic_schedule``.
     """
     sized = cut_lineage(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -81,11 +83,12 @@ def mix_plan(docs: DataFrame, schedule: DataFrame | None = None, seed: int = 17)
 
     def use(k):
         begin = k * F.col("source_size") + F.col("before")
-        taken = F.least(F.col("size"), F.greatest(want - begin, F.lit(0)))
-        done = F.least((begin + taken / 2) / F.greatest(want, F.lit(1)), F.lit(1.0))
+        share = F.least(F.col("size"), F.greatest(want - begin, F.lit(0)))
+        taken = F.when(2 * share >= F.col("size"), F.col("size")).otherwise(0)
+        done = F.least((begin + share / 2) / F.greatest(want, F.lit(1)), F.lit(1.0))
         a, b = F.col("start"), F.col("end")
         position = (a + b) * done / (a + F.sqrt(F.greatest(a * a + (b * b - a * a) * done, F.lit(0.0))))
-        return F.struct(F.coalesce(position, F.lit(0.0)).alias("position"), taken.alias("words"))
+        return F.struct(F.coalesce(position, F.lit(0.0)).alias("position"), share.alias("words"), taken.alias("taken"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), use), lambda c: c["words"] > 0)
     return known.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
@@ -94,19 +97,11 @@ def mix_plan(docs: DataFrame, schedule: DataFrame | None = None, seed: int = 17)
 def mixed_documents(docs: DataFrame, schedule: DataFrame | None = None, seed: int = 17) -> DataFrame:
     """The training mix itself: rows of ``docs`` in training order, repeated as planned.
 
-    Keeps the columns of ``docs``. The one document at which a source's last
-    pass ends is cut after its last word that is used.
+    Keeps the columns of ``docs`` and their whole texts.
     """
     rows = pack(docs).withColumn("doc_id", F.col("row.doc_id"))
-    plan = mix_plan(docs, schedule, seed).filter(F.size("copies") > 0).select("doc_id", "size", "copies")
+    plan = mix_plan(docs, schedule, seed).select("doc_id", F.filter("copies", lambda c: c["taken"] > 0).alias("copies"))
     # Rows that share a doc_id share its plans too; each pairs with one of them.
-    plan = plan.groupBy("doc_id").agg(F.max(F.struct("size", "copies")).alias("plan"))
-    used = rows.join(plan, "doc_id").select("row", "plan.size", F.explode("plan.copies").alias("copy"))
-    # Pieces end where a word ends, so each holds one word and the white space before it.
-    pieces = F.split("row.text", rf"(?<!{SPACE})(?={SPACE})")
-    text = F.when(F.col("copy.words") < F.col("size"),
-                  F.array_join(F.slice(pieces, F.lit(1), F.col("copy.words").cast("int")), "")
-                  ).otherwise(F.col("row.text"))
-    ordered = used.select(F.col("row").withField("text", text).alias("row"), "copy.position").repartitionByRange(
-        "position").sortWithinPartitions("position")
-    return ordered.select("row.*")
+    plan = plan.filter(F.size("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    used = rows.join(plan, "doc_id").select("row", F.explode("copies.position").alias("position"))
+    return used.repartitionByRange("position").sortWithinPartitions("position").select("row.*")

@@ -38,9 +38,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a curriculum over all sources takes of every document."""
     plan = mixing.mix_plan(table(spark, source_dir, "documents"))
-    taken = F.aggregate("copies", F.lit(0).cast("bigint"), lambda a, c: a + c["words"])
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
-                       F.col("copies.position").alias("positions"))
+    used = F.filter("copies", lambda c: c["taken"] > 0)
+    return plan.select("doc_id", "size", "source_size", "target", (F.size(used) * F.col("size")).alias("taken"),
+                       used["position"].alias("positions"))
 
 
 def shuffled_shards(spark: SparkSession, source_dir: str) -> DataFrame:

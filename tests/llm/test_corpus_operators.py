@@ -151,6 +151,19 @@ def test_mix_meets_targets(docs, no_docs):
     assert mixing.mix_plan(no_docs).count() == 0
 
 
+def test_mixed_texts_stay_whole(spark):
+    rows = [(k, prose(k, 50 + 37 * k % 200), "ab"[k % 2]) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mixed_documents(docs).collect()
+    assert {tuple(r) for r in mixed} <= set(rows)
+    taken = {r.doc_id: sum(c.taken for c in r.copies) for r in mixing.mix_plan(docs).collect()}
+    target = {r.source: r.target for r in mixing.mix_plan(docs).collect()}
+    for source in "ab":
+        words = sum(len(r.text.split()) for r in mixed if r.source == source)
+        assert words == sum(taken[k] for k, _, s in rows if s == source)
+        assert abs(words - target[source]) <= 250 / 2 + 1
+
+
 def test_benchmark_items_are_found(spark, no_docs):
     items = [(k, prose(1000 + k, 14 + 5 * k)) for k in range(8)] + [(90, "too short"), (91, None)]
     edited = items[7][1].split()
