@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentary.llm.running import running_totals
-from segmentary.llm.text import pack, words
+from segmentary.llm.text import ROW_KEY, keyed, words
 from segmentary.runtime import cut_lineage
 
 MAX_REPEATS = 3
@@ -71,14 +71,20 @@ def mix_plan(docs: DataFrame, schedule: DataFrame | None = None, seed: int = 17)
     rows share the queue as separate documents. ``schedule`` (source, start, end)
     defaults to ``cyclic_schedule``.
     """
-    sized = cut_lineage(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size")))
+    return _row_plans(keyed(docs.select("doc_id", "text", "source")), schedule, seed).drop(*ROW_KEY)
+
+
+def _row_plans(rows: DataFrame, schedule: DataFrame | None, seed: int) -> DataFrame:
+    """``mix_plan`` for keyed rows, with their keys."""
+    sized = cut_lineage(rows.select(
+        *ROW_KEY, "row.doc_id", "row.source", F.size(words(F.col("row.text"))).cast("bigint").alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, schedule or cyclic_schedule(sizes.select("source")))
-    queued = running_totals(
-        sized.withColumn("turn", F.xxhash64("doc_id", F.lit(seed))), "source", ["turn", "doc_id", "size"], "size", "before")
+    turn = F.xxhash64(F.coalesce("doc_id", ROW_KEY[0]), F.lit(seed))
+    queued = running_totals(sized.withColumn("turn", turn), "source", ["turn", *ROW_KEY], "size", "before")
     # One row per source; Spark broadcasts it if it is small, and splits hot sources if it isn't.
     known = queued.alias("q").join(targets.alias("t"), F.col("q.source").eqNullSafe(F.col("t.source"))).select(
-        "doc_id", "q.source", "size", "source_size", "target", "start", "end", "before")
+        *ROW_KEY, "doc_id", "q.source", "size", "source_size", "target", "start", "end", "before")
     want = F.round("target").cast("bigint")
 
     def use(k):
@@ -91,7 +97,7 @@ def mix_plan(docs: DataFrame, schedule: DataFrame | None = None, seed: int = 17)
         return F.struct(F.coalesce(position, F.lit(0.0)).alias("position"), share.alias("words"), taken.alias("taken"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), use), lambda c: c["words"] > 0)
-    return known.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return known.select(*ROW_KEY, "doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame | None = None, seed: int = 17) -> DataFrame:
@@ -99,9 +105,10 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame | None = None, seed: in
 
     Keeps the columns of ``docs`` and their whole texts.
     """
-    rows = pack(docs).withColumn("doc_id", F.col("row.doc_id"))
-    plan = mix_plan(docs, schedule, seed).select("doc_id", F.filter("copies", lambda c: c["taken"] > 0).alias("copies"))
-    # Rows that share a doc_id share its plans too; each pairs with one of them.
-    plan = plan.filter(F.size("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    used = rows.join(plan, "doc_id").select("row", F.explode("copies.position").alias("position"))
-    return used.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+    rows = keyed(docs)
+    used = F.filter("copies", lambda c: c["taken"] > 0)
+    places = _row_plans(rows, schedule, seed).select(*ROW_KEY, F.explode(used["position"]).alias("position"))
+    # Equal rows have a plan each; one of the rows stands for all of them.
+    ordered = rows.dropDuplicates(ROW_KEY).join(places, ROW_KEY).select("row", "position").repartitionByRange(
+        "position").sortWithinPartitions("position")
+    return ordered.select("row.*")

@@ -16,7 +16,7 @@ members. Each group gives back a spanning forest of its links, not all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentary.llm.text import pack
+from segmentary.llm.text import ROW_KEY, keyed
 from segmentary.operators.components import connected_components
 from segmentary.runtime import cut_lineage
 
@@ -57,16 +57,17 @@ def fingerprint(text: bytes | None) -> int:
     return int(np.packbits(2 * votes > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs`` (doc_id, text); fp holds the 64 bits as a bigint."""
+def fingerprints(docs: DataFrame, ids: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``ids`` and fp for every row of ``docs`` (ids, text); all are bigints, and fp holds the 64 bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
             prints = np.array([fingerprint(t.as_buffer().to_pybytes() if t.is_valid else None) for t in texts],
                               dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ids), pa.array(prints.view(np.int64))], [*ids, "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, fp bigint")
+    return docs.select(*ids, "text").mapInArrow(run, ", ".join(f"{c} bigint" for c in (*ids, "fp")))
 
 
 def _gray_rank(x: np.ndarray) -> np.ndarray:
@@ -208,6 +209,14 @@ def near_links(prints: DataFrame) -> DataFrame:
     return links.distinct()
 
 
+def with_components(prints: DataFrame) -> DataFrame:
+    """Add ``component``, the same for all fingerprints of a group, to rows with distinct ``fp``."""
+    edges = cut_lineage(near_links(prints).select(F.lit(0).alias("run"), "u", "v"))
+    nodes = edges.select("run", F.explode(F.array("u", "v")).alias("node")).distinct()
+    groups = connected_components(nodes, edges).select(F.col("node").alias("fp"), "component")
+    return prints.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, fp, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -216,21 +225,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     thousands of copies cost no more than one.
     """
     found = cut_lineage(fingerprints(docs))
-    prints = cut_lineage(found.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    edges = cut_lineage(near_links(prints).select(F.lit(0).alias("run"), "u", "v"))
-    nodes = edges.select("run", F.explode(F.array("u", "v")).alias("node")).distinct()
-    groups = connected_components(nodes, edges).select(F.col("node").alias("fp"), "component")
-    members = prints.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    members = with_components(cut_lineage(found.groupBy("fp").agg(F.min("doc_id").alias("first_id"))))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = members.join(smallest, "component").select("fp", "component_id")
     return found.join(labels, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs``, with all their columns, whose doc_id is the smallest in its group.
+    """One row of ``docs`` for each group, with all its columns: the one with the smallest doc_id.
 
-    Rows with the same doc_id count as one document; one of them stays.
+    Rows are told apart by all their columns, so doc_id may be NULL, which comes
+    last, or shared by different texts.
     """
-    chosen = near_duplicate_groups(docs).filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    rows = pack(docs).withColumn("doc_id", F.col("row.doc_id"))
-    return rows.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    rows = keyed(docs)
+    found = fingerprints(rows.select(*ROW_KEY, "row.doc_id", "row.text"), [*ROW_KEY, "doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY)).alias("first")
+    members = with_components(cut_lineage(found.groupBy("fp").agg(first)))
+    chosen = members.groupBy("component").agg(F.min("first").alias("first")).select("first.*").select(*ROW_KEY)
+    return rows.join(chosen, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")

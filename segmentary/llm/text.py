@@ -26,6 +26,19 @@ def pack(df: DataFrame, name: str = "row") -> DataFrame:
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(name))
 
 
+# Columns that tell rows apart.
+ROW_KEY = ["key_a", "key_b"]
+
+
+def keyed(df: DataFrame) -> DataFrame:
+    """``pack(df)`` with ``ROW_KEY``, a 128-bit hash of all columns: only equal rows share one.
+
+    Hashes pass over NULLs, so that the places of the NULLs are hashed too.
+    """
+    nulls = [F.col(f"row.`{c}`").isNull() for c in df.columns]
+    return pack(df).select("row", *[F.xxhash64(F.lit(k), "row", *nulls).alias(c) for k, c in enumerate(ROW_KEY)])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is evaluated once, even if ``body`` uses it in a lambda function.
 

@@ -111,6 +111,16 @@ def test_near_duplicate_groups(spark, docs, no_docs, monkeypatch, crowded):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_rows_without_their_own_id_are_kept(spark):
+    rows = [(None, prose(1), "a"), (None, prose(2), "a"), (None, prose(2), "a"), (7, prose(3), "a"), (7, prose(4), "a"),
+            (8, prose(3), "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, {*rows[:5]}))
+    mixed = [tuple(r) for r in mixing.mixed_documents(docs).collect()]
+    assert sorted(map(str, mixed)) == sorted(map(str, rows))
+
+
 def test_url_rules(spark):
     urls = ["https://Spam.net/buy/%d" % i for i in range(60)] + ["https://fine.net/a?q=%d" % i for i in range(60)]
     urls += ["http://a.b.org/x#y", "http://example.org/en/12", None, "no-scheme.org/x", "http://notorg/", "http://org"]
