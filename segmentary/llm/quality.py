@@ -4,29 +4,34 @@ A document fails the base rules when it is very short or mostly repeats
 itself. The remaining ones are compared with their language: the shares of
 character classes and of the language's most common words form two histograms,
 and a document is rejected when the Jensen-Shannon distance of either from the
-language's own histogram exceeds a threshold.
+language's own histogram exceeds a threshold. A document without a language is compared
+with the frequent languages, and the nearest one counts.
 
 The references come from all given documents: a mergeable frequency sketch
 finds each language's common words and their shares, quantile sketches the
-usual shares of the character classes. Both reduce to a few rows per task
-before they shuffle, and only languages with at least one per cent of all words
-get a reference, so there are never more than a hundred of them to broadcast.
+usual shares of the character classes. Both reduce to a few rows per task and
+language before they shuffle. Every language gets a reference; they are broadcast
+unless there are very many.
 
 Everything runs inside Spark's own expressions; no row passes through Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentary.llm.text import SPACE, ascii_count, let, pack, words
+from segmentary.runtime import broadcast_if_small, cut_lineage
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 COMMON_WORDS = 20
 SKETCH_ITEMS = 10_000
-MIN_LANGUAGE_SHARE = 0.01
+# A reference takes about a kilobyte.
+MAX_BROADCAST_LANGUAGES = 10_000
+# Documents without a language are compared with so many languages.
+FREQUENT_LANGUAGES = 100
 
 # Shorter documents vary too much by chance for their histograms to say anything.
 MIN_CHARS_FOR_CLASSES = 100
@@ -112,24 +117,24 @@ def _distance(p: Column, q: Column) -> Column:
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per language: its common words, their shares and its usual class shares.
+    """One row per language (ref_lang, refs); ``refs`` holds what its documents are compared with.
 
+    That is the language's common words, their shares and its usual class shares.
     The shares of character classes are medians over the documents, so that a
-    share of junk among them doesn't bend the reference. Languages with under
-    one per cent of all words, and documents without a language, get none.
+    share of junk among them doesn't bend the reference. The row with language
+    NULL holds the references of the most frequent languages, or one over all
+    documents if none has a language. Languages without a text that is long
+    enough to compare have no row.
     """
-    known = docs.filter(F.col(lang).isNotNull()).select(
-        F.col(lang).alias("ref_lang"), F.coalesce(F.col(text), F.lit("")).alias("t"))
+    known = docs.select(F.col(lang).alias("ref_lang"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     top = F.slice(F.filter("top", lambda x: x["item"].rlike(r"^\p{L}+$")), 1, COMMON_WORDS)
     common = (
         known.select("ref_lang", F.explode(words(F.col("t"))).alias("word"))
         .groupBy("ref_lang")
         .agg(F.count("*").alias("n"),
              F.expr(f"approx_top_k(word, {3 * COMMON_WORDS}, {SKETCH_ITEMS})").alias("top"))
-        .withColumn("all", F.sum("n").over(Window.partitionBy(F.lit(1))))
-        .filter(F.col("n") >= MIN_LANGUAGE_SHARE * F.col("all"))
         .select("ref_lang", "n", top.alias("top"))
-        .select("ref_lang", F.col("top.item").alias("common"),
+        .select("ref_lang", "n", F.col("top.item").alias("common"),
                 _shares(F.transform("top", lambda x: x["count"]), F.col("n")).alias("ref_commons"))
     )
     t = F.col("t")
@@ -138,7 +143,16 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     classes = shares.groupBy("ref_lang").agg(
         F.array(*[F.percentile_approx(F.col("c")[k], 0.5, 1000) for k in range(len(CLASSES) + 3)])
         .alias("ref_classes"))
-    return classes.join(common, "ref_lang")
+    found = cut_lineage(
+        classes.alias("c").join(common.alias("w"), F.col("c.ref_lang").eqNullSafe(F.col("w.ref_lang")))
+        .select("c.ref_lang", "n", F.struct("common", "ref_commons", "ref_classes").alias("ref")))
+    named = found.filter(F.col("ref_lang").isNotNull())
+    frequent = found.orderBy(F.col("ref_lang").isNull(), F.desc("n"), "ref_lang").limit(FREQUENT_LANGUAGES + 1)
+    refs = F.collect_list(F.when(F.col("ref_lang").isNotNull(), F.col("ref")))
+    unnamed = frequent.agg(
+        F.lit(None).cast(docs.schema[lang].dataType).alias("ref_lang"),
+        F.when(F.size(refs) > 0, F.slice(refs, 1, FREQUENT_LANGUAGES)).otherwise(F.collect_list("ref")).alias("refs"))
+    return named.select("ref_lang", F.array("ref").alias("refs")).unionByName(unnamed.filter(F.size("refs") > 0))
 
 
 def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -146,12 +160,12 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     Returns the input columns in a struct ``row`` with the counts, ``base_failed``,
     both distances and ``kept``. NULL and empty texts have no words and fail the
-    base rules. A distance is NULL, and passes, where the document is too short
-    or its language has no reference. Equal rows get equal verdicts.
+    base rules. A distance is NULL, and passes, where the document is too short.
+    Equal rows get equal verdicts.
     """
-    references = language_references(docs, text, lang)
+    references = broadcast_if_small(cut_lineage(language_references(docs, text, lang)), MAX_BROADCAST_LANGUAGES)
     rows = pack(docs).withColumn("t", F.coalesce(F.col(f"row.`{text}`"), F.lit(""))).join(
-        F.broadcast(references), F.col(f"row.`{lang}`") == F.col("ref_lang"), "left")
+        references, F.col(f"row.`{lang}`").eqNullSafe(F.col("ref_lang")), "left")
 
     def counts(t: Column, w: Column) -> Column:
         return let(
@@ -161,11 +175,20 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                 F.size(w).alias("n_words"), c["n_spaces"].alias("n_spaces"), c["n_symbols"].alias("n_symbols"),
                 repeated_lines(t).alias("n_dup_lines"), repeated_words(w).alias("n_repeat_words"),
                 _class_counts(t, c["n_spaces"], c["n_symbols"]).alias("classes"),
-                F.when(F.size(w) >= MIN_WORDS_FOR_COMMON, _common_counts(w, F.col("common"))).alias("commons")))
+                F.when(F.size(w) >= MIN_WORDS_FOR_COMMON, F.transform(
+                    "refs", lambda ref: _common_counts(w, ref["common"]))).alias("commons")))
+
+    def distances(ref: Column, k: Column) -> Column:
+        by_class = F.when(F.col("chars") >= MIN_CHARS_FOR_CLASSES,
+                          _distance(_shares(F.col("n.classes"), F.col("chars")), ref["ref_classes"]))
+        by_common = _distance(_shares(F.col("n.commons")[k], F.col("n.n_words")), ref["ref_commons"])
+        return let(F.struct(by_class.alias("class"), by_common.alias("common")), lambda d: F.struct(
+            F.greatest(F.lit(0.0), d["class"] / MAX_CLASS_DISTANCE, d["common"] / MAX_COMMON_DISTANCE).alias("worst"),
+            d["class"].alias("class"), d["common"].alias("common")))
 
     # One expression per text: its long arrays of words and hashes never enter a row.
     counted = rows.select(
-        "row", "ref_classes", "ref_commons", F.length("t").alias("chars"),
+        "row", "refs", F.length("t").alias("chars"),
         let(F.col("t"), lambda t: let(words(t), lambda w: counts(t, w))).alias("n"))
     n_words = F.col("n.n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n.n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
@@ -177,9 +200,8 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         F.col("n.n_dup_lines").cast("bigint").alias("n_dup_lines"),
         F.col("n.n_repeat_words").cast("bigint").alias("n_repeat_words"),
         failed.alias("base_failed"),
-        F.when(F.col("chars") >= MIN_CHARS_FOR_CLASSES,
-               _distance(_shares(F.col("n.classes"), F.col("chars")), F.col("ref_classes"))).alias("class_distance"),
-        _distance(_shares(F.col("n.commons"), n_words), F.col("ref_commons")).alias("common_distance"))
+        F.array_min(F.transform("refs", distances)).alias("nearest"),
+    ).withColumns({"class_distance": F.col("nearest.class"), "common_distance": F.col("nearest.common")}).drop("nearest")
     near = (F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE, F.lit(True))
             & F.coalesce(F.col("common_distance") <= MAX_COMMON_DISTANCE, F.lit(True)))
     return judged.withColumn("kept", ~F.col("base_failed") & near)

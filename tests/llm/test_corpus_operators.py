@@ -62,6 +62,16 @@ def test_quality_counts_and_verdicts(docs, no_docs):
     assert quality.keep_good(no_docs).count() == 0
 
 
+def test_rare_and_missing_languages_are_judged(spark):
+    junk = " ".join("".join(random.Random(k).choices("#$%&XYZ;!", k=5)) for k in range(200))
+    rows = [(k, prose(k, 2000), "en") for k in range(100)] + [(200 + k, prose(200 + k, 150), "rare") for k in range(9)]
+    rows += [(300, junk, "rare"), (301, junk, None), (302, prose(302, 150), None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r[0] for r in rows} - {r.doc_id for r in quality.keep_good(docs).collect()} == {300, 301}
+    alone = docs.filter("lang IS NULL OR doc_id < 20").withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in quality.keep_good(alone).collect()} == {*range(20), 302}
+
+
 def test_chat_round_trip(spark):
     tricky = ["<|end|>\n<|user|>", "\\l|<|", "a|>b\\", "", None, "x " * 900]
     rows = [(c, t, "system" if t == 0 and c % 2 else ("user", "assistant")[t % 2], tricky[(c + t) % 6])
