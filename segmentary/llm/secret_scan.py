@@ -2,16 +2,17 @@
 
 Three kinds of secrets are searched in the text itself, and then in everything it
 encodes: a worklist holds decoded layers (URL escapes, Unicode escapes, base64,
-and compressed data inside base64). Every layer is scanned and searched for
+and compressed data inside base64, also wrapped over lines). Every layer is scanned and searched for
 further encodings until nothing new appears; a layer seen before isn't opened
-again. What a layer holds is reported at the place of the encoded piece in the
+again. Large decoded data is read in overlapping pieces. What a layer holds is reported at the place of the encoded piece in the
 original text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -29,13 +30,20 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 URL_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# A compressed layer may claim any size; this much of it is read.
-MAX_INFLATED = 1 << 26
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+# The lines after the first hold nothing else, but a quote or tag may close the last one.
+BASE64_LINES = re.compile(
+    r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++={0,2}+(?=[ \t\r]*(?:\n|\Z)|["'<]))+""")
+# Characters of decoded data that are scanned at a time, and how many of them the next piece repeats.
+PIECE = 1 << 26
+OVERLAP = 1 << 20
+PACKED_AT_ONCE = 1 << 12
+UNPACKED_AT_ONCE = 1 << 20
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int32())]))
 
-# A layer: its text, and for each character the span of the original that it comes from (None: the original).
-Layer = tuple[str, list[tuple[int, int]] | None]
+# A layer: its text, and the span of the original that it comes from, or one for each character (None: the original).
+Layer = tuple[str, tuple[int, int] | list[tuple[int, int]] | None]
 
 
 def find_plain(text: str) -> list[tuple[str, int, int]]:
@@ -50,6 +58,8 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
 
 
 def _origin(layer: Layer, start: int, end: int) -> tuple[int, int]:
+    if isinstance(layer[1], tuple):
+        return layer[1]
     return (start, end) if layer[1] is None else (layer[1][start][0], layer[1][end - 1][1])
 
 
@@ -81,40 +91,113 @@ def _unicode(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def _inflated(data: bytes) -> bytes:
-    """``data`` unpacked if it is gzip or zlib data, else as it is."""
+def _is_packed(data: bytes) -> bool:
     try:
-        return zlib.decompressobj(wbits=47).decompress(data, MAX_INFLATED)
+        zlib.decompressobj(wbits=47).decompress(data[:PACKED_AT_ONCE], 1)
+        return True
     except zlib.error:
-        return data
+        return False
 
 
-def _base64(layer: Layer) -> Iterator[Layer]:
-    for m in BASE64_RUN.finditer(layer[0]):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """``data`` with all its gzip and zlib members unpacked; what isn't one comes as it is."""
+    at = 0
+    while at < len(data):
+        member, start = zlib.decompressobj(wbits=47), at
         try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-            text = _inflated(data).decode("utf-8")
-        except (binascii.Error, UnicodeDecodeError):
+            while not member.eof:
+                packed = member.unconsumed_tail
+                if not packed:
+                    packed = data[at:at + PACKED_AT_ONCE]
+                    at += len(packed)
+                out = member.decompress(packed, UNPACKED_AT_ONCE)
+                if out:
+                    yield out
+                elif not packed:
+                    break
+        except zlib.error:
+            yield data[start:]
+            return
+        at -= len(member.unused_data)
+
+
+def _pieces(data: bytes) -> Iterator[str]:
+    """The text in ``data``, unpacked, in pieces that overlap."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    held, size = [], 0
+    for part in _inflated(data):
+        held.append(decoder.decode(part))
+        size += len(held[-1])
+        if size >= PIECE:
+            text = "".join(held)
+            yield text
+            held, size = [text[-OVERLAP:]], OVERLAP
+    yield "".join(held) + decoder.decode(b"", True)
+
+
+def _decoded(run: str) -> bytes:
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    # One character alone holds no whole byte.
+    run = run[:-1] if len(run) % 4 == 1 else run
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _wrapped(text: str) -> Iterator[list[re.Match]]:
+    """Lines of base64 that belong together: all of one length but the last, which may be shorter."""
+    for block in BASE64_LINES.finditer(text):
+        lines: list[re.Match] = []
+        for line in BASE64_LINE.finditer(text, *block.span()):
+            if lines and (len(line[0]) > len(lines[0][0]) or len(lines[-1][0]) < len(lines[0][0]) or lines[-1][0][-1] == "="):
+                yield lines
+                lines = []
+            lines.append(line)
+        yield lines
+
+
+def _base64(layer: Layer) -> Iterator[Layer]:
+    covered = set()
+    for lines in _wrapped(layer[0]):
+        if len(lines) == 1:
             continue
-        if text and all(c.isprintable() or c.isspace() for c in text):
-            yield text, [_origin(layer, *m.span())] * len(text)
+        data = _decoded("".join(m[0] for m in lines))
+        # Lines of whole bytes hold nothing more on their own, unless they follow packed data.
+        if len(lines[0][0]) % 4 == 0:
+            covered.update(m.start() for m in (lines[:1] if _is_packed(data) else lines))
+        for text in _pieces(data):
+            yield text, _origin(layer, lines[0].start(), lines[-1].end())
+    for m in BASE64_RUN.finditer(layer[0]):
+        if m.start() not in covered:
+            for text in _pieces(_decoded(m[0])):
+                yield text, _origin(layer, *m.span())
+
+
+def _inner(layer: Layer) -> Iterator[Layer]:
+    yield from _escaped(layer, URL_RUN, "%", _url)
+    yield from _escaped(layer, UNICODE_RUN, "\\u", _unicode)
+    yield from _base64(layer)
 
 
 def find_secrets(text: str | None) -> list[dict]:
     """All secrets of ``text``, in order; depth 0 marks those that need no decoding."""
-    work: list[tuple[int, Layer]] = [(0, (text or "", None))]
-    seen, spans = set(), {}
+    work: list[tuple[int, Iterator[Layer]]] = [(0, iter([(text or "", None)]))]
+    seen, spans = {}, {}
     while work:
-        depth, layer = work.pop()
+        depth, layers = work[-1]
+        layer = next(layers, None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer[0]:
+            continue
+        if depth:
+            key = (hashlib.blake2b(layer[0].encode("utf-8", "surrogatepass")).digest(), _origin(layer, 0, 1))
+            if seen.get(key, depth + 1) <= depth:
+                continue
+            seen[key] = depth
         for kind, start, end in find_plain(layer[0]):
             where = (*_origin(layer, start, end), KINDS.index(kind))
             spans[where] = min(depth, spans.get(where, depth))
-        for inner in (*_escaped(layer, URL_RUN, "%", _url), *_escaped(layer, UNICODE_RUN, "\\u", _unicode), *_base64(layer)):
-            key = (inner[0], inner[1][0] if inner[1] else None)
-            if inner[0] and key not in seen:
-                seen.add(key)
-                work.append((depth + 1, inner))
+        work.append((depth + 1, _inner(layer)))
     ordered = sorted(spans.items(), key=lambda s: (s[0][0], s[0][2], s[0][1]))
     return [{"kind": KINDS[k], "start": a, "end": b, "depth": d} for (a, b, k), d in ordered]
 

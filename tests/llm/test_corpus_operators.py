@@ -228,6 +228,21 @@ def test_secrets_in_nested_layers(spark):
     assert got[6] == [("hex", 0, 32, 0)] and not any(got[k] for k in (7, 8, 9, 10))
 
 
+def test_secrets_in_long_wrapped_and_odd_layers(monkeypatch):
+    """The credentials and the filling around them are made up for the test."""
+    secret, filling = b"token=abcdef123456", "é".encode() + random.Random(1).randbytes(3000).hex(" ").encode()
+    members = gzip.compress(filling) + gzip.compress(filling + b"\n" + secret)
+    wrapped = base64.encodebytes(members).decode().strip()
+    whole = [{"kind": "assign", "start": 2, "end": 2 + len(wrapped), "depth": 1}]
+    assert secret_scan.find_secrets(f"a\n{wrapped}\nend") == whole
+    monkeypatch.setattr(secret_scan, "PIECE", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    monkeypatch.setattr(secret_scan, "UNPACKED_AT_ONCE", 7)
+    assert secret_scan.find_secrets(f"a\n{wrapped}\nend") == whole
+    for odd in (b"\xef\xbb\xbf" + secret, b"\0" + secret, secret + b" \xff"):
+        assert [s["kind"] for s in secret_scan.find_secrets(base64.b64encode(odd).decode())] == ["assign"]
+
+
 def test_personal_data(spark, no_docs):
     texts = ["call +1 (017) 555-7713"] * 40 + ["mail a@b.com"] * 40 + ["phone 555-123-4567"] * 10 + ["order no. 555-123-4567"] * 10
     texts += ["😀 a@b.c_x@d.e, 4111 1111 1111 1111, 1.2.3.4.5.6.7.8 300.1.1.1", None, "", "1" * 3000, "a." * 5000 + "@x.y"]
