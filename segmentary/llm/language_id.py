@@ -16,14 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentary.runtime import cut_lineage
+
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 EMBEDDING = 8
 FILTERS = 24
 STEPS = 700
 BATCH = 128
-# Training sample: about this many labelled documents, shared equally by the languages.
+# Training sample: about this many labelled documents, shared equally by the languages, but enough for each.
 SAMPLE = 6000
+LEAST_PER_LANGUAGE = 60
 SAMPLE_CHARS = 1000
 WINDOWS_AT_ONCE = 256
 UNKNOWN = "und"
@@ -101,21 +104,26 @@ def windows(text: bytes) -> np.ndarray:
 
 
 def train(samples: list[tuple[str, str]], seed: int = 7) -> ByteNet:
-    """Fit a network to (text, language) pairs with Adam, on windows of mixed lengths."""
+    """Fit a network to (text, language) pairs with Adam, on windows of mixed lengths.
+
+    Beyond a hundred languages, steps grow with their number.
+    """
     classes = sorted({lang for _, lang in samples})
     net = ByteNet(classes, seed)
     rng = np.random.default_rng(seed)
-    rows = [(w, classes.index(lang)) for text, lang in samples for w in windows(text.encode())]
+    number = {lang: k for k, lang in enumerate(classes)}
+    steps = STEPS * max(100, len(classes)) // 100
+    rows = [(w, number[lang]) for text, lang in samples for w in windows(text.encode())]
     x, y = np.array([w for w, _ in rows]), np.array([c for _, c in rows])
     mean = {k: np.zeros_like(v) for k, v in net.w.items()}
     square = {k: np.zeros_like(v) for k, v in net.w.items()}
-    for step in range(1, STEPS + 1):
+    for step in range(1, steps + 1):
         pick = rng.integers(0, len(x), BATCH)
         batch = x[pick].copy()
         # Short texts occur too: blank the end of every second window.
         short = rng.integers(8, WINDOW, BATCH // 2)
         batch[:BATCH // 2][np.arange(WINDOW)[None] >= short[:, None]] = 0
-        rate = 0.01 * (1 - step / (STEPS + 1))
+        rate = 0.01 * (1 - step / (steps + 1))
         for k, g in net.gradients(batch, y[pick]).items():
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.001 * (g * g - square[k])
@@ -128,16 +136,18 @@ def training_sample(labelled: DataFrame, size: int = SAMPLE) -> list[tuple[str,
     """About ``size`` texts with languages, balanced, chosen by a hash of doc_id; the same on every run.
 
     Only this sample reaches the driver, ``SAMPLE_CHARS`` characters from the
-    middle of each text. Languages beyond the hundred most frequent aren't learned.
+    middle of each text. With many languages it grows to about
+    ``LEAST_PER_LANGUAGE`` texts of each.
     """
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(100).collect()
-    if not counts:
+    counts = cut_lineage(labelled.groupBy("lang").count())
+    languages = counts.count()
+    if not languages:
         return []
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, size / len(counts) / r["count"]))])
+    shares = counts.select("lang", (max(LEAST_PER_LANGUAGE, size / languages) / F.col("count")).alias("share"))
     luck = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1e6
     middle = F.substr("text", F.greatest(F.floor(F.length("text") / 2) - SAMPLE_CHARS // 2, F.lit(0)).cast("int") + 1,
                       F.lit(SAMPLE_CHARS))
-    chosen = labelled.filter(luck < share[F.col("lang")]).select("doc_id", middle.alias("text"), "lang")
+    chosen = labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").filter(luck < F.col("share")).select("doc_id", middle.alias("text"), "lang")
     return [(r["text"], r["lang"]) for r in chosen.orderBy("doc_id", "text", "lang").collect()]
 
 

@@ -213,6 +213,16 @@ def test_language_accuracy_on_held_out(spark):
     assert {r.lang_pred for r in language_id.identify(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_all_of_many_languages_are_learned(spark):
+    """Every made-up language has three syllables of its own."""
+    rng = random.Random(5)
+    parts = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(3)] for _ in range(130)]
+    rows = [(k, " ".join(rng.choices(parts[k % 130], k=60)), f"l{k % 130}") for k in range(130 * 12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = language_id.identify(docs, F.col("doc_id") >= 260).filter("doc_id < 260").collect()
+    assert sum(r.lang_pred == rows[r.doc_id][2] for r in got) >= 0.97 * 260
+
+
 def test_secrets_in_nested_layers(spark):
     secret = "token=abcdef123456"
     url = "".join(f"%{b:02X}" for b in secret.encode())
