@@ -3,8 +3,8 @@
 A listed rule fits its host and all subdomains where the path starts with the
 rule's path; the longest fitting rule decides. All other URLs are judged by
 association rules: FP-growth finds combinations of URL tokens that often occur
-with a bad label, and those with enough support and confidence block a URL that
-holds the whole combination. An inverted index from a rule's rarest token to the
+with a bad label, and those on enough bad pages and with enough confidence block a
+URL that holds the whole combination. An inverted index from a rule's rarest token to the
 rule keeps the rules to try per URL few.
 """
 
@@ -18,8 +18,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_SUPPORT = 0.005
-# A combination on fewer pages may be chance, however small the sample.
+from segmentary.runtime import cut_lineage
+
+# A combination on fewer bad pages may be chance; on so many it counts, however large the crawl.
 MIN_PAGES = 30
 MIN_CONFIDENCE = 0.7
 # Not a token: tokens hold letters and digits only.
@@ -50,23 +51,39 @@ def url_tokens(url: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(plain, r"[^\p{L}0]+")), "")
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES,
                min_confidence: float = MIN_CONFIDENCE) -> list[tuple[tuple[str, ...], float]]:
     """Token combinations that foretell a bad label, from rows (url, bad); with their confidence.
 
     Rules that hold a shorter rule's tokens add nothing and are dropped. Without
-    labelled rows there are no rules.
+    labelled rows there are no rules. Single tokens are judged first: combinations
+    are only sought among those that are on enough bad pages but no rule themselves.
     """
-    baskets = labelled.select(F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD)))
-                              .otherwise(url_tokens(F.col("url"))).alias("items")).filter(F.size("items") > 0)
-    support = min(1.0, max(min_support, MIN_PAGES / max(1, baskets.count())))
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD))).collect()
-    rules: list[tuple[tuple[str, ...], float]] = []
-    for r in sorted(found, key=lambda r: (len(r["antecedent"]), sorted(r["antecedent"]))):
-        if not any(set(kept) <= set(r["antecedent"]) for kept, _ in rules):
-            rules.append((tuple(sorted(r["antecedent"])), r["confidence"]))
-    return rules
+    pages = labelled.select(url_tokens(F.col("url")).alias("items"), F.coalesce("bad", F.lit(False)).alias("bad"))
+    tokens = pages.select(F.explode("items").alias("token"), "bad").groupBy("token").agg(
+        F.count_if("bad").alias("bad"), F.count("*").alias("n")).filter(F.col("bad") >= min_pages).collect()
+    rules = [((t["token"],), t["bad"] / t["n"]) for t in sorted(tokens) if t["bad"] >= min_confidence * t["n"]]
+    open_tokens = {t["token"] for t in tokens} - {t for (t,), _ in rules}
+    if not open_tokens:
+        return rules
+
+    @F.pandas_udf("array<string>")
+    def still_open(items: pd.Series) -> pd.Series:
+        return items.map(lambda own: [t for t in own if t in open_tokens])
+
+    baskets = cut_lineage(pages.select(still_open("items").alias("items"), "bad").filter(F.size("items") > 0).select(
+        F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")))
+    # Half a page less, so that rounding doesn't ask for one more.
+    sets = cut_lineage(FPGrowth(minSupport=(min_pages - 0.5) / baskets.count()).fit(baskets).freqItemsets.select(
+        F.array_sort("items").alias("items"), "freq"))
+    bad = sets.filter(F.array_contains("items", BAD)).select(
+        F.array_remove("items", BAD).alias("items"), F.col("freq").alias("bad"))
+    found = bad.join(sets, "items").filter(F.col("bad") >= min_confidence * F.col("freq")).collect()
+    longer: list[tuple[tuple[str, ...], float]] = []
+    for r in sorted(found, key=lambda r: (len(r["items"]), r["items"])):
+        if not any(set(kept) <= set(r["items"]) for kept, _ in longer):
+            longer.append((tuple(r["items"]), r["bad"] / r["freq"]))
+    return rules + longer
 
 
 def rule_confidence(rules: list[tuple[tuple[str, ...], float]]):

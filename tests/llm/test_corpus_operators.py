@@ -145,6 +145,13 @@ def test_url_rules(spark):
     assert url_rules.mine_rules(pages.limit(0).withColumn("bad", F.lit(True))) == []
 
 
+def test_small_bad_hosts_are_found_in_large_crawls(spark):
+    url = F.when(F.col("id") < 40, "http://spam.net/x").when(F.col("id") < 80, "http://fine.org/buy/x").when(
+        F.col("id") < 120, "http://mixed.org/x").when(F.col("id") < 160, "http://mixed.org/buy/x").otherwise("http://fine.org/x")
+    pages = spark.range(20_000).select(url.alias("url"), ((F.col("id") < 40) | F.col("id").between(120, 159)).alias("bad"))
+    assert url_rules.mine_rules(pages) == [(("net",), 1.0), (("spam",), 1.0), (("buy", "mixed"), 1.0)]
+
+
 def test_mix_meets_targets(docs, no_docs):
     plan = mixing.mix_plan(docs).collect()
     assert len(plan) == docs.count()
