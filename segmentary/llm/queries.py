@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentary.llm import (
-    decontaminate, language_id, mixing, personal_data, quality, secret_scan, sharding, simhash, url_rules)
+    decontaminate, language_id, minhash, mixing, personal_data, quality, secret_scan, sharding, simhash, url_rules, whitening)
 from segmentary.runtime import cut_lineage
 
 URL_RULES = (
@@ -112,3 +112,14 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[_count_kind(strict, k).alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(_joined(strict), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of every document among those that share 80 % of their shingles; the smallest doc_id is kept."""
+    groups = minhash.near_duplicate_groups(table(spark, source_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's leading 16 uncorrelated coordinates of variance 1."""
+    return whitening.component_table(table(spark, source_dir, "embeddings"))
