@@ -17,6 +17,7 @@ from segmentary.operators import silhouette as sil
 from segmentary.operators.features import FeatureTable
 from segmentary.plans import segmentation as seg
 from segmentary.plans.feature_jobs import build_feature_table
+from segmentary.plans.segmenter import Segmenter
 from segmentary.runtime import cut_lineage, run_dir
 from segmentary.sources import feature_io
 from segmentary.sources.tables import SCHEMAS, table_stamp
@@ -319,6 +320,24 @@ def search_with_sampled_silhouette(spark: SparkSession, source_dir: str, out_dir
     return result.scores
 
 
+def tune_all_parameters(spark: SparkSession, source_dir: str, n_components=(2, 3), eps=seg.EPS_GRID,
+                        min_samples=seg.MIN_SAMPLES_GRID, out_dir: str | None = None) -> DataFrame:
+    """Search any values of all three parameters, refit the best on all customers and write their labels."""
+    table = features_of(spark, source_dir)
+    result = seg.grid_search(spark, table, eps_grid=eps, ms_grid=min_samples, k_grid=n_components)
+    parameters = seg.candidates(spark, eps, min_samples, n_components).select("candidate_id", "n_components")
+    scored = result.scores.join(F.broadcast(parameters), "candidate_id")
+    # Scores that differ by rounding only are equal; the first candidate wins.
+    highest = scored.agg(F.max("mean_score")).first()[0]
+    best = scored.filter(F.col("mean_score") >= highest - 1e-9).orderBy("candidate_id").first()
+    segmenter = Segmenter(features="x", **{name: best[name] for name in ("eps", "min_samples", "n_components")})
+    customers = table.matrix()
+    segmenter.fit(customers).transform(customers).select("psid", "label").write.mode("overwrite").parquet(
+        f"{out_dir or run_dir(spark, 'tune-all')}/labels")
+    return scored.select("candidate_id", "n_components", "eps", "min_samples", "mean_score", "folds_passed",
+                         (F.col("candidate_id") == best["candidate_id"]).alias("is_best"))
+
+
 def best_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winning candidate of the search."""
     return search_of(spark, source_dir).best()

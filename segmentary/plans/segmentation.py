@@ -9,6 +9,7 @@ contiguous folds, refitting scaling and components per fold, and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,18 +72,19 @@ def fit_segments(spark: SparkSession, table: FeatureTable, eps: float = 0.5,
 
 
 # The parameter grid of the search: eps 0.1 to 1.0 in steps of 0.1, and
-# min_samples 6 to 10; candidate ids run over eps first, then min_samples.
+# min_samples 6 to 10, on three components.
 EPS_GRID = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 MIN_SAMPLES_GRID = (6, 7, 8, 9, 10)
+K_GRID = (3,)
 N_FOLDS = 5
 # The count gate: a clustering scores only with this many segments (noise excluded).
 GATE = (4, 7)
 
 
-def candidates(spark: SparkSession, eps_grid=EPS_GRID, ms_grid=MIN_SAMPLES_GRID) -> DataFrame:
-    rows = [(i * len(ms_grid) + j, float(e), int(m))
-            for i, e in enumerate(eps_grid) for j, m in enumerate(ms_grid)]
-    return spark.createDataFrame(rows, "candidate_id int, eps double, min_samples int")
+def candidates(spark: SparkSession, eps_grid=EPS_GRID, ms_grid=MIN_SAMPLES_GRID, k_grid=K_GRID) -> DataFrame:
+    """candidate_id, eps, min_samples, n_components; ids run over eps first, n_components last."""
+    rows = [(i, float(e), int(m), int(k)) for i, (e, m, k) in enumerate(product(eps_grid, ms_grid, k_grid))]
+    return spark.createDataFrame(rows, "candidate_id int, eps double, min_samples int, n_components int")
 
 
 def fold_of(position: F.Column, n: int, folds: int = N_FOLDS) -> F.Column:
@@ -133,55 +135,58 @@ def best_candidate(scores: DataFrame) -> DataFrame:
 
 
 def fold_runs(spark: SparkSession, table: FeatureTable, eps_grid=EPS_GRID,
-              ms_grid=MIN_SAMPLES_GRID, folds: int = N_FOLDS, k: int = 3,
+              ms_grid=MIN_SAMPLES_GRID, folds: int = N_FOLDS, k_grid=K_GRID,
               only: DataFrame | None = None):
     """Cluster every fold's training customers for every candidate.
 
-    Returns (projected, runs) where ``projected`` holds per fold g the
-    training rows (g, psid, position, x, z, PC1..PC3) and ``runs`` holds
-    (g, candidate_id, eps, min_samples, position, label). ``only`` limits
-    the work to the (fold, candidate_id) pairs it lists.
+    Returns (projected, runs). ``projected`` holds a point set g for every fold and
+    number of components: (g, psid, position, x, z, PC1..PCk), where components
+    beyond the set's number are 0 and so don't change a distance. ``runs`` holds
+    (g, fold, candidate_id, eps, min_samples, position, label). ``only`` limits the
+    work to the (fold, candidate_id) pairs it lists.
     """
-    wanted = None if only is None else {(r["fold"], r["candidate_id"]) for r in only.collect()}
-    needed = range(folds) if wanted is None else sorted({g for g, _ in wanted})
+    if not all(1 <= k <= len(PCS) for k in k_grid):
+        raise ValueError("segments are found in one to three components")
+    pairs = {(f, c) for f in range(folds) for c in range(len(eps_grid) * len(ms_grid) * len(k_grid))}
+    if only is not None:
+        pairs &= {(r["fold"], r["candidate_id"]) for r in only.collect()}
+    # A clustering space is a point set and an eps; all min_samples share it.
+    wanted = sorted({(f * len(k_grid) + c % len(k_grid), c // (len(ms_grid) * len(k_grid))) for f, c in pairs})
+    spaces = spark.createDataFrame(
+        [(g * len(eps_grid) + e, g, g // len(k_grid), k_grid[g % len(k_grid)], float(eps_grid[e])) for g, e in wanted],
+        "space int, g int, fold int, n_components int, eps double")
     n = table.wide.count()
     order = table.matrix().withColumn("fold", fold_of(F.col("position"), n, folds))
+    needed = sorted({f for f, _ in pairs})
     train = order.select(
         "psid", "position", "x",
         F.explode(F.filter(F.array(*[F.lit(g) for g in needed]),
                            lambda g: g != F.col("fold"))).alias("g"),
     )
-    projection, scaled = fit_projection(spark, train, len(table.features), k)
-    projected = cut_lineage(projection.project(scaled))
-    cand = candidates(spark, eps_grid, ms_grid)
-    spaces_rows = [(g * len(eps_grid) + i, float(e)) for g in needed for i, e in enumerate(eps_grid)]
-    if wanted is not None:
-        needed_spaces = {g * len(eps_grid) + cid // len(ms_grid) for g, cid in wanted}
-        spaces_rows = [s for s in spaces_rows if s[0] in needed_spaces]
-    spaces = spark.createDataFrame(spaces_rows, "space int, eps double")
-    pts = projected.join(
-        F.broadcast(spaces.select("space", (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"))),
-        "g",
-    ).select("space", F.col("position").alias("id"), "position", *components(projected))
-    labels = dbscan_runs(pts, spaces, list(ms_grid), components(projected), cap_counts=True)
-    labels = labels.join(F.broadcast(spaces), "space").select(
-        (F.col("space") / F.lit(len(eps_grid))).cast("int").alias("g"),
-        "eps", "min_samples", F.col("id").alias("position"), "label",
-    )
-    runs = labels.join(F.broadcast(cand), ["eps", "min_samples"])
+    projection, scaled = fit_projection(spark, train, len(table.features), max(k_grid))
+    fitted = projection.project(scaled)
+    sets = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(k).alias("k")) for i, k in enumerate(k_grid)]))
+    projected = cut_lineage(fitted.withColumn("s", sets).select(
+        (F.col("g") * len(k_grid) + F.col("s.i")).alias("g"), "psid", "position", "x", "z",
+        *[F.when(F.col("s.k") > i, F.col(c)).otherwise(0.0).alias(c) for i, c in enumerate(components(fitted))]))
+    pts = projected.join(F.broadcast(spaces.select("space", "g")), "g").select(
+        "space", F.col("position").alias("id"), "position", *components(projected))
+    labels = dbscan_runs(pts, spaces.select("space", "eps"), list(ms_grid), components(projected), cap_counts=True)
+    runs = labels.join(F.broadcast(spaces), "space").join(
+        F.broadcast(candidates(spark, eps_grid, ms_grid, k_grid)), ["eps", "min_samples", "n_components"])
     if only is not None:
-        runs = runs.join(F.broadcast(only.select(F.col("fold").alias("g"), "candidate_id")),
-                         ["g", "candidate_id"], "left_semi")
-    return projected, cut_lineage(runs)
+        runs = runs.join(F.broadcast(only.select("fold", "candidate_id")), ["fold", "candidate_id"], "left_semi")
+    return projected, cut_lineage(runs.select(
+        "g", "fold", "candidate_id", "eps", "min_samples", F.col("id").alias("position"), "label"))
 
 
 def score_runs(spark: SparkSession, projected: DataFrame, runs: DataFrame,
                space: str = "augmented", gate=GATE, sample: int | None = None) -> DataFrame:
-    """Per (g, candidate): n_clusters, n_noise and the gated silhouette.
+    """Per fold and candidate: n_clusters, n_noise and the gated silhouette.
 
     ``sample`` limits how many customers of a fold the silhouettes are measured for.
     """
-    summary = runs.groupBy("g", "candidate_id", "eps", "min_samples").agg(
+    summary = runs.groupBy("g", "fold", "candidate_id", "eps", "min_samples").agg(
         F.count_distinct(F.when(F.col("label") >= 0, F.col("label"))).cast("int").alias("n_clusters"),
         F.count(F.when(F.col("label") == -1, True)).alias("n_noise"),
     )
@@ -194,7 +199,7 @@ def score_runs(spark: SparkSession, projected: DataFrame, runs: DataFrame,
                              gate[1], with_label=space == "augmented", sample=sample)
     sil = sil.withColumnRenamed("run", "candidate_id")
     return summary.join(sil, ["g", "candidate_id"], "left").select(
-        F.col("g").alias("fold"), "candidate_id", "eps", "min_samples", "n_clusters", "n_noise",
+        "fold", "candidate_id", "eps", "min_samples", "n_clusters", "n_noise",
         F.when(gated(F.col("n_clusters"), gate), F.coalesce(F.col("score"), F.lit(0.0)))
         .otherwise(F.lit(0.0)).alias("score"),
     )
@@ -211,9 +216,9 @@ def summarize_folds(fold_scores: DataFrame, gate=GATE) -> DataFrame:
 
 def grid_search(spark: SparkSession, table: FeatureTable, space: str = "augmented",
                 eps_grid=EPS_GRID, ms_grid=MIN_SAMPLES_GRID, folds: int = N_FOLDS,
-                sample: int | None = None) -> SearchResult:
+                sample: int | None = None, k_grid=K_GRID) -> SearchResult:
     """Score every candidate on every fold's training customers."""
-    projected, runs = fold_runs(spark, table, eps_grid, ms_grid, folds)
+    projected, runs = fold_runs(spark, table, eps_grid, ms_grid, folds, k_grid)
     fold_scores = cut_lineage(score_runs(spark, projected, runs, space, sample=sample))
     return SearchResult(fold_scores, cut_lineage(summarize_folds(fold_scores)))
 

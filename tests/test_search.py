@@ -1,5 +1,7 @@
 """The five-fold parameter search against a brute-force version of its definition."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -36,7 +38,7 @@ def brute_silhouette(y, lab):
     return float(np.mean(s))
 
 
-def brute_search(x, space):
+def brute_search(x, space, eps_grid=seg.EPS_GRID, ms_grid=seg.MIN_SAMPLES_GRID, k_grid=(3,)):
     n = len(x)
     q, r = divmod(n, 5)
     bounds = np.cumsum([0] + [q + 1 if f < r else q for f in range(5)])
@@ -44,16 +46,15 @@ def brute_search(x, space):
     for f in range(5):
         keep = np.ones(n, bool)
         keep[bounds[f]:bounds[f + 1]] = False
-        z, p = brute_fit(x[keep])
-        for i, eps in enumerate(seg.EPS_GRID):
-            for j, ms in enumerate(seg.MIN_SAMPLES_GRID):
-                lab, _ = brute_dbscan(p, eps, ms)
-                nc = len(set(lab.tolist()) - {-1})
-                score = 0.0
-                if 4 <= nc <= 7:
-                    y = np.hstack([z, p, lab[:, None]]) if space == "augmented" else p
-                    score = brute_silhouette(y, lab)
-                out[(f, i * 5 + j)] = (nc, int((lab == -1).sum()), score)
+        for c, (eps, ms, k) in enumerate(product(eps_grid, ms_grid, k_grid)):
+            z, p = brute_fit(x[keep], k)
+            lab, _ = brute_dbscan(p, eps, ms)
+            nc = len(set(lab.tolist()) - {-1})
+            score = 0.0
+            if 4 <= nc <= 7:
+                y = np.hstack([z, p, lab[:, None]]) if space == "augmented" else p
+                score = brute_silhouette(y, lab)
+            out[(f, c)] = (nc, int((lab == -1).sum()), score)
     return out
 
 
@@ -89,6 +90,19 @@ def test_search_matches_brute_force(spark, blobs, space):
     assert best["candidate_id"] == min(c for c, m in means.items() if abs(m - top) < 1e-12)
 
 
+def test_search_over_the_number_of_components(spark, blobs):
+    table, x = blobs
+    grid = {"eps_grid": (0.3, 0.5), "ms_grid": (6, 9), "k_grid": (3, 1, 2)}
+    want = brute_search(x, "augmented", **grid)
+    got = {(r.fold, r.candidate_id): (r.n_clusters, r.n_noise, r.score)
+           for r in seg.grid_search(spark, table, **grid).fold_scores.collect()}
+    assert set(got) == set(want) and any(score for _, _, score in want.values())
+    for key, (clusters, noise, score) in want.items():
+        assert got[key] == (clusters, noise, pytest.approx(score, abs=1e-9)), key
+    with pytest.raises(ValueError):
+        seg.grid_search(spark, table, k_grid=(4,))
+
+
 def test_sampled_silhouettes_are_near_the_exact_ones(spark):
     rng = np.random.default_rng(3)
     v = np.vstack([rng.normal(c, 1.0, (1000, 3)) for c in (0, 4, 9)])
