@@ -15,8 +15,9 @@ Method (the grid method of Gan and Tao, SIGMOD 2015):
 2. Each point is related to the non-empty cells within reach of its own.
    When every point of such a cell lies within ``eps`` (the point's largest
    distance to the cell's bounding box is ``<= eps``) the whole cell counts
-   at once; only partly covered cells are checked point by point. This keeps
-   the work far below the number of neighbour pairs in dense regions.
+   at once; only partly covered cells are checked point by point, and crowded
+   ones part by part (``cell_tree``). This keeps the work far below the number
+   of neighbour pairs in dense regions.
 3. From the same relation: neighbour counts; for every pair of cells the
    largest ``min(count_p, count_q)`` over their neighbouring pairs, which says
    for every ``min_samples`` at once whether the two cells are linked; and
@@ -42,6 +43,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentary.functions.columns import euclidean
+from segmentary.operators import cell_tree
 from segmentary.operators.components import connected_components
 from segmentary.operators.ordering import rank_in_order
 from segmentary.runtime import cut_lineage, keep
@@ -181,14 +183,15 @@ def points_within(rows: DataFrame, targets: DataFrame, dims=DIMS) -> DataFrame:
     )
 
 
-def count_neighbours(cells: DataFrame, rel: DataFrame, dims=DIMS,
-                     cap: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def count_neighbours(cells: DataFrame, rel: DataFrame, tree: cell_tree.CellTree | None, dims=DIMS,
+                     cap: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame | None, DataFrame]:
     """Count the points within eps of each point, from its relation to cells.
 
-    Returns the points as join targets (space, ncell, qid, q_<dim>...), the pairs that
-    were checked one by one, and (space, id, cnt). With ``cap``, counts stop there.
+    Returns the points of cells that aren't crowded as join targets (space, ncell, qid,
+    q_<dim>...), the pairs that were checked one by one, the hits in partly covered
+    crowded cells (None without a ``tree``) and (space, id, cnt). With ``cap``, counts stop there.
     """
-    # Counts: points of fully covered cells at once, the rest one by one.
+    # Counts: points of fully covered cells at once, the rest by parts or one by one.
     full_sum = rel.filter("full").groupBy("space", "id").agg(F.sum("nn").alias("a"))
     open_rows = rel.filter(~F.col("full"))
     if cap is not None:
@@ -197,20 +200,26 @@ def count_neighbours(cells: DataFrame, rel: DataFrame, dims=DIMS,
         "space", F.col("cell").alias("ncell"), F.col("id").alias("qid"),
         *[F.col(d).alias(f"q_{d}") for d in dims],
     )
-    partial = cut_lineage(points_within(open_rows, targets, dims))
-    part_cnt = partial.groupBy("space", "id").agg(F.count(F.lit(1)).alias("b"))
+    is_crowded = F.lit(False) if tree is None else F.col("nn") > F.lit(tree.above)
+    partial = cut_lineage(points_within(open_rows.filter(~is_crowded), targets, dims))
+    found = partial.groupBy("space", "id").agg(F.count(F.lit(1)).alias("b"))
+    crowded = None
+    if tree is not None:
+        crowded = cut_lineage(cell_tree.count_within(tree, open_rows.filter(is_crowded), dims, cap))
+        found = found.unionByName(crowded.select("space", "id", F.col("hits").alias("b"))).groupBy("space", "id").agg(
+            F.sum("b").alias("b"))
     total = F.col("a") + F.coalesce(F.col("b"), F.lit(0))
     if cap is not None:
         total = F.least(total, F.lit(cap))
-    counts = full_sum.join(part_cnt, ["space", "id"], "left").select("space", "id", total.alias("cnt"))
-    return targets, partial, counts
+    counts = full_sum.join(found, ["space", "id"], "left").select("space", "id", total.alias("cnt"))
+    return targets, partial, crowded, counts
 
 
 def neighbour_counts(points: DataFrame, spaces: DataFrame, dims=DIMS) -> DataFrame:
     """(space, id, cnt): points within the space's eps of each point, itself included."""
     cells = cut_lineage(assign_cells(points, spaces, dims))
-    _, rel = neighbour_relation(cells, dims)
-    out = cut_lineage(count_neighbours(cells, rel, dims)[2])
+    stats, rel = neighbour_relation(cells, dims)
+    out = cut_lineage(count_neighbours(cells, rel, cell_tree.split_crowded(cells, stats, dims), dims)[3])
     rel.unpersist()
     return out
 
@@ -234,7 +243,8 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
     cells = cut_lineage(assign_cells(points, spaces, dims))
     stats, rel = neighbour_relation(cells, dims)
 
-    targets, partial, counts = count_neighbours(cells, rel, dims, cap)
+    tree = cell_tree.split_crowded(cells, stats, dims, ms_values[-1])
+    targets, partial, crowded, counts = count_neighbours(cells, rel, tree, dims, cap)
 
     pt = cut_lineage(cells.select("space", "id", "position", "cell").join(counts, ["space", "id"]))
 
@@ -274,13 +284,18 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
     core_targets = targets.join(
         pt.select("space", F.col("id").alias("qid"), F.col("cnt").alias("qcnt")), ["space", "qid"]
     ).filter(F.col("qcnt") >= ms0)
+    is_crowded = F.lit(False) if tree is None else F.col("nn") > F.lit(tree.above)
     part_thr = (
-        points_within(open_links, core_targets, dims)
+        points_within(open_links.filter(~is_crowded), core_targets, dims)
         .join(pcnt, ["space", "id"])
         .join(pt.select("space", F.col("id").alias("qid"), F.col("cnt").alias("qcnt")), ["space", "qid"])
         .select("space", "cell", "ncell", F.least("cnt", "qcnt").alias("t"))
     )
     links = full_thr.select("space", "cell", "ncell", F.col("fthr").alias("t")).unionByName(part_thr)
+    if tree is not None:
+        # All points of a crowded cell are core, so any of them within eps will do.
+        reached = cell_tree.count_within(tree, open_links.filter(is_crowded), dims, cap=1).join(pcnt, ["space", "id"])
+        links = links.unionByName(reached.select("space", "cell", "ncell", F.least("cnt", F.lit(ms_values[-1])).alias("t")))
     links = links.groupBy("space", "cell", "ncell").agg(F.max("t").alias("thr"))
     links = cut_lineage(links.filter(F.col("thr") >= ms0))
 
@@ -335,7 +350,14 @@ def dbscan_runs(points: DataFrame, spaces: DataFrame, min_samples: list[int],
               ["space", "ms", "qcell"])
         .select("space", "ms", "id", "label")
     )
-    border = full_b.unionByName(part_b).groupBy("space", "ms", "id").agg(
+    near = full_b.unionByName(part_b)
+    if crowded is not None:
+        near = near.unionByName(
+            crowded.join(border_ids, ["space", "id"])
+            .select("space", "id", "ncell", _values(ms_values, lambda m: m > F.col("cnt")).alias("ms"))
+            .join(cell_labels.select("space", "ms", F.col("cell").alias("ncell"), "label"), ["space", "ms", "ncell"])
+            .select("space", "ms", "id", "label"))
+    border = near.groupBy("space", "ms", "id").agg(
         F.min("label").alias("border_label")
     )
 

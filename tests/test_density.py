@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmentary.operators import cell_tree
 from segmentary.operators.components import connected_components
-from segmentary.operators.density import dbscan_runs, k_distances, radius_pairs
+from segmentary.operators.density import dbscan_runs, k_distances, neighbour_counts, radius_pairs
 
 
 def brute_dbscan(p, eps, ms):
@@ -84,6 +85,31 @@ def test_capped_counts_keep_labels(spark, seed):
             assert got["label"].tolist() == lab.tolist()
 
 
+@pytest.mark.parametrize("cap", [True, False])
+def test_crowded_cells_are_searched_by_parts(spark, monkeypatch, cap):
+    monkeypatch.setattr(cell_tree, "CROWDED", 20)
+    monkeypatch.setattr(cell_tree, "SMALL", 5)
+    rng = np.random.default_rng(6)
+    # Half of all points lie in one cell (a third of them in one place), the others around it.
+    crowd = rng.uniform(0.02, 0.4, (100, 3))
+    around = np.vstack([rng.uniform(-0.5, 1.0, (70, 3)), rng.uniform((0.75, 0, 0), (1.1, 0.5, 0.5), (80, 3))])
+    pts = np.vstack([crowd, np.repeat(crowd[:1], 50, axis=0), around])
+    pts = pts[rng.permutation(len(pts))]
+    rows = [(0, i, i + 1, *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "space int, id long, position long, PC1 double, PC2 double, PC3 double")
+    spaces = spark.createDataFrame([(0, 0.8)], "space int, eps double")
+    small = spark.createDataFrame([(0, 0.25)], "space int, eps double")
+    for frame, eps in ((spaces, 0.8), (small, 0.25)):
+        res = dbscan_runs(df, frame, [4, 12], cap_counts=cap).toPandas()
+        for ms in (4, 12):
+            got = res[res.min_samples == ms].sort_values("id")
+            lab, cnt = brute_dbscan(pts, eps, ms)
+            assert got["label"].tolist() == lab.tolist()
+            assert got["cnt"].tolist() == (np.minimum(cnt, 12) if cap else cnt).tolist()
+    counts = {r.id: r.cnt for r in neighbour_counts(df, spaces).collect()}
+    assert [counts[i] for i in range(len(pts))] == brute_dbscan(pts, 0.8, 4)[1].tolist()
+
+
 def test_noise_never_grows_with_eps(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(0, 1, (150, 3))
