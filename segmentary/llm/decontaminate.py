@@ -15,7 +15,7 @@ a lookup per word.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentary.llm.text import pack
+from segmentary.llm.text import ROW_KEY, keyed
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -33,6 +33,7 @@ BLOCKS = 4
 # Items are matched in sets of about this many words; each set is sent to all tasks.
 WORDS_AT_ONCE = 1_000_000
 TABLE_BITS = 22
+SHINGLES_AT_ONCE = 1 << 16
 
 
 def word_hashes(text: Column) -> Column:
@@ -108,6 +109,12 @@ class ItemIndex:
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         return np.repeat(place, count), self.lengths[np.repeat(low, count) + within]
 
+    @staticmethod
+    def fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, np.uint64]]:
+        """Each start with its window's fingerprint; a stretch of the text at a time is expanded to bits."""
+        for part in np.split(starts, np.flatnonzero(np.diff(starts // SHINGLES_AT_ONCE)) + 1):
+            yield from zip(part.tolist(), window_prints(shingles[part[0]:part[-1] + size], part - part[0], size))
+
     def matches(self, shingles: np.ndarray, place: np.ndarray, length: np.ndarray) -> dict[int, tuple[float, int]]:
         """Items found in a document: the best similarity and the first word of its window."""
         best: dict[int, tuple[float, int]] = {}
@@ -123,9 +130,7 @@ class ItemIndex:
             starts = np.flatnonzero(sums[size:] - sums[:-size] >= needed - 1e-9)
             if not len(starts):
                 continue
-            first, last = starts[0], starts[-1] + size
-            prints = window_prints(shingles[first:last], starts - first, size)
-            for start, fingerprint in zip(starts.tolist(), prints):
+            for start, fingerprint in self.fingerprints(shingles, starts, size):
                 window = Counter(shingles[start:start + size].tolist())
                 for item in self.candidates(fingerprint).tolist():
                     common = sum((window & self.weights[item]).values())
@@ -135,10 +140,10 @@ class ItemIndex:
         return best
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, similarity, first_word) for each benchmark item found in ``docs``.
+def contaminated(docs: DataFrame, benchmark: DataFrame, ids: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """(*ids, item_id, similarity, first_word) for each benchmark item found in ``docs``.
 
-    ``docs`` has (doc_id, text), ``benchmark`` has (item_id, text). Items with
+    ``docs`` has text and ``ids``, which are bigints; ``benchmark`` has (item_id, text). Items with
     fewer than five words have no shingle and match nothing, as do NULL and empty
     texts. The best window counts, the first one of equals; a document shorter than an item
     is compared as a whole. Repeated rows repeat their matches.
@@ -146,20 +151,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).distinct()
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     n_sets = max(1, -(-total // WORDS_AT_ONCE))
-    rows = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    rows = docs.select(*ids, word_hashes(F.col("text")).alias("words"))
     out = None
     for k in range(n_sets):
         part = items.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_sets)) == k).orderBy("item_id", "words")
-        found = rows.mapInArrow(_search(ItemIndex([(r["item_id"], r["words"]) for r in part.collect()])),
-                                "doc_id bigint, item_id bigint, similarity double, first_word bigint")
+        found = rows.mapInArrow(_search(ItemIndex([(r["item_id"], r["words"]) for r in part.collect()]), ids),
+                                ", ".join(f"{c} bigint" for c in ids) + ", item_id bigint, similarity double, first_word bigint")
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def _search(index: ItemIndex):
+def _search(index: ItemIndex, ids: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, ids = batch.column("words"), batch.column("doc_id").to_pylist()
+            lists = batch.column("words")
             ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             shingles = shingle_hashes(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
             found = []
@@ -174,12 +179,12 @@ def _search(index: ItemIndex):
                     if len(p):
                         r = int(np.searchsorted(ends, p[0], side="right")) - 1
                         own = shingles[ends[r]:ends[r + 1] - SHINGLE + 1]
-                        found += [(ids[r], index.ids[i], s, w)
+                        found += [(r, index.ids[i], s, w)
                                   for i, (s, w) in sorted(index.matches(own, p - ends[r], n).items())]
+            row, *columns = [pa.array([f[c] for f in found], kind) for c, kind in enumerate(
+                (pa.int64(), pa.int64(), pa.float64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f[c] for f in found], kind) for c, kind in enumerate(
-                    (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
-                ["doc_id", "item_id", "similarity", "first_word"])
+                [*(batch.column(c).take(row) for c in ids), *columns], [*ids, "item_id", "similarity", "first_word"])
 
     return run
 
@@ -187,7 +192,8 @@ def _search(index: ItemIndex):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``docs`` in which no benchmark item is found, with all their columns.
 
-    Rows with a NULL doc_id can't be matched to a finding; they stay.
+    Rows are told apart by all their columns, so doc_id may be NULL or shared.
     """
-    leaks = contaminated(docs, benchmark).select("doc_id").distinct()
-    return pack(docs).withColumn("doc_id", F.col("row.doc_id")).join(leaks, "doc_id", "left_anti").select("row.*")
+    rows = keyed(docs)
+    leaks = contaminated(rows.select(*ROW_KEY, "row.text"), benchmark, ROW_KEY).select(*ROW_KEY).distinct()
+    return rows.join(leaks, ROW_KEY, "left_anti").select("row.*")

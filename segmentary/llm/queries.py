@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from segmentary.llm import (
     decontaminate, language_id, minhash, mixing, personal_data, quality, secret_scan, sharding, simhash, url_rules, whitening)
-from segmentary.runtime import cut_lineage
+from segmentary.llm.text import words
 
 URL_RULES = (
     ("org", "/", "allow"),
@@ -36,22 +36,20 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words that a curriculum over all sources takes of every document."""
-    plan = mixing.mix_plan(table(spark, source_dir, "documents"))
-    used = F.filter("copies", lambda c: c["taken"] > 0)
-    return plan.select("doc_id", "size", "source_size", "target", (F.size(used) * F.col("size")).alias("taken"),
-                       used["position"].alias("positions"))
+    """Build a mix of all sources and count the words in it that come from each document."""
+    plan, mixed = mixing.mix(table(spark, source_dir, "documents").select("doc_id", "text", "source"))
+    taken = mixed.groupBy("doc_id").agg(F.sum(F.size(words(F.col("text")))).alias("taken"))
+    return plan.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
 def shuffled_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shard and slot of every document in a uniform shuffle into 40 shards."""
+    """Shuffle all documents into 40 shards; sizes and checksums are taken of the texts that arrive."""
+    shards = sharding.shuffle_into_shards(table(spark, source_dir, "documents").select("doc_id", "text"), 40)
     text = F.coalesce("text", F.lit(""))
-    docs = cut_lineage(table(spark, source_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")))
-    return sharding.shuffle_into_shards(docs, 40).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return shards.select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,26 +12,45 @@ Only counts pass through the driver: one number per bucket and shard.
 
 from __future__ import annotations
 
+from math import exp, lgamma
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentary.llm.text import pack
+from segmentary.llm.text import hashable, pack
 
 ROWS_PER_BUCKET = 1_000_000
-# numpy draws exactly below this many rows.
-EXACT_BELOW = 10**9
+# numpy draws for fewer rows than this.
+NUMPY_BELOW = 10**9
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """Hypergeometric draw; beyond numpy's range the normal law, which is as good there."""
-    total = good + bad
-    if total < EXACT_BELOW or n == 0 or good == 0 or bad == 0:
-        return int(rng.hypergeometric(good, bad, n)) if n and good else 0
-    mean = n * good / total
-    deviation = (mean * (bad / total) * (total - n) / (total - 1)) ** 0.5
-    return int(min(good, n, max(0, n - bad, round(rng.normal(mean, deviation)))))
+    """Hypergeometric draw; beyond numpy's range by rejection, which is exact too."""
+    if not n or not good:
+        return 0
+    if good + bad < NUMPY_BELOW:
+        return int(rng.hypergeometric(good, bad, n))
+    return draw_log_concave(rng, good, bad, n)
+
+
+def draw_log_concave(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """Hypergeometric draw by rejection from a flat top with exponential tails (Devroye 1987)."""
+    def log_weight(x: int) -> float:
+        return -sum(map(lgamma, (x + 1, good - x + 1, n - x + 1, bad - n + x + 1)))
+
+    mode = (n + 1) * (good + 1) // (good + bad + 2)
+    top = log_weight(mode)
+    log_ways = lgamma(good + bad + 1) - lgamma(n + 1) - lgamma(good + bad - n + 1)
+    peak = exp(top + lgamma(good + 1) + lgamma(bad + 1) - log_ways)
+    width = 1 + peak / 2
+    while True:
+        flat = rng.random() <= width / (1 + width)
+        y = (rng.random() * width if flat else width + rng.exponential()) / peak
+        x = mode + int(rng.choice((-1, 1))) * round(y)
+        if max(0, n - bad) <= x <= min(good, n) and rng.random() * min(1.0, exp(width - peak * y)) <= exp(log_weight(x) - top):
+            return x
 
 
 def communication_matrix(bucket_rows: list[int], n_shards: int, seed: int) -> np.ndarray:
@@ -79,7 +98,7 @@ def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 29) -> DataFra
     spark = df.sparkSession
     total = kept.count()
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_BUCKET))
-    rows = pack(kept).withColumn("order", F.xxhash64("row", F.lit(seed)))
+    rows = pack(kept).withColumn("order", F.xxhash64(*hashable(kept, "row"), F.lit(seed)))
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("order", F.lit(1)), F.lit(n_buckets)))
     counts = {r["bucket"]: r["count"] for r in rows.groupBy("bucket").count().collect()}
     matrix = communication_matrix([counts.get(b, 0) for b in range(n_buckets)], n_shards, seed)

@@ -36,7 +36,14 @@ def keyed(df: DataFrame) -> DataFrame:
     Hashes pass over NULLs, so that the places of the NULLs are hashed too.
     """
     nulls = [F.col(f"row.`{c}`").isNull() for c in df.columns]
-    return pack(df).select("row", *[F.xxhash64(F.lit(k), "row", *nulls).alias(c) for k, c in enumerate(ROW_KEY)])
+    values = hashable(df, "row")
+    return pack(df).select("row", *[F.xxhash64(F.lit(k), *values, *nulls).alias(c) for k, c in enumerate(ROW_KEY)])
+
+
+def hashable(df: DataFrame, packed: str) -> list[Column]:
+    """The columns of ``df``, packed as ``packed``, in a form that Spark can hash: maps as JSON."""
+    return [F.to_json(F.struct(f"{packed}.`{c}`")) if "map<" in df.schema[c].dataType.simpleString() else F.col(f"{packed}.`{c}`")
+            for c in df.columns]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
