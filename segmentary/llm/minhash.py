@@ -8,7 +8,7 @@
    Buckets with the same members are read once.
 3. In a bucket, pairs are taken by falling agreement of their signatures and
    confirmed on their full sets. A pair that confirmed links already join is passed
-   over, so a bucket gives back a spanning forest of its links and not all pairs.
+   over, and a bucket gives back at most one row for each member, not all pairs.
 4. Links become groups by alternating large-star and small-star steps.
 
 A crowded bucket is split. Each part is compared with itself and with a few leaders
@@ -107,28 +107,27 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= PERCENT * (len(both) - shared)
 
 
-def bucket_links(prints: np.ndarray, sets: list[np.ndarray], label: np.ndarray) -> list[tuple[int, int]]:
-    """Confirmed links that join members of a bucket which ``label`` holds apart."""
+def bucket_links(prints: np.ndarray, sets: list[np.ndarray], group: np.ndarray) -> list[tuple[int, int]]:
+    """Groups of a bucket, numbered from 0, that confirmed links join: (group, smallest group that it reaches)."""
     pairs, agreement = [], []
     for i in range(len(prints) - 1):
         same = (prints[i + 1:] == prints[i]).mean(axis=1, dtype=np.float32)
-        near = np.flatnonzero((same >= LEAST_AGREEMENT) & (label[i + 1:] != label[i]))
+        near = np.flatnonzero((same >= LEAST_AGREEMENT) & (group[i + 1:] != group[i]))
         pairs.append(np.stack([np.full(len(near), i), near + i + 1]))
         agreement.append(same[near])
     if not pairs:
         return []
     a, b = np.concatenate(pairs, axis=1)[:, np.argsort(-np.concatenate(agreement), kind="stable")]
-    links = []
+    reached = np.arange(group.max() + 1)
     while len(a):
         found = [(i, j) for i, j in zip(a[:len(prints)].tolist(), b[:len(prints)].tolist()) if _similar(sets[i], sets[j])]
         a, b = a[len(prints):], b[len(prints):]
         if found:
-            links += found
-            u, v = np.array(found).T
-            label = forest(len(prints), label[u], label[v])[label]
-            apart = label[a] != label[b]
+            u, v = group[np.array(found).T]
+            reached = forest(len(reached), reached[u], reached[v])[reached]
+            apart = reached[group[a]] != reached[group[b]]
             a, b = a[apart], b[apart]
-    return links
+    return [(g, r) for g, r in enumerate(reached.tolist()) if g != r]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -137,21 +136,21 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _all_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (u, v) in rows (bucket, part, id, group, signature, text) that come sorted by bucket and part."""
+    """Links (u, v) between groups in rows (bucket, part, group, signature, text) that come sorted by bucket and part."""
     for _, members in groupby(_rows(batches), key=itemgetter(0, 1)):
-        _, _, ids, groups, prints, texts = zip(*members)
-        label = np.unique(groups, return_inverse=True)[1]
-        if not label.any():
+        _, _, groups, prints, texts = zip(*members)
+        names, group = np.unique(groups, return_inverse=True)
+        if len(names) == 1:
             continue
-        links = bucket_links(np.array([np.frombuffer(p, np.uint8) for p in prints]), [text_set(t.encode()) for t in texts], label)
+        links = bucket_links(np.array([np.frombuffer(p, np.uint8) for p in prints]), [text_set(t.encode()) for t in texts], group)
         if links:
-            u, v = np.array(ids)[np.array(links).T]
+            u, v = names[np.array(links).T]
             yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
 
 def _links(parts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Links within every (bucket, part) of ``parts`` (bucket, part, id, group)."""
-    full = parts.join(entries, "id").select("bucket", "part", "id", "group", "signature", "text")
+    """Links between the groups of every (bucket, part) of ``parts`` (bucket, part, id, group)."""
+    full = parts.join(entries, "id").select("bucket", "part", "group", "signature", "text")
     found = full.repartition("bucket", "part").sortWithinPartitions("bucket", "part").mapInArrow(_all_links, "u bigint, v bigint")
     return cut_lineage(found.distinct().select(F.lit(0).alias("run"), "u", "v"))
 
