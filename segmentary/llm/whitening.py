@@ -33,6 +33,8 @@ RESIDUAL = 1e-14
 MAX_ITERATIONS = 200
 # Directions with less variance than this share of the largest count as constant.
 CONSTANT = 1e-12
+BLOCK_BYTES = 1 << 22
+TASK_BYTES = 1 << 23
 
 
 @dataclass
@@ -65,18 +67,34 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _total(rows: DataFrame, partial, shape: tuple[int, ...], dtype=np.float64) -> np.ndarray:
-    """Sum of ``partial`` of every Arrow batch of a one-column frame, added up in a tree."""
+    """Sum of ``partial`` over the Arrow columns of a one-column frame, added up in a tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
         for batch in batches:
             if len(batch):
-                total += partial(_matrix(batch.column(0)))
+                total += partial(batch.column(0))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
     parts = rows.mapInArrow(run, "total binary").rdd.map(lambda r: np.frombuffer(r[0], dtype))
     return parts.treeReduce(np.add).reshape(shape)
 
 
+def _centred_blocks(distinct: DataFrame, base: np.ndarray, rest: np.ndarray, n: int) -> DataFrame:
+    """The vectors minus ``base`` and ``rest`` in blocks of doubles, so that each pass reads few, large rows.
+
+    Small tables take few tasks; large ones keep their partitions.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, BLOCK_BYTES // (8 * len(base)))
+            for start in range(0, len(batch), step):
+                centred = (_matrix(batch.column(0).slice(start, step)) - base) - rest
+                yield pa.RecordBatch.from_arrays([pa.array([centred.tobytes()])], ["block"])
+
+    tasks = -(-n * len(base) * 8 // TASK_BYTES)
+    return keep(distinct.coalesce(tasks).mapInArrow(run, "block binary"))
+
+
 def _filtered(apply, q: np.ndarray, low: float, ritz_top: float) -> np.ndarray:
     """Chebyshev polynomial of the covariance times ``q``: small on [0, low], growing fast above."""
     half = low / 2
@@ -121,19 +139,17 @@ def fit(rows: DataFrame, k: int = COMPONENTS) -> Whitening | None:
     d = len(one["x"])
     # Sums of what exceeds one vector stay small, whatever the origin is.
     base = np.array(one["x"])
-    sums = _total(distinct, lambda x: np.append((x - base).sum(axis=0), len(x)), (d + 1,), np.int64)
+    sums = _total(distinct, lambda c: np.append((_matrix(c) - base).sum(axis=0), len(c)), (d + 1,), np.int64)
     n, sums = int(sums[-1]), sums[:-1]
-    rest = sums / n
-    data = keep(distinct)
+    data = _centred_blocks(distinct, base, sums / n, n)
 
-    def apply(q: np.ndarray) -> np.ndarray:
-        def product(x: np.ndarray) -> np.ndarray:
-            centred = (x - base) - rest
-            return centred.T @ (centred @ q)
+    def summed(partial, shape: tuple[int, ...]) -> np.ndarray:
+        return _total(data, lambda c: sum(partial(np.frombuffer(b.as_buffer()).reshape(-1, d)) for b in c), shape)
 
-        return _total(data, product, q.shape) / n
+    def apply(q: np.ndarray) -> np.ndarray:
+        return summed(lambda x: x.T @ (x @ q), q.shape) / n
 
-    variance = float(_total(data, lambda x: (((x - base) - rest) ** 2).sum(axis=0), (d,)).sum()) / n
+    variance = float(summed(lambda x: (x ** 2).sum(axis=0), (d,)).sum()) / n
     if variance == 0:
         values, vectors = np.zeros(0), np.zeros((d, 0))
     else:
