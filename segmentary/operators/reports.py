@@ -134,3 +134,22 @@ def scatter_points(assignments: DataFrame) -> DataFrame:
         F.lit(False).alias("is_noise"),
     )
     return points.unionByName(cents)
+
+
+def density_grid(assignments: DataFrame, n: int = 200) -> DataFrame:
+    """Customers per label and cell of a grid with ``n`` intervals along each component.
+
+    Plot data whose size depends on the grid, not on the customers. PC1.. are the
+    middles of a cell; a value on a border belongs to the upper interval, the largest
+    value to the last one.
+    """
+    pcs = components(assignments)
+    ends = assignments.agg(*[f(c).alias(f"{name}_{c}") for c in pcs for name, f in (("lo", F.min), ("hi", F.max))]).first()
+    cells, middles = [], []
+    for i, c in enumerate(pcs, 1):
+        low, width = ends[f"lo_{c}"] or 0.0, (ends[f"hi_{c}"] or 0.0) - (ends[f"lo_{c}"] or 0.0)
+        place = F.least(F.floor((F.col(c) - low) * n / width), F.lit(n - 1)) if width else F.lit(0)
+        cells.append(place.cast("int").alias(f"cell{i}"))
+        middles.append((F.lit(low) + (F.col(f"cell{i}") + 0.5) * width / n).alias(c))
+    counts = assignments.groupBy("label", *cells).agg(F.count(F.lit(1)).alias("n_customers"))
+    return counts.select("label", *[f"cell{i}" for i in range(1, len(pcs) + 1)], *middles, "n_customers")

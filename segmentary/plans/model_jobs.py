@@ -51,18 +51,20 @@ def model_of(spark: SparkSession, source_dir: str, eps: float = EPS,
 
 
 def search_of(spark: SparkSession, source_dir: str, space: str = "augmented", agg: str = "mean",
-              loaded_before: str | None = None) -> seg.SearchResult:
-    key = _fingerprint(spark, source_dir, "search", space, agg, loaded_before)
+              loaded_before: str | None = None, sampled: bool = False) -> seg.SearchResult:
+    """The parameter search; ``sampled`` estimates its silhouettes, for tables too large for exact ones."""
+    key = _fingerprint(spark, source_dir, "search", space, agg, loaded_before, sampled)
     if key not in _cache:
-        _cache[key] = seg.grid_search(spark, features_of(spark, source_dir, agg, loaded_before), space)
+        search = seg.sampled_grid_search if sampled else seg.grid_search
+        _cache[key] = search(spark, features_of(spark, source_dir, agg, loaded_before), space)
     return _cache[key]
 
 
 def tuned_model_of(spark: SparkSession, source_dir: str, space: str = "augmented", agg: str = "mean",
-                   loaded_before: str | None = None) -> seg.FittedSegments:
-    key = _fingerprint(spark, source_dir, "tuned", space, agg, loaded_before)
+                   loaded_before: str | None = None, sampled: bool = False) -> seg.FittedSegments:
+    key = _fingerprint(spark, source_dir, "tuned", space, agg, loaded_before, sampled)
     if key not in _cache:
-        best = search_of(spark, source_dir, space, agg, loaded_before).best().collect()[0]
+        best = search_of(spark, source_dir, space, agg, loaded_before, sampled).best().collect()[0]
         table = features_of(spark, source_dir, agg, loaded_before)
         _cache[key] = seg.fit_segments(spark, table, best["eps"], best["min_samples"])
     return _cache[key]
@@ -214,6 +216,20 @@ def scatter_points(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return df
 
 
+def segment_density_grid(spark: SparkSession, source_dir: str, eps: float = EPS, min_samples: int = MIN_SAMPLES,
+                         n: int = 200, out_dir: str | None = None) -> DataFrame:
+    """The cluster plot as counts per cell and segment; writes the centroids beside it."""
+    model = model_of(spark, source_dir, eps, min_samples)
+    return write_density_grid(model, out_dir or run_dir(spark, "density-grid"), n)
+
+
+def write_density_grid(model: seg.FittedSegments, out: str, n: int = 200) -> DataFrame:
+    """Write and return the density grid of ``model``; the centroids of all segments but noise go beside it."""
+    reports.segment_centroids(model.assignments).filter("label >= 0").write.mode("overwrite").parquet(f"{out}/centroids")
+    reports.density_grid(model.assignments, n).write.mode("overwrite").parquet(f"{out}/grid")
+    return model.assignments.sparkSession.read.parquet(f"{out}/grid")
+
+
 def _silhouette_points(model: seg.FittedSegments, space: str) -> DataFrame:
     a = model.assignments
     return a.select(F.lit(0).cast("long").alias("run"), F.col("position").alias("id"), "label",
@@ -315,7 +331,7 @@ def grid_search_components_space(spark: SparkSession, source_dir: str) -> DataFr
 
 def search_with_sampled_silhouette(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The search with estimated silhouettes; writes the winning parameters."""
-    result = seg.sampled_grid_search(spark, features_of(spark, source_dir))
+    result = search_of(spark, source_dir, sampled=True)
     result.best().write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, 'sampled-search')}/best")
     return result.scores
 
@@ -343,23 +359,23 @@ def best_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     return search_of(spark, source_dir).best()
 
 
-def _tuned_rows(model: seg.FittedSegments) -> DataFrame:
+def tuned_rows(model: seg.FittedSegments) -> DataFrame:
     return model.assignments.select(
         "psid", *PCS, "label", F.lit(model.eps).alias("eps"),
         F.lit(model.min_samples).cast("int").alias("min_samples"),
     )
 
 
-def tuned_segments(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def tuned_segments(spark: SparkSession, source_dir: str, out_dir: str | None = None, sampled: bool = False) -> DataFrame:
     """Refit the search winner on all customers; writes the assignments table."""
-    model = tuned_model_of(spark, source_dir)
+    model = tuned_model_of(spark, source_dir, sampled=sampled)
     write_model(spark, model, out_dir or run_dir(spark, "tuned"))
-    return _tuned_rows(model)
+    return tuned_rows(model)
 
 
 def tuned_segments_components_space(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refit the winner of the component-space search."""
-    return _tuned_rows(tuned_model_of(spark, source_dir, "components"))
+    return tuned_rows(tuned_model_of(spark, source_dir, "components"))
 
 
 def segment_profile(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -106,10 +106,12 @@ def stop_on_problems(table: features.FeatureTable) -> None:
         raise ValueError(f"the feature table is not valid: {[tuple(p) for p in problems]}")
 
 
-def report(spark: SparkSession, table: features.FeatureTable, out: str, search: seg.SearchResult,
-           space: str = "augmented") -> DataFrame:
-    """From a feature table: write search scores, best parameters, assignments,
-    profiles and scatter data into ``out``; return the worded profile."""
+def write_search_and_profiles(spark: SparkSession, table: features.FeatureTable, out: str, search: seg.SearchResult,
+                              ) -> tuple[seg.FittedSegments, DataFrame]:
+    """Refit the winner of ``search``; write scores, best parameters, assignments and profiles into ``out``.
+
+    Returns the model and the worded profile.
+    """
     search.fold_scores.write.mode("overwrite").parquet(f"{out}/fold_scores")
     search.scores.write.mode("overwrite").parquet(f"{out}/scores")
     best = search.best()
@@ -121,10 +123,27 @@ def report(spark: SparkSession, table: features.FeatureTable, out: str, search:
     feature_io.write_profile(prof, model.features, f"{out}/profile")
     words = reports.segment_interpretation(prof, table.vocabulary)
     feature_io.write_profile(words, model.features, f"{out}/words", "word")
+    return model, words
+
+
+def report(spark: SparkSession, table: features.FeatureTable, out: str, search: seg.SearchResult) -> DataFrame:
+    """From a feature table: write all results and scatter data into ``out``; return the worded profile."""
+    model, words = write_search_and_profiles(spark, table, out, search)
     reports.scatter_points(model.assignments).write.mode("overwrite").parquet(f"{out}/scatter")
     return words
 
 
+def large_table_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole job for very many customers: sampled silhouettes choose the parameters, a grid holds the plot."""
+    out = out_dir or run_dir(spark, "large-segmentation")
+    table = model_jobs.features_of(spark, source_dir)
+    stop_on_problems(table)
+    write_feature_outputs(spark, table, out)
+    model, _ = write_search_and_profiles(spark, table, out, model_jobs.search_of(spark, source_dir, sampled=True))
+    model_jobs.write_density_grid(model, out)
+    return model_jobs.tuned_rows(model)
+
+
 def end_to_end_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw files to worded profile, writing every intermediate result."""
     out = out_dir or run_dir(spark, "segmentation")
