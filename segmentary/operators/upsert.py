@@ -1,77 +1,62 @@
-"""Keyed merges into stored tables, with atomic switch-over and a ledger.
+"""Keyed merges into stored tables.
 
-A stored table is a folder of immutable, numbered Parquet versions. A merge writes
-the data of a complete new version and then its ledger of applied batch ids.
-Spark marks a finished write, and the highest version whose ledger is marked is
-the live one, so a reader sees either the old or the new table, never a
-half-merged one. All files go through Hadoop's file systems, so a table may
-lie on any store that Spark reads.
-
-The merges themselves are joins and unions on the key; nothing is
-collected but the list of batch ids.
+A stored table is a folder of Parquet files, partitioned by one column: the day of
+loading, a run, a batch of a stream. New rows are added beside the stored ones, or
+replace whole partitions, so that a batch that comes again, or stopped half-way and is
+started anew, leaves the same table. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentary.runtime import cut_lineage
 
-class VersionedTable:
-    """A stored table at ``path`` with atomic version switches."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def current_version(self) -> str | None:
-        """Folder name of the live version, None before the first commit."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v-*/ledger/_SUCCESS")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        return max((f.getPath().getParent().getParent().getName() for f in files or []), default=None)
-
-    def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}/data")
-
-    def applied(self) -> set[str]:
-        version = self.current_version()
-        if version is None:
-            return set()
-        rows = self.spark.read.schema("batch string").parquet(f"{self.path}/{version}/ledger").collect()
-        return {r["batch"] for r in rows}
-
-    def commit(self, data: DataFrame, batches: set[str]) -> None:
-        """Write ``data`` and, last, the ledger as the next version."""
-        last = self.current_version()
-        number = int(last.split("-")[1]) + 1 if last else 1
-        version = f"v-{number:08d}-{uuid.uuid4().hex}"
-        data.write.mode("errorifexists").parquet(f"{self.path}/{version}/data")
-        self.spark.createDataFrame(sorted((b,) for b in batches), "batch string").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.path}/{version}/ledger")
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; empty before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def replace_parts(rows: DataFrame, path: str, part: str) -> None:
+    """Write ``rows`` in place of the stored partitions of ``part`` that they belong to."""
+    rows.hint("rebalance", part).write.partitionBy(part).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").parquet(path)
 
-def merge_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Incoming rows replace stored rows with the same key; the rest stay."""
-    kept = stored.join(incoming.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(incoming)
 
+def _same_parts(stored: DataFrame, rows: DataFrame, part: str) -> DataFrame:
+    """Stored rows of the partitions that ``rows`` touches; all others stay unread."""
+    return stored.filter(F.col(part).isin([r[0] for r in rows.select(part).distinct().collect()]))
 
-def insert_new(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Add incoming rows whose key is not stored yet, each key once."""
-    fresh = incoming.dropDuplicates(keys).join(stored.select(*keys), keys, "left_anti")
-    return stored.unionByName(fresh)
 
+def add_new(rows: DataFrame, path: str, keys: list[str], part: str) -> None:
+    """Add the rows whose ``keys`` their partition of ``part`` doesn't hold yet, each once.
 
-def replace_groups(stored: DataFrame, incoming: DataFrame, group: list[str]) -> DataFrame:
-    """Incoming rows replace *all* stored rows of their group (e.g. a run)."""
-    kept = stored.join(incoming.select(*group).distinct(), group, "left_anti")
+    NULL keys equal each other. Rows with equal keys must belong to the same partition.
+    """
+    stored = _same_parts(read_stored(rows.sparkSession, path, rows.schema), rows, part).select(
+        *[F.col(k).alias(f"_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    rows.dropDuplicates(keys).join(stored, same, "left_anti").hint("rebalance", part).write.partitionBy(part).mode(
+        "append").parquet(path)
+
+
+def replace_by_key(rows: DataFrame, path: str, keys: list[str], part: str) -> None:
+    """Let ``rows`` replace stored rows with the same ``keys``; only their partitions are rewritten."""
+    stored = _same_parts(read_stored(rows.sparkSession, path, rows.schema), rows, part)
+    replace_parts(cut_lineage(merge_by_key(stored, rows, keys)), path, part)
+
+
+def merge_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Incoming rows replace stored rows with the same key; the rest stay."""
+    kept = stored.join(incoming.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(incoming)
 
 

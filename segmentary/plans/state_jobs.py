@@ -7,43 +7,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.operators import features, upsert
-from segmentary.operators.ordering import natural_order
+from segmentary.functions.columns import feature_category
+from segmentary.operators import currency, features, upsert
 from segmentary.plans import model_jobs
 from segmentary.plans import segmentation as seg
-from segmentary.runtime import exact_names, run_dir
+from segmentary.runtime import run_dir
 from segmentary.sources.tables import BANK_TRANSACTIONS, FX_RATES, RawTables
 
 TX_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BANK_TRANSACTIONS.fields)
 FX_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FX_RATES.fields)
 FOLD_SCORES_SCHEMA = ("fold int, candidate_id int, eps double, min_samples int, n_clusters int, "
                       "n_noise bigint, score double")
-FEATURES_SCHEMA = "psid string, feature string, value double"
 ASSIGNMENTS_SCHEMA = "run_id string, psid string, label int, eps double, min_samples int"
-STATE_SCHEMA = "psid string, feature string, sum_hkd double, n bigint"
+SUMS_SCHEMA = "psid string, feature string, currency_code string, amount double, n bigint, part string"
+
+
+def _month(column: str) -> F.Column:
+    """Partition of a row by its date; rows without one share a partition."""
+    return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("undated"))
 
 
 # Transaction feed ---------------------------------------------------------------
 
-def upsert_transactions(store: upsert.VersionedTable, batch: DataFrame) -> None:
-    """Merge a batch of the feed by transaction_id.
+def upsert_transactions(batch: DataFrame, store_dir: str) -> None:
+    """Merge rows of the feed into the table at ``store_dir`` by transaction_id.
 
-    Stored ids absorb their copies, so a batch may come again or in pieces: no
-    row is skipped for its day.
+    Copies of a row carry the same load time, so only the months of loading that the
+    batch touches are searched for them. A batch may come again or in pieces.
     """
-    store.commit(upsert.insert_new(store.read(), batch, ["transaction_id"]), set())
+    upsert.add_new(batch.withColumn("load_month", _month("loaded_at")), store_dir, ["transaction_id"], "load_month")
+
+
+def stored_transactions(spark: SparkSession, store_dir: str) -> DataFrame:
+    return upsert.read_stored(spark, store_dir, f"{TX_SCHEMA}, load_month string").drop("load_month")
 
 
 def transactions_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the feed month by month of ``loaded_at`` into a table keyed by transaction_id."""
-    store = upsert.VersionedTable(spark, store_dir or run_dir(spark, "transactions"), TX_SCHEMA)
-    feed = RawTables(spark, source_dir).transactions
-    month = F.date_format("loaded_at", "yyyy-MM")
-    for name in sorted(r[0] for r in feed.select(month).distinct().collect()):
-        upsert_transactions(store, feed.filter(month == name))
-    # The whole feed once more changes nothing.
-    upsert_transactions(store, feed)
-    return store.read()
+    """Load the feed into a table keyed by transaction_id, with a partition for each month of loading."""
+    store_dir = store_dir or run_dir(spark, "transactions")
+    upsert_transactions(RawTables(spark, source_dir).transactions, store_dir)
+    return stored_transactions(spark, store_dir)
 
 
 def valid_quotes(fx: DataFrame) -> F.Column:
@@ -53,153 +56,101 @@ def valid_quotes(fx: DataFrame) -> F.Column:
     )
 
 
-def upsert_rates(store: upsert.VersionedTable, batch: DataFrame, batch_id: str,
-                 rejects: upsert.VersionedTable) -> None:
-    """Merge one batch of quotes by (currency, rate_date); invalid quotes go to ``rejects``."""
-    good = batch.filter(valid_quotes(batch)).dropDuplicates(["currency", "rate_date"])
-    bad = batch.filter(~valid_quotes(batch) | F.col("per_base").isNull())
-    store.commit(upsert.merge_by_key(store.read(), good, ["currency", "rate_date"]),
-                 store.applied() | {batch_id})
-    # A rejected quote that comes again is the same quote.
-    rejects.commit(rejects.read().unionByName(bad).distinct(), rejects.applied() | {batch_id})
+def upsert_rates(batch: DataFrame, store_dir: str) -> None:
+    """Merge quotes by (currency, rate_date) into ``rates`` under ``store_dir``; invalid ones go to ``rejected``."""
+    tagged = batch.withColumn("month", _month("rate_date"))
+    good = tagged.filter(valid_quotes(batch)).dropDuplicates(["currency", "rate_date"])
+    upsert.replace_by_key(good, f"{store_dir}/rates", ["currency", "rate_date"], "month")
+    upsert.add_new(tagged.filter(~valid_quotes(batch)), f"{store_dir}/rejected", batch.columns, "month")
+
+
+def stored_rates(spark: SparkSession, store_dir: str, table: str = "rates") -> DataFrame:
+    return upsert.read_stored(spark, f"{store_dir}/{table}", f"{FX_SCHEMA}, month string").drop("month")
 
 
 def fx_rates_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load quotes month by month, then every month again; later quotes replace stored ones."""
-    base = store_dir or run_dir(spark, "fx-rates")
-    store = upsert.VersionedTable(spark, f"{base}/rates", FX_SCHEMA)
-    rejects = upsert.VersionedTable(spark, f"{base}/rejected", FX_SCHEMA)
-    fx = spark.read.schema(FX_RATES).parquet(f"{source_dir.rstrip('/')}/fx_rates.parquet")
-    tagged = fx.withColumn("_month", F.date_format("rate_date", "yyyy-MM"))
-    months = sorted(r[0] for r in tagged.select("_month").distinct().collect() if r[0] is not None)
-    for month in months:
-        upsert_rates(store, tagged.filter(F.col("_month") == month).drop("_month"), month, rejects)
-    # Every batch once more: values are replaced by themselves.
-    upsert_rates(store, tagged.drop("_month"), "all-again", rejects)
-    return store.read()
+    """Load all quotes, then load them again: a later delivery of a quote replaces the stored one."""
+    store_dir = store_dir or run_dir(spark, "fx-rates")
+    quotes = spark.read.schema(FX_RATES).parquet(f"{source_dir.rstrip('/')}/fx_rates.parquet")
+    for _ in range(2):
+        upsert_rates(quotes, store_dir)
+    return stored_rates(spark, store_dir)
 
 
 # Feature table and assignments ----------------------------------------------------
 
-def feature_table_upsert(store: upsert.VersionedTable, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a recomputed batch of long feature rows into the stored feature table."""
-    if batch_id not in store.applied():
-        merged = upsert.merge_customer_features(store.read(), batch.select("psid", "feature", "value"))
-        store.commit(merged, store.applied() | {batch_id})
-    return store.read()
+def feature_table_upsert(stored: DataFrame, batch: DataFrame, out_dir: str) -> DataFrame:
+    """Merge a recomputed batch of long feature rows into a feature table.
+
+    The merged table is written to the new folder ``out_dir``, so jobs that still read
+    the old one aren't disturbed.
+    """
+    upsert.merge_customer_features(stored, batch).write.parquet(out_dir)
+    return stored.sparkSession.read.parquet(out_dir)
 
 
-def assignments_upsert(store: upsert.VersionedTable, run_id: str, labels: DataFrame,
-                       eps: float, min_samples: int) -> DataFrame:
+def assignments_upsert(store_dir: str, run_id: str, labels: DataFrame, eps: float, min_samples: int) -> DataFrame:
     """Store one run's labels; rerunning ``run_id`` replaces all of its rows."""
     rows = labels.select(
         F.lit(run_id).alias("run_id"), "psid", F.col("label").cast("int").alias("label"),
         F.lit(float(eps)).alias("eps"), F.lit(int(min_samples)).alias("min_samples"),
     )
-    merged = upsert.replace_groups(store.read(), rows, ["run_id"])
-    store.commit(merged, store.applied() | {run_id})
-    return store.read()
+    upsert.replace_parts(rows, store_dir, "run_id")
+    return upsert.read_stored(labels.sparkSession, store_dir, ASSIGNMENTS_SCHEMA)
 
 
 # Incremental features ---------------------------------------------------------------
 
-class FeatureState:
-    """Per customer and category sums and counts, with the processed cutoff.
+def add_sums(rows: DataFrame, part: F.Column, state_dir: str) -> None:
+    """Store what raw transaction ``rows`` add to each customer's sums, in place of their parts' earlier sums."""
+    usable = rows.select("psid", feature_category().alias("feature"), "currency_code", "amount", part.alias("part"))
+    sums = usable.dropna(subset=["psid", "feature", "amount"]).groupBy("part", "psid", "feature", "currency_code").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
+    upsert.replace_parts(sums, state_dir, "part")
 
-    Mean features are ``sum / n``, so new rows only touch their customers'
-    sums; the wide table is then rebuilt for the changed customers only.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.sums = upsert.VersionedTable(spark, f"{path}/sums", STATE_SCHEMA)
-        self.table = upsert.VersionedTable(spark, f"{path}/features", FEATURES_SCHEMA)
-
-    @exact_names
-    def apply(self, rows: DataFrame, accounts: DataFrame, budgets: DataFrame, fx: DataFrame,
-              batch_id: str) -> None:
-        """Add transaction ``rows`` (raw) unless ``batch_id`` was applied already.
-
-        Sums and features have a ledger each, so a batch that stopped between the
-        two commits only does what is missing.
-        """
-        if batch_id in self.table.applied():
-            return
-        usable = features.usable_transactions(rows, fx)
-        delta = usable.groupBy("psid", "feature").agg(
-            F.sum("amount_hkd").alias("sum_hkd"), F.count(F.lit(1)).alias("n")
-        )
-        if batch_id not in self.sums.applied():
-            summed = self.sums.read().unionByName(delta).groupBy("psid", "feature").agg(
-                F.sum("sum_hkd").alias("sum_hkd"), F.sum("n").alias("n")
-            )
-            self.sums.commit(summed, self.sums.applied() | {batch_id})
-        changed = delta.select("psid").distinct()
-        state = self.sums.read()
-        per_cat = state.join(changed, "psid", "left_semi").select(
-            "psid", "feature", (F.col("sum_hkd") / F.col("n")).alias("mean_hkd")
-        )
-        vocab = features.vocabulary_of(state)
-        totals = features.balance_totals(accounts, fx).join(changed, "psid", "left_semi")
-        savings = features.savings_totals(budgets, fx).join(changed, "psid", "left_semi")
-        wide = per_cat.groupBy("psid").agg(
-            *[F.max(F.when(F.col("feature") == F.lit(f), F.col("mean_hkd"))).alias(f) for f in vocab]
-        ).join(totals, "psid", "left").join(savings, "psid", "left")
-        names = list(vocab) + ["bal_sum", "saved_amount_sum"]
-        long = wide.select(
-            "psid",
-            F.explode(F.array(*[
-                F.struct(F.lit(f).alias("feature"),
-                         F.coalesce(F.col(features.quoted(f)), F.lit(0.0)).alias("value"))
-                for f in names
-            ])).alias("c"),
-        ).select("psid", "c.feature", "c.value")
-        feature_table_upsert(self.table, long, batch_id)
-
-    def features(self) -> DataFrame:
-        """psid, feature, value, position of the current table."""
-        table = self.table.read()
-        order = natural_order(table.select("psid"))
-        return table.join(order.select("psid", "position"), "psid").select(
-            "psid", "feature", "value", "position"
-        )
-
-
-def _load_until_now(spark: SparkSession, source_dir: str, state: FeatureState, rows: DataFrame) -> None:
-    """Apply ``rows`` and record the latest load time among them as the processed cutoff."""
+def features_of_sums(raw: RawTables, state_dir: str) -> DataFrame:
+    """psid, feature, value, position from the stored sums, without reading any transaction again.
+
+    Sums are kept in their own currencies and converted here: a new quote changes the
+    features of customers without new transactions too, and may be a currency's first.
+    """
+    stored = upsert.read_stored(raw.spark, state_dir, SUMS_SCHEMA).groupBy("psid", "feature", "currency_code").agg(
+        F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+    means = currency.convert_latest(stored, raw.fx_rates, "amount", "currency_code", "amount_hkd").filter(
+        F.col("amount_hkd").isNotNull()).groupBy("psid", "feature").agg(
+        (F.sum("amount_hkd") / F.sum("n")).alias("mean_hkd"))
+    return features.assemble_features(
+        means, "mean_hkd", features.balance_totals(raw.accounts, raw.fx_rates),
+        features.savings_totals(raw.budgets, raw.fx_rates)).long()
+
+
+def initial_features(spark: SparkSession, source_dir: str, cutoff: datetime, state_dir: str) -> DataFrame:
+    """Features of the rows loaded at or before ``cutoff``; their sums are stored by month of loading."""
     raw = RawTables(spark, source_dir)
-    last = rows.agg(F.max("loaded_at")).first()[0]
-    if last is not None:
-        state.apply(rows.filter(F.col("loaded_at") <= F.lit(last)), raw.accounts, raw.budgets, raw.fx_rates,
-                    f"upto-{last.isoformat(timespec='microseconds')}")
+    early = raw.transactions.filter((F.col("loaded_at") <= F.lit(cutoff)) | F.col("loaded_at").isNull())
+    add_sums(early, _month("loaded_at"), state_dir)
+    return features_of_sums(raw, state_dir)
 
 
-def incremental_features(spark: SparkSession, source_dir: str, cutoff, state_dir: str) -> DataFrame:
-    """Bring the feature state up to date with rows loaded after ``cutoff``.
+def incremental_features(spark: SparkSession, source_dir: str, cutoff: datetime, state_dir: str) -> DataFrame:
+    """Bring the features up to date with rows loaded after ``cutoff``.
 
-    Rows up to the cutoff that the state has recorded are in it already, so a
-    later call with the same ``cutoff`` adds just what has arrived since.
+    The stored months show how far the rows have been processed. The latest of them may
+    have been stored before it was over, so it is summed again with the months after it.
     """
-    state = FeatureState(spark, state_dir)
-    done = [datetime.fromisoformat(b.removeprefix("upto-")) for b in state.table.applied() if b.startswith("upto-")]
-    rows = RawTables(spark, source_dir).transactions.filter(F.col("loaded_at") > F.lit(max([cutoff, *done])))
-    _load_until_now(spark, source_dir, state, rows)
-    return state.features()
-
-
-def initial_features(spark: SparkSession, source_dir: str, cutoff, state_dir: str) -> FeatureState:
-    """Build the feature state from rows loaded at or before ``cutoff``."""
-    state = FeatureState(spark, state_dir)
-    rows = RawTables(spark, source_dir).transactions.filter(F.col("loaded_at") <= F.lit(cutoff))
-    _load_until_now(spark, source_dir, state, rows)
-    return state
+    raw = RawTables(spark, source_dir)
+    stored = upsert.read_stored(spark, state_dir, SUMS_SCHEMA).filter("part <> 'undated'").agg(F.max("part")).first()[0]
+    since = max(f"{cutoff:%Y-%m}", stored or "")
+    add_sums(raw.transactions.filter(F.col("loaded_at") >= F.to_date(F.lit(f"{since}-01"))), _month("loaded_at"), state_dir)
+    return features_of_sums(raw, state_dir)
 
 
 # Resumable parameter search ---------------------------------------------------------
 
-def resume_search(spark: SparkSession, table: features.FeatureTable, store: upsert.VersionedTable,
+def resume_search(spark: SparkSession, table: features.FeatureTable, runs_dir: str,
                   budget_folds: int | None = None, space: str = "augmented") -> DataFrame | None:
-    """Score the (fold, candidate) runs not yet recorded in ``store``.
+    """Score the (fold, candidate) runs not yet recorded in ``runs_dir``.
 
     Runs are scored fold by fold and each fold's scores are recorded as soon
     as they are known. ``budget_folds`` stops after that many folds (as a
@@ -207,24 +158,17 @@ def resume_search(spark: SparkSession, table: features.FeatureTable, store: upse
     recorded, else None. A run recorded twice counts once.
     """
     all_runs = {(f, c) for f in range(seg.N_FOLDS) for c in range(len(seg.EPS_GRID) * len(seg.MIN_SAMPLES_GRID))}
-    recorded = store.read().dropDuplicates(["fold", "candidate_id"])
-    have = {(r["fold"], r["candidate_id"]) for r in recorded.select("fold", "candidate_id").collect()}
-    missing_folds = sorted({f for f, c in all_runs - have})
-    done_folds = 0
-    for fold in missing_folds:
-        if budget_folds is not None and done_folds >= budget_folds:
+    recorded = upsert.read_stored(spark, runs_dir, FOLD_SCORES_SCHEMA)
+    have = {(r["fold"], r["candidate_id"]) for r in recorded.select("fold", "candidate_id").distinct().collect()}
+    for done, fold in enumerate(sorted({f for f, _ in all_runs - have})):
+        if budget_folds is not None and done >= budget_folds:
             return None
-        todo = [(fold, c) for (f, c) in sorted(all_runs - have) if f == fold]
-        only = spark.createDataFrame(todo, "fold int, candidate_id int")
-        projected, runs = seg.fold_runs(spark, table, only=only)
+        todo = sorted((f, c) for f, c in all_runs - have if f == fold)
+        projected, runs = seg.fold_runs(spark, table, only=spark.createDataFrame(todo, "fold int, candidate_id int"))
         scores = seg.score_runs(spark, projected, runs, space)
-        merged = upsert.insert_new(store.read(), scores.select(*[c.split()[0] for c in FOLD_SCORES_SCHEMA.split(", ")]),
-                                   ["fold", "candidate_id"])
-        store.commit(merged, store.applied() | {f"fold-{fold}"})
-        have |= set(todo)
-        done_folds += 1
-    final = store.read().dropDuplicates(["fold", "candidate_id"])
-    return seg.summarize_folds(final)
+        scores.select(*[c.split()[0] for c in FOLD_SCORES_SCHEMA.split(", ")]).write.mode("append").parquet(runs_dir)
+    return seg.summarize_folds(
+        upsert.read_stored(spark, runs_dir, FOLD_SCORES_SCHEMA).dropDuplicates(["fold", "candidate_id"]))
 
 
 def grid_search_resume(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -233,10 +177,9 @@ def grid_search_resume(spark: SparkSession, source_dir: str, store_dir: str | No
     The candidate scores are written once the scores of all runs are recorded.
     """
     base = store_dir or run_dir(spark, "search-resume")
-    store = upsert.VersionedTable(spark, f"{base}/fold_scores", FOLD_SCORES_SCHEMA)
     table = model_jobs.features_of(spark, source_dir)
-    scores = resume_search(spark, table, store, budget_folds=2)
+    scores = resume_search(spark, table, f"{base}/fold_scores", budget_folds=2)
     if scores is None:
-        scores = resume_search(spark, table, store)
+        scores = resume_search(spark, table, f"{base}/fold_scores")
     scores.write.mode("overwrite").parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")

@@ -3,8 +3,8 @@
 The transaction feed is read with ``readStream`` from the folder of raw
 tables; rates, accounts and budgets are static tables joined to each
 micro-batch. Every query has its own checkpoint folder, so a restart resumes
-after the last committed batch; file sinks and ledger-guarded merges make
-each batch land exactly once.
+after the last committed batch; file sinks and merges that replace what a batch
+wrote before make each batch land exactly once.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentary.operators import currency, features, quality
-from segmentary.plans.state_jobs import FeatureState
+from segmentary.plans import state_jobs
 from segmentary.runtime import run_dir
 from segmentary.sources.tables import BANK_TRANSACTIONS, RawTables, clean_doubles
 
@@ -121,17 +121,10 @@ def daily_category_totals_late_cutoff(spark: SparkSession, source_dir: str,
     return spark.read.schema(TOTALS).parquet(f"{base}/totals").select("day", "feature", "total_hkd", "n")
 
 
-def customer_features_feed(stream: DataFrame, raw: RawTables, state_dir: str, checkpoint: str) -> None:
-    """Keep the feature state current: each micro-batch updates its customers.
-
-    The state's ledger holds the batch ids, so a batch replayed after a
-    restart is skipped rather than counted twice.
-    """
-    state = FeatureState(raw.spark, state_dir)
-    accounts, budgets, fx = raw.accounts, raw.budgets, raw.fx_rates
-
+def customer_features_feed(stream: DataFrame, state_dir: str, checkpoint: str) -> None:
+    """Keep every customer's sums current; a batch replayed after a restart replaces its own."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, accounts, budgets, fx, f"batch-{batch_id}")
+        state_jobs.add_sums(batch, F.lit(f"batch-{batch_id}"), state_dir)
 
     _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -139,11 +132,7 @@ def customer_features_feed(stream: DataFrame, raw: RawTables, state_dir: str, ch
 
 def streaming_customer_features(spark: SparkSession, source_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
-    """Feature table kept current by the stream; returns it after the feed is consumed."""
+    """Features of all customers after the stream has been consumed."""
     base = out_dir or run_dir(spark, "stream-features")
-    raw = RawTables(spark, source_dir)
-    customer_features_feed(transaction_stream(spark, source_dir), raw, f"{base}/state",
-                           f"{base}/checkpoint")
-    return FeatureState(spark, f"{base}/state").features()
-
-
+    customer_features_feed(transaction_stream(spark, source_dir), f"{base}/sums", f"{base}/checkpoint")
+    return state_jobs.features_of_sums(RawTables(spark, source_dir), f"{base}/sums")

@@ -9,7 +9,6 @@ from test_density import brute_dbscan
 from test_search import brute_fit, brute_search, brute_silhouette
 
 from segmentary.functions.columns import TOTAL_FEATURES
-from segmentary.operators import upsert
 from segmentary.plans import feature_jobs, model_jobs, pipeline_jobs, quality_jobs, state_jobs
 from segmentary.plans import segmentation as seg
 
@@ -113,12 +112,12 @@ def test_both_pipelines_write_what_they_return(spark, medium_dir, brute, tmp_pat
 
 def test_a_stopped_search_goes_on_and_writes_scores_last(spark, tmp_path, small_dir):
     table = model_jobs.features_of(spark, small_dir)
-    store = upsert.VersionedTable(spark, f"{tmp_path}/runs", state_jobs.FOLD_SCORES_SCHEMA)
+    store = f"{tmp_path}/runs"
     # All runs but a few of one fold are recorded, with a score that no run can have.
     full = model_jobs.fold_candidate_scores(spark, small_dir)
     recorded = full.filter("fold != 3 or candidate_id > 4").selectExpr(
         "fold", "candidate_id", "eps", "min_samples", "n_clusters", "n_noise", "2.0D as score")
-    store.commit(recorded.unionByName(recorded.limit(9)), set())
+    recorded.unionByName(recorded.limit(9)).write.parquet(store)
     assert state_jobs.resume_search(spark, table, store, budget_folds=0) is None
     got = {r.candidate_id: r.mean_score for r in state_jobs.resume_search(spark, table, store).collect()}
     new = {r.candidate_id: r.score for r in full.filter("fold = 3 and candidate_id <= 4").collect()}

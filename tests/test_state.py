@@ -4,25 +4,25 @@ import os
 import tempfile
 
 import pytest
-from conftest import compare_with_sql, duck
+from conftest import compare_with_sql
 from pyspark.sql import functions as F
 
 from segmentary.operators import quality, upsert
+from segmentary.operators.features import CUSTOMER_FEATURES_SQL
 from segmentary.plans import quality_jobs, state_jobs
 from segmentary.sources import csv_ingest
 from segmentary.sources.tables import RawTables
 from segmentary.streaming import feeds
 
 
-def test_versioned_merge_is_idempotent(spark):
-    store = upsert.VersionedTable(spark, tempfile.mkdtemp(prefix="store-"), "k long, v string")
-    a = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    b = spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string")
-    store.commit(upsert.merge_by_key(store.read(), a, ["k"]), {"a"})
-    store.commit(upsert.merge_by_key(store.read(), b, ["k"]), {"a", "b"})
-    first = sorted(map(tuple, store.read().collect()))
-    store.commit(upsert.merge_by_key(store.read(), b, ["k"]), {"a", "b"})
-    assert sorted(map(tuple, store.read().collect())) == first == [(1, "a"), (2, "B"), (3, "c")]
+def test_keyed_merge_replaces_and_is_idempotent(spark):
+    path, schema = f"{tempfile.mkdtemp(prefix='store-')}/new", "k long, v string, p string"
+    a = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (9, "z", "y")], schema)
+    b = spark.createDataFrame([(2, "B", "x"), (3, "c", "x")], schema)
+    for batch in (a, b, b):
+        upsert.replace_by_key(batch, path, ["k"], "p")
+    want = [(1, "a", "x"), (2, "B", "x"), (3, "c", "x"), (9, "z", "y")]
+    assert sorted(map(tuple, upsert.read_stored(spark, path, schema).collect())) == want
 
 
 def test_feature_merge_adds_zeros_for_new_features(spark):
@@ -74,17 +74,31 @@ def test_feed_streams_match_batch_sql(spark, odd_dir):
                      quality.DAILY_CATEGORY_TOTALS_ON_TIME_SQL, odd_dir)
 
 
-def test_incremental_equals_full_build(spark, small_dir):
-    from segmentary.operators.features import CUSTOMER_FEATURES_SQL
+def _cutoff(spark, source):
+    return RawTables(spark, source).transactions.select(F.percentile_approx("loaded_at", 0.5)).collect()[0][0]
 
-    tx = RawTables(spark, small_dir).transactions
-    cutoff = tx.select(F.percentile_approx("loaded_at", 0.5)).collect()[0][0]
-    base = tempfile.mkdtemp(prefix="inc-")
-    state_jobs.initial_features(spark, small_dir, cutoff, base)
-    state_jobs.incremental_features(spark, small_dir, cutoff, base)
-    again = state_jobs.incremental_features(spark, small_dir, cutoff, base)
-    compare_with_sql(again, CUSTOMER_FEATURES_SQL, small_dir)
-    assert duck(small_dir) is not None
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_incremental_equals_full_build(spark, request, folder):
+    source, base = request.getfixturevalue(folder), tempfile.mkdtemp(prefix="inc-")
+    state_jobs.initial_features(spark, source, _cutoff(spark, source), base)
+    for _ in range(2):
+        again = state_jobs.incremental_features(spark, source, _cutoff(spark, source), base)
+    compare_with_sql(again, CUSTOMER_FEATURES_SQL, source)
+
+
+def test_newer_rates_reach_features_of_stored_sums(spark, small_dir):
+    # The first folder lacks the later quotes, and all quotes of one currency.
+    base, first = tempfile.mkdtemp(prefix="inc-"), tempfile.mkdtemp(prefix="rates-")
+    for name in ("bank_transactions", "accounts", "budgets"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{first}/{name}.parquet")
+    fx = spark.read.parquet(f"{small_dir}/fx_rates.parquet")
+    middle = fx.select(F.percentile_approx(F.unix_date("rate_date"), 0.5)).first()[0]
+    fx.filter((F.unix_date("rate_date") <= middle) & (F.col("currency") != "USD")).write.parquet(f"{first}/fx_rates.parquet")
+    early = state_jobs.initial_features(spark, first, _cutoff(spark, small_dir), base).collect()
+    late = state_jobs.incremental_features(spark, small_dir, _cutoff(spark, small_dir), base)
+    assert early
+    compare_with_sql(late, CUSTOMER_FEATURES_SQL, small_dir)
 
 
 def _deliver(source: str, pieces, frames) -> str:
@@ -107,38 +121,38 @@ def test_daily_totals_do_not_depend_on_the_order_of_files(spark, odd_dir):
     compare_with_sql(got, quality.DAILY_CATEGORY_TOTALS_ON_TIME_SQL, odd_dir)
 
 
-def test_a_day_may_be_delivered_in_pieces(spark, small_dir):
-    store = upsert.VersionedTable(spark, tempfile.mkdtemp(prefix="tx-"), state_jobs.TX_SCHEMA)
-    day = RawTables(spark, small_dir).transactions.dropDuplicates(["transaction_id"]).limit(40).cache()
-    half = F.col("transaction_id") % 2 == 0
-    for piece in (day.filter(half), day.filter(~half), day.filter(half)):
-        state_jobs.upsert_transactions(store, piece)
-    assert store.read().count() == day.count() == store.read().select("transaction_id").distinct().count()
+def test_a_day_may_be_delivered_in_pieces(spark, odd_dir):
+    path = f"{tempfile.mkdtemp(prefix='tx-')}/new"
+    feed = RawTables(spark, odd_dir).transactions
+    half = F.coalesce(F.col("transaction_id") % 2 == 0, F.lit(True))
+    for piece in (feed.filter(half), feed.filter(~half), feed.filter(half), feed):
+        state_jobs.upsert_transactions(piece, path)
+    compare_with_sql(state_jobs.stored_transactions(spark, path), quality.TRANSACTIONS_UPSERT_SQL, odd_dir)
 
 
-def test_a_batch_stopped_between_its_commits_is_finished(spark, small_dir, monkeypatch):
-    raw, path = RawTables(spark, small_dir), tempfile.mkdtemp(prefix="stop-")
-    state, tables = state_jobs.FeatureState(spark, path), (raw.accounts, raw.budgets, raw.fx_rates)
-    rows = raw.transactions.limit(300).cache()
+def test_feature_stream_in_pieces_equals_full_build(spark, odd_dir):
+    tx = spark.read.parquet(f"{odd_dir}/bank_transactions.parquet")
+    half = F.pmod(F.xxhash64("transaction_id"), F.lit(2)) == 0
+    folder, base = _deliver(odd_dir, "ab", [tx.filter(half), tx.filter(~half)]), tempfile.mkdtemp(prefix="sums-")
+    # The second start finds nothing new; a lost checkpoint replays all batches.
+    for checkpoint in ("one", "one", "two"):
+        feeds.customer_features_feed(
+            feeds.transaction_stream(spark, folder, max_files=1), f"{base}/sums", f"{base}/{checkpoint}")
+    compare_with_sql(state_jobs.features_of_sums(RawTables(spark, odd_dir), f"{base}/sums"), CUSTOMER_FEATURES_SQL, odd_dir)
 
-    def stop(*_):
-        raise RuntimeError("stopped")
 
-    with monkeypatch.context() as m:
-        m.setattr(state_jobs, "feature_table_upsert", stop)
-        with pytest.raises(RuntimeError):
-            state.apply(rows, *tables, "b")
-    state.apply(rows, *tables, "b")
-    fresh = state_jobs.FeatureState(spark, tempfile.mkdtemp(prefix="fresh-"))
-    fresh.apply(rows, *tables, "b")
-    key = lambda r: (r["psid"], r["feature"])
-    assert sorted(state.table.read().collect(), key=key) == sorted(fresh.table.read().collect(), key=key) != []
+def test_a_rerun_replaces_its_own_labels_only(spark):
+    path = tempfile.mkdtemp(prefix="runs-")
+    labels = spark.createDataFrame([("u_1", 0), ("u_2", -1)], "psid string, label int")
+    for run, rows in (("a/1", labels), ("b", labels), ("a/1", labels.filter("label = 0"))):
+        stored = state_jobs.assignments_upsert(path, run, rows, 0.5, 10)
+    assert sorted((r.run_id, r.psid) for r in stored.collect()) == [("a/1", "u_1"), ("b", "u_1"), ("b", "u_2")]
 
 
 def test_a_rejected_quote_is_stored_once(spark):
     base = tempfile.mkdtemp(prefix="fx-")
-    store, rejects = (upsert.VersionedTable(spark, f"{base}/{n}", state_jobs.FX_SCHEMA) for n in ("ok", "bad"))
     quotes = spark.createDataFrame([("HKD", None, 8.5), ("USD", None, 0.0)], "currency string, rate_date date, per_base double")
-    for batch in ("first", "again"):
-        state_jobs.upsert_rates(store, quotes, batch, rejects)
-    assert rejects.read().count() == 2 and store.read().count() == 0
+    for _ in range(2):
+        state_jobs.upsert_rates(quotes, base)
+    assert state_jobs.stored_rates(spark, base, "rejected").count() == 2
+    assert state_jobs.stored_rates(spark, base).count() == 0
