@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from segmentary.operators import density, reports, scaling
 from segmentary.operators import silhouette as sil
+from segmentary.operators.silhouette_bounds import silhouette_within
 from segmentary.operators.features import FeatureTable
 from segmentary.plans import segmentation as seg
 from segmentary.plans.feature_jobs import build_feature_table
@@ -257,6 +258,14 @@ def silhouette_per_point(spark: SparkSession, source_dir: str) -> DataFrame:
     return values.join(keys, "id").select("psid", "label", "a", "b", "s")
 
 
+def silhouette_within_bounds(spark: SparkSession, source_dir: str, error: float = 0.02) -> DataFrame:
+    """Each customer's silhouette value within ``error``, also where there are too many to compare all pairs."""
+    model = model_of(spark, source_dir)
+    values = silhouette_within(_silhouette_points(model, "components").drop("run"), len(PCS), error)
+    keys = model.assignments.select(F.col("position").alias("id"), "psid")
+    return values.join(keys, "id").select("psid", F.col("label").cast("int").alias("label"), "s")
+
+
 def silhouette_per_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean silhouette per segment and for the noise group."""
     return silhouette_per_point(spark, source_dir).groupBy("label").agg(
