@@ -96,7 +96,7 @@ def assignments_upsert(store_dir: str, run_id: str, labels: DataFrame, eps: floa
         F.lit(float(eps)).alias("eps"), F.lit(int(min_samples)).alias("min_samples"),
     )
     upsert.replace_parts(rows, store_dir, "run_id")
-    return upsert.read_stored(labels.sparkSession, store_dir, ASSIGNMENTS_SCHEMA)
+    return upsert.read_stored(labels.sparkSession, store_dir, ASSIGNMENTS_SCHEMA).select(*rows.columns)
 
 
 # Incremental features ---------------------------------------------------------------

@@ -146,6 +146,7 @@ def test_a_rerun_replaces_its_own_labels_only(spark):
     labels = spark.createDataFrame([("u_1", 0), ("u_2", -1)], "psid string, label int")
     for run, rows in (("a/1", labels), ("b", labels), ("a/1", labels.filter("label = 0"))):
         stored = state_jobs.assignments_upsert(path, run, rows, 0.5, 10)
+    assert stored.columns == ["run_id", "psid", "label", "eps", "min_samples"]
     assert sorted((r.run_id, r.psid) for r in stored.collect()) == [("a/1", "u_1"), ("b", "u_1"), ("b", "u_2")]
 
 
