@@ -15,7 +15,10 @@ import codecs
 import hashlib
 import re
 import zlib
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
+from io import StringIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,8 +45,33 @@ UNPACKED_AT_ONCE = 1 << 20
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int32())]))
 
-# A layer: its text, and the span of the original that it comes from, or one for each character (None: the original).
-Layer = tuple[str, tuple[int, int] | list[tuple[int, int]] | None]
+
+class Places:
+    """Where the characters of a line with decoded escapes stand in the layer that it comes from.
+
+    Only the runs of escapes are kept; all between them moved along unchanged.
+    """
+
+    def __init__(self, outer: Places | tuple[int, int] | None, line_start: int):
+        self.outer, self.line_start = outer, line_start
+        # Each run's first character and end here, and its span in the outer layer.
+        self.at, self.until, self.start, self.end = (array("q") for _ in range(4))
+
+    def add(self, at: int, until: int, start: int, end: int) -> None:
+        for column, value in zip((self.at, self.until, self.start, self.end), (at, until, start, end)):
+            column.append(value)
+
+    def of(self, k: int) -> tuple[int, int]:
+        """Span in the outer layer of character ``k``."""
+        i = bisect_right(self.at, k) - 1
+        if i >= 0 and k < self.until[i]:
+            return self.start[i], self.end[i]
+        start = self.line_start + k if i < 0 else self.end[i] + k - self.until[i]
+        return start, start + 1
+
+
+# A layer: its text, and the span of the original that it comes from, or the places of its characters (None: the original).
+Layer = tuple[str, Places | tuple[int, int] | None]
 
 
 def find_plain(text: str) -> list[tuple[str, int, int]]:
@@ -58,9 +86,11 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
 
 
 def _origin(layer: Layer, start: int, end: int) -> tuple[int, int]:
-    if isinstance(layer[1], tuple):
-        return layer[1]
-    return (start, end) if layer[1] is None else (layer[1][start][0], layer[1][end - 1][1])
+    places = layer[1]
+    while isinstance(places, Places):
+        start, end = places.of(start)[0], places.of(end - 1)[1]
+        places = places.outer
+    return places or (start, end)
 
 
 def _escaped(layer: Layer, run: re.Pattern, mark: str, decode) -> Iterator[Layer]:
@@ -68,19 +98,18 @@ def _escaped(layer: Layer, run: re.Pattern, mark: str, decode) -> Iterator[Layer
     if mark not in layer[0]:
         return
     for line in re.finditer(r"[^\n]+", layer[0]):
-        if mark not in line[0] or not run.search(line[0]):
+        if not run.search(layer[0], *line.span()):
             continue
-        out, places, at = [], [], 0
-        for m in run.finditer(line[0]):
-            plain = line[0][at:m.start()]
+        out, places, size, at = StringIO(newline=""), Places(layer[1], line.start()), 0, line.start()
+        for m in run.finditer(layer[0], *line.span()):
             new = decode(m[0])
-            out += [plain, new]
-            places += [_origin(layer, line.start() + k, line.start() + k + 1) for k in range(at, m.start())]
-            places += [_origin(layer, line.start() + m.start(), line.start() + m.end())] * len(new)
-            at = m.end()
-        out.append(line[0][at:])
-        places += [_origin(layer, line.start() + k, line.start() + k + 1) for k in range(at, len(line[0]))]
-        yield "".join(out), places
+            size += m.start() - at
+            out.write(layer[0][at:m.start()])
+            out.write(new)
+            places.add(size, size + len(new), *m.span())
+            size, at = size + len(new), m.end()
+        out.write(layer[0][at:line.end()])
+        yield out.getvalue(), places
 
 
 def _url(run: str) -> str:

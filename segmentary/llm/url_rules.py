@@ -58,13 +58,19 @@ def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES,
     Rules that hold a shorter rule's tokens add nothing and are dropped. Without
     labelled rows there are no rules. Single tokens are judged first: combinations
     are only sought among those that are on enough bad pages but no rule themselves.
+    Tokens that stand on exactly the same pages count as one, and a rule holds all of
+    them: the words that all URLs of a site share would otherwise combine in endless ways.
     """
     pages = labelled.select(url_tokens(F.col("url")).alias("items"), F.coalesce("bad", F.lit(False)).alias("bad"))
-    tokens = pages.select(F.explode("items").alias("token"), "bad").groupBy("token").agg(
-        F.count_if("bad").alias("bad"), F.count("*").alias("n")).filter(F.col("bad") >= min_pages).collect()
+    tokens = pages.select(F.explode("items").alias("token"), "bad", F.xxhash64("items").cast("decimal(20,0)").alias("page")).groupBy("token").agg(
+        F.count_if("bad").alias("bad"), F.count("*").alias("n"), F.sum("page").alias("pages")).filter(F.col("bad") >= min_pages).collect()
     rules = [((t["token"],), t["bad"] / t["n"]) for t in sorted(tokens) if t["bad"] >= min_confidence * t["n"]]
-    open_tokens = {t["token"] for t in tokens} - {t for (t,), _ in rules}
-    if not open_tokens:
+    together: dict[tuple, list[str]] = {}
+    for t in sorted(tokens):
+        if t["bad"] < min_confidence * t["n"]:
+            together.setdefault((t["pages"], t["n"], t["bad"]), []).append(t["token"])
+    open_tokens = {same[0]: same for same in together.values()}
+    if len(open_tokens) < 2:
         return rules
 
     @F.pandas_udf("array<string>")
@@ -83,7 +89,7 @@ def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES,
     for r in sorted(found, key=lambda r: (len(r["items"]), r["items"])):
         if not any(set(kept) <= set(r["items"]) for kept, _ in longer):
             longer.append((tuple(r["items"]), r["bad"] / r["freq"]))
-    return rules + longer
+    return rules + [(tuple(sorted(t for item in items for t in open_tokens[item])), c) for items, c in longer]
 
 
 def rule_confidence(rules: list[tuple[tuple[str, ...], float]]):
