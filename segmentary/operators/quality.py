@@ -10,13 +10,12 @@ aggregation; the rate table they join to is small (currencies x days).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentary.operators.currency import _FILLED_CTE
 from segmentary.operators.features import _DATED_USABLE_CTE, quoted
-from segmentary.operators.ordering import rank_in_order
-from segmentary.runtime import broadcast_if_small, exact_names
+from segmentary.runtime import broadcast_if_small, cut_lineage, exact_names
 
 # Per raw table: its id column, amount column, currency column and whether
 # the category check applies.
@@ -28,6 +27,12 @@ RAW_SOURCES = {
 
 REASONS = ("null_key", "null_amount", "unknown_currency", "null_category")
 
+# Quartiles: the sketch's rank error is 1 / accuracy of all values, so a band of 1 / 1000 to both
+# sides holds the wanted values for sure where a feature has more values than a small one.
+SKETCH_ACCURACY = 10_000
+BAND = 0.001
+SMALL_FEATURE = 10_000
+
 
 def known_currencies(fx: DataFrame) -> DataFrame:
     """Currencies with a rate, to be broadcast if few: one code may be that of most rows."""
@@ -167,61 +172,60 @@ def validate_wide(wide: DataFrame, features: list[str]) -> DataFrame:
     return dup.unionByName(null_key).unionByName(bad)
 
 
-def box_statistics(long: DataFrame) -> DataFrame:
-    """Exact box-plot statistics per feature from (psid, feature, value) rows.
+def quartiles(long: DataFrame) -> DataFrame:
+    """Exact quartiles per feature from (feature, value) rows: feature, n, mean, q1, median, q3.
 
-    Quantiles interpolate linearly between order statistics at position
-    p * (n - 1). Order statistics come from one distributed sort of
-    (feature, value), so no feature's column is gathered in one task.
+    They interpolate linearly between order statistics at position p * (n - 1).
+    A quantile sketch first gives a narrow range of values around each quartile.
+    Counting what lies below a range and the equal values inside it places the order
+    statistics exactly, so only about a five-hundredth of the values is ever sorted. Features with few
+    values are counted whole.
     """
-    ranked = rank_in_order(long.select("psid", "feature", "value"), ["feature", "value", "psid"], "_pos")
-    base = ranked.groupBy("feature").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean")
-    )
-    wanted = base.select(
-        "feature", "n", "_first",
-        F.explode(F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])).alias("p"),
-    ).withColumn("h", F.col("p") * (F.col("n") - 1))
-    wanted = wanted.withColumn("lo_r", F.floor("h")).withColumn("hi_r", F.ceil("h"))
-    stats = ranked.select("feature", "_pos", "value")
-    lo = stats.select("feature", F.col("_pos").alias("lo_pos"), F.col("value").alias("lo_v"))
-    hi = stats.select("feature", F.col("_pos").alias("hi_pos"), F.col("value").alias("hi_v"))
-    q = (
-        wanted.withColumn("lo_pos", F.col("_first") + F.col("lo_r"))
-        .withColumn("hi_pos", F.col("_first") + F.col("hi_r"))
-        .join(lo, ["feature", "lo_pos"])
-        .join(hi, ["feature", "hi_pos"])
-        .select(
-            "feature", "p",
-            (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * (F.col("h") - F.col("lo_r"))).alias("q"),
-        )
-    )
-    quart = q.groupBy("feature").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q3"),
-    )
-    summary = base.join(quart, "feature").withColumn("iqr", F.col("q3") - F.col("q1"))
-    summary = summary.withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
-        "_hi", F.col("q3") + F.lit(1.5) * F.col("iqr")
-    )
+    probabilities = (0.25, 0.5, 0.75)
+    edges = [p + side * BAND for p in probabilities for side in (-1, 1)]
+    whole = F.col("n") <= SMALL_FEATURE
     # One row per feature: bounded by the number of features.
-    bounds = F.broadcast(summary.select("feature", "_lo", "_hi"))
-    whiskers = long.join(bounds, "feature").groupBy("feature").agg(
+    ranges = long.groupBy("feature").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.min("value").alias("least"),
+        F.max("value").alias("most"), F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("edge"),
+    ).select("feature", "n", "mean", F.array(*[
+        F.struct(F.lit(p).alias("p"),
+                 F.when(whole, F.col("least")).otherwise(F.col("edge")[2 * k]).alias("from"),
+                 F.when(whole, F.col("most")).otherwise(F.col("edge")[2 * k + 1]).alias("to"))
+        for k, p in enumerate(probabilities)]).alias("ranges"))
+    ranges = cut_lineage(ranges)
+    inside = long.join(F.broadcast(ranges), "feature").select("feature", "n", "value", F.explode("ranges").alias("r"))
+    # All values below a range share one row, with value NULL.
+    counts = inside.filter(F.col("value") <= F.col("r.to")).groupBy(
+        "feature", "n", F.col("r.p").alias("p"), F.when(F.col("value") >= F.col("r.from"), F.col("value")).alias("value"),
+    ).agg(F.count(F.lit(1)).alias("same"))
+    upto = F.sum("same").over(Window.partitionBy("feature", "p").orderBy(F.asc_nulls_first("value")))
+    h = F.col("p") * (F.col("n") - 1)
+    placed = counts.withColumn("upto", upto).groupBy("feature", "p", "n").agg(
+        F.min(F.when(F.col("upto") > F.floor(h), F.col("value"))).alias("low"),
+        F.min(F.when(F.col("upto") > F.ceil(h), F.col("value"))).alias("high"))
+    at = F.col("low") + (F.col("high") - F.col("low")) * (h - F.floor(h))
+    found = placed.groupBy("feature").agg(*[
+        F.max(F.when(F.col("p") == p, at)).alias(name) for p, name in zip(probabilities, ("q1", "median", "q3"))])
+    return ranges.drop("ranges").join(found, "feature")
+
+
+def box_statistics(long: DataFrame) -> DataFrame:
+    """Exact box-plot statistics per feature from (psid, feature, value) rows."""
+    summary = quartiles(long).withColumn("iqr", F.col("q3") - F.col("q1"))
+    summary = cut_lineage(summary.withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
+        "_hi", F.col("q3") + F.lit(1.5) * F.col("iqr")))
+    # Values beyond a whisker are those beyond the bound that the whisker is the last value within.
+    whiskers = long.join(F.broadcast(summary.select("feature", "_lo", "_hi")), "feature").groupBy("feature").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("whislo"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("whishi"),
+        F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).alias("n_out"),
     )
-    out = summary.join(whiskers, "feature")
     notch = F.lit(1.57) * F.col("iqr") / F.sqrt(F.col("n"))
-    out = out.select(
+    return summary.join(whiskers, "feature").select(
         "feature", "mean", "q1", "median", "q3", "iqr", "whislo", "whishi",
-        (F.col("median") - notch).alias("cilo"), (F.col("median") + notch).alias("cihi"),
+        (F.col("median") - notch).alias("cilo"), (F.col("median") + notch).alias("cihi"), "n_out",
     )
-    nout = long.join(F.broadcast(out.select("feature", "whislo", "whishi")), "feature").groupBy(
-        "feature"
-    ).agg(F.count(F.when((F.col("value") < F.col("whislo")) | (F.col("value") > F.col("whishi")), True))
-          .alias("n_out"))
-    return out.join(nout, "feature")
 
 
 def box_outliers(long: DataFrame, stats: DataFrame) -> DataFrame:

@@ -10,35 +10,33 @@ in a broadcast join whose size is groups x components x d.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scaling_stats(points: DataFrame, d: int) -> DataFrame:
+def scaling_stats(points: DataFrame) -> DataFrame:
     """Per group: mean, std_pop and scale arrays (scale = std_pop, 0 -> 1).
 
     Two passes, as the definition reads: the means first, then the mean
     squared deviation from them; this avoids the rounding drift of one-pass
-    variance updates. The per-group means joined back are one row per group.
+    variance updates. The means joined back are one row per group and feature.
     """
-    means = points.groupBy("g").agg(
-        F.array(*[F.avg(F.col("x")[i]) for i in range(d)]).alias("mean")
-    )
-    dev = points.join(F.broadcast(means), "g").groupBy("g").agg(
-        F.first("mean").alias("mean"),
-        *[F.avg((F.col("x")[i] - F.col("mean")[i]) * (F.col("x")[i] - F.col("mean")[i])).alias(f"v{i}")
-          for i in range(d)],
-    )
-    stds = F.array(*[F.sqrt(F.col(f"v{i}")) for i in range(d)])
-    return dev.select(
-        "g",
-        "mean",
-        stds.alias("std_pop"),
-        F.transform(stds, lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)).alias("scale"),
-    )
+    def listed(name: str) -> F.Column:
+        # One entry per feature: an array as long as ``x``.
+        return F.transform(F.array_sort(F.collect_list(F.struct("i", name))), lambda e: e[name]).alias(name)
+
+    values = points.select("g", F.posexplode("x").alias("i", "v"))
+    means = values.groupBy("g", "i").agg(F.avg("v").alias("mean"))
+    deviation = F.col("v") - F.col("mean")
+    spread = values.join(F.broadcast(means), ["g", "i"]).groupBy("g", "i").agg(
+        F.first("mean").alias("mean"), F.sqrt(F.avg(deviation * deviation)).alias("std_pop"))
+    return spread.groupBy("g").agg(listed("mean"), listed("std_pop")).withColumn(
+        "scale", F.transform("std_pop", lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)))
 
 
 def standardize(points: DataFrame, stats: DataFrame) -> DataFrame:
@@ -60,19 +58,44 @@ def restore(scores: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def covariance_entries(scaled: DataFrame, d: int) -> dict:
-    """Sample covariance (divisor n - 1) of ``z`` per group, as d x d arrays."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.covar_samp(F.col("z")[i], F.col("z")[j]).alias(f"c{i}_{j}"))
+    """Sample covariance (divisor n - 1) of ``z`` per group, as d x d arrays.
+
+    Every task sums the products of its own rows as one matrix per group; rows
+    of these matrices are then added up, so the cost per feature pair is one
+    multiplication, also for a thousand features.
+    """
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            groups = batch.column("g").to_numpy(zero_copy_only=False)
+            z = batch.column("z").flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+            # The added column of ones sums the values themselves and counts the rows.
+            z = np.column_stack([z, np.ones(len(z))])
+            for g in np.unique(groups):
+                own = z[groups == g]
+                sums[int(g)] = sums.get(int(g), 0.0) + own.T @ own
+        for g, matrix in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([g] * (d + 1), pa.int32()), pa.array(range(d + 1), pa.int32()),
+                 pa.array(list(matrix), pa.list_(pa.float64()))], ["g", "i", "products"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(d + 1)
+        for batch in batches:
+            key = batch.slice(0, 1)
+            total += batch.column("products").flatten().to_numpy(zero_copy_only=False).reshape(-1, d + 1).sum(axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [key.column("g"), key.column("i"), pa.array([total], pa.list_(pa.float64()))], ["g", "i", "products"])
+
+    schema = "g int, i int, products array<double>"
+    partial = scaled.select(F.col("g").cast("int").alias("g"), "z").mapInArrow(products, schema)
+    matrices: dict[int, np.ndarray] = {}
+    for row in partial.groupBy("g", "i").applyInArrow(added, schema).collect():
+        matrices.setdefault(row["g"], np.zeros((d + 1, d + 1)))[row["i"]] = row["products"]
     out = {}
-    for row in scaled.groupBy("g").agg(*aggs).collect():
-        c = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                v = row[f"c{i}_{j}"]
-                c[i, j] = c[j, i] = 0.0 if v is None or np.isnan(v) else v
-        out[row["g"]] = (c, row["n"])
+    for g, m in matrices.items():
+        n, total = m[d, d], m[d, :d]
+        out[g] = ((m[:d, :d] - np.outer(total, total) / n) / (n - 1) if n > 1 else np.zeros((d, d)), int(n))
     return out
 
 
@@ -118,7 +141,7 @@ def fit_projection(spark: SparkSession, points: DataFrame, d: int, k: int = 3):
 
     The scaled points are not cached here; callers persist what they reuse.
     """
-    stats = scaling_stats(points, d)
+    stats = scaling_stats(points)
     stats = spark.createDataFrame(stats.collect(), stats.schema)
     scaled = standardize(points, stats)
     rows = []

@@ -10,7 +10,7 @@ from segmentary.plans import model_jobs
 from segmentary.plans import segmentation as seg
 from segmentary.plans.feature_jobs import write_feature_outputs
 from segmentary.plans.quality_jobs import read_written_features
-from segmentary.runtime import run_dir
+from segmentary.runtime import broadcast_if_small, run_dir
 from segmentary.sources import feature_io
 from segmentary.sources.tables import RawTables, account_snapshots
 
@@ -90,6 +90,54 @@ def segment_balance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return balance_trend(account_snapshots(spark, source_dir), raw.accounts, raw.fx_rates, labels)
 
 
+def _held_by_month(values: DataFrame, key: str, value: str, last) -> DataFrame:
+    """(key, month, value, value_before) from (key, month, value) rows: a value holds until the next one.
+
+    ``value_before`` is that of the month before, NULL in a key's first month.
+    Months run up to ``last``.
+    """
+    order = Window.partitionBy(key).orderBy("month")
+    spans = values.select(key, F.col("month").alias("since"), value, F.lag(value).over(order).alias("earlier"),
+                          F.coalesce(F.add_months(F.lead("month").over(order), -1), F.lit(last)).alias("until"))
+    months = F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("month")
+    return spans.filter(F.col("since") <= F.col("until")).select("*", months).select(
+        key, "month", value, F.when(F.col("month") == F.col("since"), F.col("earlier")).otherwise(F.col(value)).alias(f"{value}_before"))
+
+
+def balance_causes(snapshots: DataFrame, accounts: DataFrame, fx: DataFrame, labels: DataFrame) -> DataFrame:
+    """What changed each label's month-end balances in HKD: money moved, or exchange rates.
+
+    An account keeps its last known balance, and a currency its last rate to HKD.
+    Money moved counts at the month's own rate; the rate effect is what the
+    balance of the month before gained by the change of rates. An account's first
+    month counts as money moved. Both effects add up to the change in ``balance_hkd``.
+    """
+    last = snapshots.agg(F.trunc(F.max("snapshot_on"), "month")).first()[0]
+    balances = _held_by_month(
+        snapshots.filter(F.col("balance").isNotNull()).groupBy("account_id", F.trunc("snapshot_on", "month").alias("month"))
+        .agg(F.max_by("balance", "snapshot_on").alias("balance")), "account_id", "balance", last)
+    hkd = fx.filter(F.col("currency") == currency.TARGET).select("rate_date", F.col("per_base").alias("hkd"))
+    quotes = fx.join(hkd, "rate_date").withColumn("rate", F.try_divide("hkd", "per_base")).filter(F.col("rate").isNotNull())
+    rates = _held_by_month(
+        quotes.groupBy(F.col("currency").alias("currency_code"), F.trunc("rate_date", "month").alias("month"))
+        .agg(F.max_by("rate", "rate_date").alias("rate")), "currency_code", "rate", last)
+    valued = balances.join(accounts.select("account_id", "psid", "currency_code"), "account_id").join(
+        labels, "psid").join(broadcast_if_small(rates), ["currency_code", "month"])
+    new = F.col("balance_before").isNull() | F.col("rate_before").isNull()
+    moved = F.when(new, F.col("balance")).otherwise(F.col("balance") - F.col("balance_before")) * F.col("rate")
+    by_rate = F.when(new, 0.0).otherwise(F.col("balance_before") * (F.col("rate") - F.col("rate_before")))
+    return valued.groupBy("label", "month").agg(
+        F.sum(F.col("balance") * F.col("rate")).alias("balance_hkd"),
+        F.sum(moved).alias("money_effect_hkd"), F.sum(by_rate).alias("rate_effect_hkd"))
+
+
+def segment_balance_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each tuned segment's monthly change in balances comes from money moved and how much from rates."""
+    raw = RawTables(spark, source_dir)
+    labels = model_jobs.tuned_model_of(spark, source_dir).assignments.select("psid", "label")
+    return balance_causes(account_snapshots(spark, source_dir), raw.accounts, raw.fx_rates, labels)
+
+
 def segment_transform(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels for the account holders, read back from the written assignments."""
     out = out_dir or run_dir(spark, "transform")

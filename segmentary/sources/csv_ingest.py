@@ -20,6 +20,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "null", "NaN")
 DATE_FORMAT = "dd/MM/yyyy"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Encodings in which quotes, commas and line ends are the same single bytes as in UTF-8.
+ONE_BYTE_QUOTES = ("UTF-8", "US-ASCII", "ISO-8859-1")
+
 
 def _parse(text: F.Column, name: str, kind: str) -> F.Column:
     missing = text.isNull() | text.isin(*MISSING_TOKENS)
@@ -38,13 +41,33 @@ def _parse(text: F.Column, name: str, kind: str) -> F.Column:
     return F.when(missing, F.lit(None).cast(kind)).otherwise(checked).alias(name)
 
 
+def has_line_breaks_in_fields(spark: SparkSession, path: str, encoding: str = "UTF-8") -> bool:
+    """Whether a field of the CSV files at ``path`` may hold a line break.
+
+    False is certain: every line then closes the quotes that it opens, so each
+    line is a whole row. Odd quoting counts as a line break. The pass is split
+    over many tasks and stops at the first such line.
+    """
+    if encoding.upper() not in ONE_BYTE_QUOTES:
+        return True
+    line = F.regexp_replace("value", r"\r$", "")
+    # Without doubled quotes and whole quoted fields, no quote may be left.
+    rest = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), r'(?<![^,])"[^"]*+"(?![^,])', "")
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return not lines.filter(F.contains(rest, F.lit('"')) | F.contains(line, F.lit("\r"))).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8",
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool | None = None) -> DataFrame:
     """Read CSV exports with a header into ``schema``.
 
-    Texts may hold line breaks, so one task reads a whole file. Without
-    ``multi_line`` large files are split, but a line break always ends a row.
+    Where a field holds a line break, one task reads a whole file; otherwise
+    large files are split. A first pass over the lines finds out which it is,
+    unless ``multi_line`` says so. One file with line breaks decides for all of
+    ``path``, so give very large files without them a folder of their own.
     """
+    if multi_line is None:
+        multi_line = has_line_breaks_in_fields(spark, path, encoding)
     raw = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)

@@ -78,6 +78,22 @@ def test_balances_carry_over_months_without_a_snapshot(spark, rates):
         (0, date(2024, 1, 1), 1, 80.0), *[(0, date(2024, m, 1), 2, 160.0) for m in (2, 3, 4)]]
 
 
+def test_balance_changes_split_into_money_and_rates(spark):
+    fx = spark.createDataFrame(
+        [("EUR", date(2023, 12, 1), 1.0), ("HKD", date(2023, 12, 1), 8.0), ("EUR", date(2024, 2, 9), 1.0), ("HKD", date(2024, 2, 9), 10.0),
+         ("EUR", date(2024, 2, 20), 1.0), ("USD", date(2024, 2, 9), 2.0), ("USD", date(2024, 3, 9), 1.0)], tables.FX_RATES)
+    snapshots = spark.createDataFrame(
+        [(1, date(2024, 1, 30), 10.0), (1, date(2024, 3, 31), 4.0), (2, date(2024, 1, 28), 6.0), (3, date(2024, 2, 1), 5.0),
+         (3, date(2024, 3, 1), 7.0), (4, date(2024, 1, 1), 7.0)], tables.ACCOUNT_SNAPSHOTS)
+    accounts = spark.createDataFrame([(1, "a", "EUR"), (2, "a", "USD"), (3, "a", "HKD"), (4, "a", "TWD")],
+                                     "account_id long, psid string, currency_code string")
+    labels = spark.createDataFrame([("a", 0)], "psid string, label int")
+    got = pipeline_jobs.balance_causes(snapshots, accounts, fx, labels)
+    # January: 10 EUR at 8. February: EUR rises to 10; 6 USD get their first rate, 5; 5 HKD are new. March: 6 EUR leave, 2 HKD come.
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (0, date(2024, 1, 1), 80.0, 80.0, 0.0), (0, date(2024, 2, 1), 135.0, 35.0, 20.0), (0, date(2024, 3, 1), 77.0, -58.0, 0.0)]
+
+
 def test_goals_count_by_status_as_stored(spark, rates):
     budgets = spark.createDataFrame(
         [("a", 10.0, 5.0, "EUR", None), ("a", 10.0, None, "EUR", None), ("b", 0.0, 1.0, "EUR", "Failed "), ("c", 1.0, 1.0, "EUR", "Active")],
