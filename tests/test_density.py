@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from segmentary.operators import cell_tree
+from segmentary.operators import cell_tree, components, density
 from segmentary.operators.components import connected_components
 from segmentary.operators.density import dbscan_runs, k_distances, neighbour_counts, radius_pairs
 
@@ -110,6 +110,37 @@ def test_crowded_cells_are_searched_by_parts(spark, monkeypatch, cap):
     assert [counts[i] for i in range(len(pts))] == brute_dbscan(pts, 0.8, 4)[1].tolist()
 
 
+def test_only_points_of_thin_cells_are_related_to_cells(spark, monkeypatch):
+    """Two dense clouds, a gap of nearly eps between them and a few points around."""
+    related = []
+    relate = density.neighbour_relation
+
+    def counted(points, *args):
+        related.append(points.count())
+        return relate(points, *args)
+
+    monkeypatch.setattr(density, "neighbour_relation", counted)
+    rng = np.random.default_rng(8)
+    for gap, clusters in ((0.49, 1), (0.51, 2)):
+        left, right = rng.uniform(0, 1, (900, 3)), rng.uniform(0, 1, (900, 3))
+        left[0], right[0] = (1.0, 0.5, 0.5), (0.0, 0.5, 0.5)
+        pts = np.vstack([left, right + [1.0 + gap, 0, 0], rng.normal(0, 4, (40, 3))])
+        res = run_capped(spark, pts, 0.5, [4, 8])
+        for ms in (4, 8):
+            lab, cnt = brute_dbscan(pts, 0.5, ms)
+            got = res[res.min_samples == ms].sort_values("id")
+            assert got["label"].tolist() == lab.tolist()
+            assert len({lab[0], lab[900]}) == clusters
+    assert max(related) < 600
+
+
+def run_capped(spark, pts, eps, ms_list):
+    rows = [(0, i, i + 1, *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "space int, id long, position long, PC1 double, PC2 double, PC3 double")
+    spaces = spark.createDataFrame([(0, float(eps))], "space int, eps double")
+    return dbscan_runs(df, spaces, ms_list, cap_counts=True).toPandas()
+
+
 def test_noise_never_grows_with_eps(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(0, 1, (150, 3))
@@ -159,7 +190,16 @@ def test_k_distances_with_repeated_points(spark):
     assert all(got[(1, 100 + i)] is None for i in range(3))
 
 
-def test_connected_components(spark):
+def test_long_chains_need_one_round(spark):
+    edges = spark.range(3000).select(F.lit(1).cast("long").alias("run"), F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
+    nodes = edges.select("run", F.col("u").alias("node"))
+    got = connected_components(nodes, edges, max_rounds=1).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, 3000)]
+
+
+@pytest.mark.parametrize("task_edges", [components.TASK_EDGES, 20])
+def test_connected_components(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     rng = np.random.default_rng(7)
     n = 60
     edges = {(int(a), int(b)) for a, b in rng.integers(0, n, (45, 2))}
