@@ -3,9 +3,10 @@
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from segmentary.operators import reports
+from segmentary.operators import reports, silhouette
 from segmentary.operators.features import FeatureTable
 from segmentary.operators.silhouette import shared_silhouettes
 from segmentary.plans import segmentation as seg
@@ -135,3 +136,21 @@ def test_noise_customers_know_their_nearest_centroid(spark):
     assert [tuple(r) for r in reports.noise_customers(frame).collect()] == [("d", 1.0, 3.0, 3.0)]
     alone = reports.noise_customers(frame.filter("label = -1")).first()
     assert alone.nearest_centroid_distance is None
+
+
+def test_clusterings_with_equal_labels_share_their_distances(monkeypatch):
+    rng = np.random.default_rng(9)
+    v, labels = rng.normal(0, 1, (60, 5)), np.repeat([0, 1, -1], 20)
+    points = pd.DataFrame({"g": 0, "id": range(60), "v": list(v), "runs": [list(range(12))] * 60,
+                           "labels": [np.full(12, k) for k in labels]})
+    roots, sqrt = [], np.sqrt
+    monkeypatch.setattr(np, "sqrt", lambda x, *args, **kwargs: roots.append(np.size(x)) or sqrt(x, *args, **kwargs))
+    found = silhouette._shared_block_sums(3, True)(points, points.add_prefix("r_"))
+    monkeypatch.undo()
+    assert sum(roots) == 60 * 60
+    full = np.column_stack([v, labels])
+    distances = np.sqrt(((full[:, None] - full[None]) ** 2).sum(-1))
+    for run in range(12):
+        sums = found[found.run == run].sort_values("id")
+        for k in range(3):
+            assert np.allclose(sums[f"d{k}"], distances[:, labels == k - 1].sum(1), atol=1e-9)
