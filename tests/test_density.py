@@ -220,3 +220,13 @@ def test_connected_components(spark, monkeypatch, task_edges):
         members = [j for j in range(n) if find(j) == find(i)]
         assert got[i] == min(members)
     assert F is not None
+
+
+def test_many_small_graphs_need_no_round(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_EDGES", 50)
+    monkeypatch.setattr(components, "SHARE", 60)
+    edges = spark.range(200).select(
+        (F.col("id") % 10).alias("run"), F.floor(F.col("id") / 10).alias("u"), F.floor(F.col("id") / 10 + 1).alias("v"))
+    nodes = edges.select("run", F.col("u").alias("node"))
+    got = connected_components(nodes, edges, max_rounds=0).groupBy("run", "component").count().collect()
+    assert sorted(tuple(r) for r in got) == [(run, 0, 20) for run in range(10)]
