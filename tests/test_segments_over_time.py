@@ -126,3 +126,11 @@ def test_neighbour_counts_equal_brute_force(spark, small_dir):
     want = dict(zip([r.psid for r in rows], (np.sqrt(((p[:, None] - p[None]) ** 2).sum(-1)) <= 0.5).sum(1).tolist()))
     got = model_jobs.core_points(spark, small_dir).collect()
     assert {r.psid: r.n_neighbours for r in got} == want and all(r.is_core == (r.n_neighbours >= 10) for r in got)
+
+
+def test_neighbour_pairs_are_joined_once(spark, small_dir):
+    pairs = model_jobs.radius_neighbour_pairs(spark, small_dir)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    found = {(r.psid_a, r.psid_b) for r in pairs.collect()}
+    assert len(found) == pairs.count() and all((b, a) in found for a, b in found)
+    assert {a for a, b in found if a == b} == {a for a, _ in found}
