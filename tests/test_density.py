@@ -141,6 +141,35 @@ def run_capped(spark, pts, eps, ms_list):
     return dbscan_runs(df, spaces, ms_list, cap_counts=True).toPandas()
 
 
+def test_clustering_takes_few_jobs(spark):
+    """Each job costs a fixed time, which for most tables is more than the work itself."""
+    rng = np.random.default_rng(9)
+    pts = np.vstack([rng.normal(0, 0.3, (400, 3)), rng.normal(0, 3, (200, 3))])
+    spark.sparkContext.setJobGroup("clustering", "one clustering")
+    try:
+        res = run_capped(spark, pts, 0.5, [10]).sort_values("id")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert res["label"].tolist() == brute_dbscan(pts, 0.5, 10)[0].tolist()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("clustering")) < 115
+
+
+def test_clusters_reach_across_blocks(spark, monkeypatch):
+    from segmentary.operators import cell_blocks
+
+    monkeypatch.setattr(cell_blocks, "BLOCK", 5)
+    monkeypatch.setattr(cell_blocks, "PART", 15)
+    rng = np.random.default_rng(10)
+    line = np.column_stack([np.linspace(-4, 4, 300), rng.normal(0, 0.1, (300, 2))])
+    pts = np.vstack([line, rng.normal(0, 1.5, (200, 3)), rng.normal((0, 2, 2), 0.1, (120, 3))])
+    res = run_capped(spark, pts, 0.4, [4, 9])
+    for ms in (4, 9):
+        lab, cnt = brute_dbscan(pts, 0.4, ms)
+        got = res[res.min_samples == ms].sort_values("id")
+        assert got["label"].tolist() == lab.tolist()
+        assert got["cnt"].tolist() == np.minimum(cnt, 9).tolist()
+
+
 def test_noise_never_grows_with_eps(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(0, 1, (150, 3))
