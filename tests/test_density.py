@@ -110,6 +110,29 @@ def test_crowded_cells_are_searched_by_parts(spark, monkeypatch, cap):
     assert [counts[i] for i in range(len(pts))] == brute_dbscan(pts, 0.8, 4)[1].tolist()
 
 
+@pytest.mark.parametrize("dims", [["PC1", "PC2", "PC3"], ["PC1", "PC2"]])
+def test_neighbour_counts_hold_no_row_per_point_and_cell(spark, monkeypatch, dims):
+    def related(*_):
+        raise AssertionError("a point was paired with every cell around it")
+
+    monkeypatch.setattr(density, "neighbour_relation", related)
+    monkeypatch.setattr(cell_tree, "FEW", 40, raising=False)
+    monkeypatch.setattr(cell_tree, "CROWDED", 30)
+    rng = np.random.default_rng(11)
+    # Many points with the same first component, repeated points, and one far away.
+    clouds = [np.vstack([rng.normal(0, 1, (200, 3)), [[0.5, 0, 0]] * 60, rng.normal(0, 1, (80, 3)) * [0, 1, 1], [[90, 0, 0]]]),
+              rng.uniform(0, 2, (35, 3))]
+    rows = [(space, i, *map(float, p)) for space, cloud in enumerate(clouds) for i, p in enumerate(cloud)]
+    points = spark.createDataFrame(rows, "space int, id long, PC1 double, PC2 double, PC3 double")
+    reach = [0.7, 0.4]
+    found = neighbour_counts(points, spark.createDataFrame(list(enumerate(reach)), "space int, eps double"), dims).collect()
+    assert len(found) == len(rows)
+    got = {(r.space, r.id): r.cnt for r in found}
+    for space, cloud in enumerate(clouds):
+        want = brute_dbscan(cloud[:, :len(dims)], reach[space], 1)[1].tolist()
+        assert [got[space, i] for i in range(len(cloud))] == want
+
+
 def test_only_points_of_thin_cells_are_related_to_cells(spark, monkeypatch):
     """Two dense clouds, a gap of nearly eps between them and a few points around."""
     related = []
